@@ -1,0 +1,42 @@
+"""Mergeable frequent-item summaries (Misra-Gries) for approximate top-k counts.
+
+Each task counts its own values exactly and keeps the ``capacity`` largest
+counters, lowering them by the (capacity + 1)-th count (the Misra-Gries
+reduction). Summaries of all tasks are then summed per value by an ordinary
+aggregation. Every estimate undercounts by at most N / (capacity + 1), where N
+is the number of input rows, and no value is ever over-counted.
+"""
+
+from __future__ import annotations
+
+from collections.abc import Iterator
+
+import pandas as pd
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+
+def frequent_items(df: DataFrame, col: str, capacity: int = 2000) -> DataFrame:
+    """Estimated counts (``approx_count``) of the frequent values of ``col``; nulls are skipped."""
+
+    # Task-side code is self-contained (only pandas), so executors need no copy of this package.
+    def summarize(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        def _reduce(counts: pd.Series, capacity: int) -> pd.Series:
+            if len(counts) <= capacity:
+                return counts
+            ordered = counts.sort_values(ascending=False, kind="stable")
+            cut = ordered.iloc[capacity]
+            kept = ordered.iloc[:capacity] - cut
+            return kept[kept > 0]
+
+        counts = pd.Series(dtype="int64")
+        for batch in batches:
+            vc = batch[col].dropna().value_counts()
+            counts = counts.add(vc, fill_value=0) if len(counts) else vc
+            if len(counts) > 4 * capacity:
+                counts = _reduce(counts, capacity)
+        counts = _reduce(counts, capacity)
+        yield pd.DataFrame({"value": counts.index.astype(object), "n": counts.values.astype("int64")})
+
+    summaries = df.select(F.col(col).cast("string").alias(col)).mapInPandas(summarize, "value string, n long")
+    return summaries.groupBy("value").agg(F.sum("n").cast("double").alias("approx_count"))

@@ -1,0 +1,15 @@
+"""Size-checked broadcasting."""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+# Largest row count broadcast on the strength of a count (seeds, regions, vocabularies).
+SMALL_TABLE_ROWS = 100_000
+
+
+def broadcast_if_small(df: DataFrame, max_rows: int = SMALL_TABLE_ROWS) -> DataFrame:
+    """Mark ``df`` for broadcast only after counting it; larger inputs are left to AQE's runtime choice."""
+    n = df.limit(max_rows + 1).count()
+    return F.broadcast(df) if n <= max_rows else df
