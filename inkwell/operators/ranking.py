@@ -7,10 +7,12 @@ range is shifted by the sizes of the ranges before it. The only small table is
 one row per (group, range) — bounded by the number of ranges times groups —
 which is what gets broadcast back.
 
-The input is checkpointed first (into the shared ``spark.checkpoint.dir``):
-range partitioning samples its input in a separate job and the per-range
-sizes are a second branch over it, so without the checkpoint the upstream
-plan (e.g. JSON parsing) would run three times.
+Two checkpoints (into the shared ``spark.checkpoint.dir``) keep this exact:
+the input is materialized first, because range partitioning samples it in a
+separate job; and the rows numbered inside their ranges are materialized
+before the range sizes are taken from them, because Spark seeds the range
+sampling per planned exchange, so two plannings may draw different bounds —
+every later read must see the same range of each row.
 """
 
 from __future__ import annotations
@@ -50,8 +52,8 @@ def rank_within(
     the broadcast offsets table has one row per (group, range).
     """
     group = list(group)
+    checkpoint_root(df.sparkSession)
     if materialize:
-        checkpoint_root(df.sparkSession)
         df = df.checkpoint(eager=True)
     order_cols = _order_columns(order)
     n = _num_ranges(df, num_ranges)
@@ -59,7 +61,7 @@ def rank_within(
         _BUCKET, F.spark_partition_id()
     )
     local_w = Window.partitionBy(*group, _BUCKET).orderBy(*order_cols)
-    local = ranged.withColumn("_rank_local", F.row_number().over(local_w))
+    local = ranged.withColumn("_rank_local", F.row_number().over(local_w)).checkpoint(eager=True)
     sizes = local.groupBy(*group, _BUCKET).agg(F.max("_rank_local").alias("_rank_size"))
     before = Window.partitionBy(*group).orderBy(_BUCKET).rowsBetween(Window.unboundedPreceding, -1)
     offsets = sizes.withColumn("_rank_offset", F.coalesce(F.sum("_rank_size").over(before), F.lit(0))).drop(
