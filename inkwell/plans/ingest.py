@@ -159,6 +159,18 @@ def summary(warehouse: Warehouse) -> DataFrame:
     return out
 
 
+def unfinished_tables(warehouse: Warehouse) -> list[str]:
+    """Tables holding rows of articles missing from article_ids (a load that stopped early)."""
+    ids = warehouse.read_declared(ARTICLE_IDS).select("fact_id")
+    stopped = []
+    for table in [FACTS, AUTHORS, SUBJECT_PEOPLE, SUBJECT_OTHERS]:
+        if warehouse.exists(table):
+            orphans = warehouse.read(table).select("fact_id").join(ids, "fact_id", "left_anti")
+            if not orphans.isEmpty():
+                stopped.append(table)
+    return stopped
+
+
 def load(pages: DataFrame, seeds: dict[str, DataFrame], warehouse: Warehouse) -> DataFrame:
     """Whole load into ``warehouse``; returns rows and distinct keys per stored table."""
     write_quarantine(pages, warehouse)

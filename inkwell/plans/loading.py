@@ -96,8 +96,16 @@ def ingest_search_pages(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def resume_partial_load(spark: SparkSession, folder: str, warehouse: Warehouse) -> DataFrame:
-    """Rerun the load into a warehouse a stopped load left behind; ends as one clean load."""
+    """Rerun the load into a warehouse that a stopped load left behind.
+
+    A stopped load is detected by rows whose fact_id is not in article_ids
+    (written last). The rerun assigns the same ids (article_ids did not move
+    on), appends only keys that are missing and ends as one clean load.
+    """
     t = Tables(spark, folder)
+    stopped = ingest.unfinished_tables(warehouse)
+    if stopped:
+        spark.sparkContext.setJobDescription("completing a stopped load of: " + ", ".join(stopped))
     return ingest.load(t.search_pages, ingest.seed_tables(t), warehouse)
 
 

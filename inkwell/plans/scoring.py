@@ -53,6 +53,8 @@ def apply_scores(warehouse: Warehouse, scores: DataFrame) -> None:
     updates = scores_by_fact(scores, warehouse.read(ARTICLE_IDS))
     merged = merge_update(facts, updates, "fact_id", SCORE)
     touched = merged.where("_matched").select(F.col(part).alias("_p")).distinct()
+    if touched.isEmpty():
+        return
     rows = merged.join(touched, merged[part].eqNullSafe(touched["_p"]), "left_semi").drop("_matched")
     stage = scratch_dir(spark, "facts-merge")
     rows.write.mode("overwrite").partitionBy(part).parquet(stage)

@@ -10,15 +10,10 @@ from pyspark.sql import functions as F
 from inkwell.functions.text import tokens
 from inkwell.operators import model as mdl
 from inkwell.operators.lexicon import Lexicon, distinct_lines, label_corpus, score_corpus
-from inkwell.operators.sampling import (
-    TEST,
-    TRAIN,
-    VALIDATION,
-    balanced_sample,
-    split_counts,
-    stratified_split,
-)
-from inkwell.operators.vocabulary import Vocabulary, build_vocabulary
+from inkwell.operators import sampling
+from inkwell.operators import vocabulary as vocab_ops
+from inkwell.operators.sampling import TRAIN, VALIDATION, balanced_sample
+from inkwell.operators.vocabulary import Vocabulary
 from inkwell.operators.warehouse import article_text_table
 from inkwell.operators.articles import keyed_articles
 from inkwell.session import checkpoint_root, scratch_dir
@@ -94,33 +89,38 @@ def label_distribution(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def splits_of(sample: DataFrame, seed: int = SPLIT_SEED) -> DataFrame:
-    return stratified_split(sample, "label", "line_no", seed)
+    return sampling.stratified_split(sample, "label", "line_no", seed)
 
 
-def stratified_split_query(spark: SparkSession, folder: str) -> DataFrame:
+def stratified_split(spark: SparkSession, folder: str) -> DataFrame:
+    """Train / validation / test membership of every line of the balanced sample."""
     sample = training_sample(labelled_corpus(spark, folder))
     return splits_of(sample).select("line_no", F.col("label").cast("int").alias("label"), "split")
 
 
-def split_counts_query(spark: SparkSession, folder: str) -> DataFrame:
+def split_counts(spark: SparkSession, folder: str) -> DataFrame:
+    """Rows per split and label, per split, and in all."""
     sample = training_sample(labelled_corpus(spark, folder))
-    return split_counts(splits_of(sample).select("label", "split")).select(
+    return sampling.split_counts(splits_of(sample).select("label", "split")).select(
         "split", F.col("label").cast("int").alias("label"), "rows"
     )
 
 
 def tokenize_headlines(spark: SparkSession, folder: str) -> DataFrame:
+    """Lower-case tokens without punctuation of every distinct corpus line."""
     lines = distinct_lines(Tables(spark, folder).headline_corpus)
     return lines.select("line_no", tokens(F.col("headline_text")).alias("tokens"))
 
 
-def vocabulary_query(spark: SparkSession, folder: str) -> DataFrame:
-    return build_vocabulary(tokenize_headlines(spark, folder))
+def build_vocabulary(spark: SparkSession, folder: str) -> DataFrame:
+    """The 5,000-entry vocabulary (pad, unknown, then most frequent tokens) of the corpus."""
+    return vocab_ops.build_vocabulary(tokenize_headlines(spark, folder))
 
 
 def encode_sequences(spark: SparkSession, folder: str) -> DataFrame:
+    """Ten vocabulary ids per distinct corpus line, cut or padded."""
     toks = tokenize_headlines(spark, folder)
-    vocab = Vocabulary.from_table(build_vocabulary(toks))
+    vocab = Vocabulary.from_table(vocab_ops.build_vocabulary(toks))
     return toks.select("line_no", vocab.encode(F.col("tokens")).alias("ids"))
 
 
@@ -137,7 +137,7 @@ def train(sample: DataFrame, seed: int = SPLIT_SEED) -> Trained:
     splits = splits_of(sample, seed).withColumn("tokens", tokens(F.col("headline_text")))
     checkpoint_root(spark)
     splits = splits.checkpoint(eager=True)
-    vocab = Vocabulary.from_table(build_vocabulary(splits.where(F.col("split").isin(TRAIN, VALIDATION))))
+    vocab = Vocabulary.from_table(vocab_ops.build_vocabulary(splits.where(F.col("split").isin(TRAIN, VALIDATION))))
     encoded = splits.withColumn("ids", vocab.encode(F.col("tokens")))
     model = mdl.fit(encoded.where(F.col("split") == TRAIN), "ids", "label", vocab)
     scored = model.probability(encoded, "headline_text")
