@@ -1,19 +1,367 @@
-"""Reference SQL (DuckDB dialect) for queries whose result SQL can state exactly.
+"""Reference SQL (DuckDB dialect) for the queries whose result SQL can state exactly.
 
-Each ``<query>.sql`` file in this folder computes the named query over the
-landed tables registered as views under their own names. The tests compare
-the Spark query with it.
+The statements run over the landed tables registered as views under their
+own names. They are written independently of the Spark plans (DuckDB's own
+JSON functions, windows over whole tables) and serve as the tests' second
+opinion. The common steps are shared as CTE text.
 """
 
 from __future__ import annotations
 
-from importlib import resources
+# Landed fetches, each repeated landing once, with the reason a fetch is unusable.
+FETCHES = """
+pages AS (
+  SELECT DISTINCT page_id, crawl_id, query_state, page_number, fetched_at, http_status, body FROM search_pages
+),
+fetches AS (
+  SELECT *,
+    CASE WHEN http_status IS DISTINCT FROM 200 THEN 'http_status'
+         WHEN NOT json_valid(body) THEN 'invalid_json'
+         WHEN coalesce(json_type(CASE WHEN json_valid(body) THEN body END, '$.response.docs'), '') <> 'ARRAY'
+           THEN 'no_docs'
+    END AS reason
+  FROM pages
+)"""
+
+# Every document of a usable fetch, with its article id (null when rejected).
+DOCS = FETCHES + """,
+raw_docs AS (
+  SELECT page_id, crawl_id, query_state, page_number, fetched_at, CAST(pos AS INTEGER) AS position,
+         json_extract(body, '$.response.docs[' || pos || ']') AS doc
+  FROM (SELECT *, unnest(range(CAST(json_array_length(body, '$.response.docs') AS BIGINT))) AS pos FROM fetches WHERE reason IS NULL)
+),
+all_docs AS (
+  SELECT *,
+    CASE WHEN json_extract_string(doc, '$._id') LIKE '%/%' AND json_extract_string(doc, '$._id') NOT LIKE '%/'
+         THEN regexp_extract(json_extract_string(doc, '$._id'), '[^/]*$') END AS article_id
+  FROM raw_docs
+),
+docs AS (SELECT * FROM all_docs WHERE article_id IS NOT NULL)"""
+
+# First-seen copy of each article and its dense fact id.
+ARTICLES = DOCS + """,
+firsts AS (
+  SELECT * FROM (
+    SELECT *, row_number() OVER (PARTITION BY article_id ORDER BY fetched_at, page_id, position) AS rn FROM docs
+  ) WHERE rn = 1
+),
+articles AS (
+  SELECT 999 + dense_rank() OVER (ORDER BY fetched_at, page_id, position) AS fact_id, * FROM firsts
+)"""
+
+# Nearest dimension id of a label: exact name, else least edit distance, ties to the lowest id.
+LABELS_PART = """
+labelled AS (
+  SELECT fact_id, f.field, json_extract_string(doc, '$.' || f.field) AS raw_label
+  FROM articles, (VALUES ('type_of_material'), ('news_desk'), ('section_name')) AS f(field)
+),
+seeds AS (
+  SELECT 'type_of_material' AS field, article_type_id AS id, article_type AS name FROM article_types
+  UNION ALL SELECT 'news_desk', news_desk_id, news_desk FROM news_desks
+  UNION ALL SELECT 'section_name', section_name_id, section_name FROM section_names
+),
+distinct_labels AS (
+  SELECT DISTINCT field, raw_label FROM labelled WHERE raw_label IS NOT NULL AND raw_label NOT IN ('', 'None')
+),
+nearest AS (
+  SELECT field, raw_label, id AS dimension_id, name AS dimension_name, distance FROM (
+    SELECT l.field, l.raw_label, s.id, s.name, levenshtein(l.raw_label, s.name) AS distance,
+           row_number() OVER (PARTITION BY l.field, l.raw_label ORDER BY levenshtein(l.raw_label, s.name), s.id) AS rn
+    FROM distinct_labels l JOIN seeds s ON l.field = s.field
+  ) WHERE rn = 1
+)"""
+
+FACTS_PART = """
+facts AS (
+  SELECT a.fact_id,
+    CASE WHEN regexp_matches(substr(json_extract_string(doc, '$.pub_date'), 1, 10), '^\\d{4}-\\d{2}-\\d{2}$')
+         THEN TRY_CAST(substr(json_extract_string(doc, '$.pub_date'), 1, 10) AS DATE) END AS publication_date,
+    TRY_CAST(json_extract_string(doc, '$.word_count') AS INTEGER) AS word_count,
+    CAST(json_array_length(doc, '$.keywords') AS INTEGER) AS total_keywords,
+    CAST(json_array_length(doc, '$.byline.person') AS INTEGER) AS total_authors,
+    CAST(len(string_split(json_extract_string(doc, '$.headline.main'), ' ')) AS INTEGER) AS words_in_headline,
+    list_contains(json_keys(doc), 'print_page') AND list_contains(json_keys(doc), 'print_section') AS in_print,
+    CAST(CASE WHEN list_contains(json_keys(doc), 'print_page') AND list_contains(json_keys(doc), 'print_section')
+              AND json_extract_string(doc, '$.print_page') <> ''
+         THEN coalesce(TRY_CAST(json_extract_string(doc, '$.print_page') AS FLOAT),
+                       TRY_CAST(left(json_extract_string(doc, '$.print_page'), length(json_extract_string(doc, '$.print_page')) - 1) AS FLOAT))
+         END AS FLOAT) AS print_page,
+    CASE WHEN list_contains(json_keys(doc), 'print_page') AND list_contains(json_keys(doc), 'print_section')
+         THEN json_extract_string(doc, '$.print_section') END AS print_section,
+    (SELECT dimension_id FROM nearest n WHERE n.field = 'type_of_material' AND n.raw_label = json_extract_string(doc, '$.type_of_material')) AS article_type_id,
+    (SELECT dimension_id FROM nearest n WHERE n.field = 'news_desk' AND n.raw_label = json_extract_string(doc, '$.news_desk')) AS news_desk_id,
+    (SELECT dimension_id FROM nearest n WHERE n.field = 'section_name' AND n.raw_label = json_extract_string(doc, '$.section_name')) AS section_name_id
+  FROM articles a
+)"""
+
+FACTS = ARTICLES + "," + LABELS_PART + "," + FACTS_PART
+
+# Keywords of first-seen copies with their position in the keywords array.
+KEYWORDS_PART = """
+keywords AS (
+  SELECT fact_id, CAST(k AS INTEGER) AS kpos,
+    json_extract_string(doc, '$.keywords[' || k || '].name') AS name,
+    json_extract_string(doc, '$.keywords[' || k || '].value') AS value,
+    TRY_CAST(json_extract_string(doc, '$.keywords[' || k || '].rank') AS INTEGER) AS rank,
+    json_extract_string(doc, '$.keywords[' || k || '].major') AS major
+  FROM (SELECT *, unnest(range(CAST(coalesce(json_array_length(doc, '$.keywords'), 0) AS BIGINT))) AS k FROM articles)
+)"""
+
+KEYWORDS = ARTICLES + "," + KEYWORDS_PART
+
+OTHERS_PART = """
+others AS (
+  SELECT CAST(fact_id * 1000 + row_number() OVER (PARTITION BY fact_id ORDER BY rank NULLS LAST, kpos) AS DECIMAL(22,0)) / 1000 AS table_id,
+    fact_id,
+    CASE name WHEN 'organizations' THEN 2 WHEN 'glocations' THEN 3 WHEN 'subject' THEN 4 END AS subject_id,
+    rank AS subject_rank, coalesce(major = 'Y', false) AS major_subject, upper(value) AS subject
+  FROM keywords WHERE name IN ('organizations', 'glocations', 'subject')
+)"""
+
+OTHERS = KEYWORDS + "," + OTHERS_PART
+
+# Title case: each maximal run of letters gets an upper-case first letter, the rest lower case.
+STATES_PART = """
+mentions AS (
+  SELECT o.fact_id, r.region_name AS state FROM (
+    SELECT fact_id, list_aggregate(list_transform(range(1, length(subject) + 1), lambda i:
+        CASE WHEN regexp_matches(substr(subject, i, 1), '\\p{L}')
+              AND (i = 1 OR NOT regexp_matches(substr(subject, i - 1, 1), '\\p{L}'))
+             THEN upper(substr(subject, i, 1)) ELSE lower(substr(subject, i, 1)) END), 'string_agg', '') AS state_text
+    FROM others WHERE subject_id = 3
+  ) o JOIN regions r ON r.region_name = o.state_text
+)"""
+
+STATES = OTHERS + "," + STATES_PART
+
+SCORES = """
+valid AS (
+  SELECT article_id, CAST(score AS DOUBLE) AS s FROM score_exports
+  WHERE regexp_matches(score, '^[+-]?([0-9]+(\\.[0-9]*)?|\\.[0-9]+)$')
+    AND CAST(score AS DOUBLE) BETWEEN 0 AND 1 AND article_id IS NOT NULL
+),
+scores AS (SELECT article_id, min(s) AS headline_score, count(*) AS exports FROM valid GROUP BY article_id)"""
+
+SCORED_PART = """
+scored AS (
+  SELECT f.*, s.headline_score AS headline_sentiment_score
+  FROM facts f JOIN articles a USING (fact_id) LEFT JOIN scores s ON s.article_id = a.article_id
+)"""
+
+SCORED = FACTS + "," + SCORES + "," + SCORED_PART
+
+PEOPLE = KEYWORDS + """,
+people AS (
+  SELECT fact_id, value,
+    upper(split_part(value, ',', 1)) AS last_name,
+    list_filter(string_split_regex(trim(regexp_replace(upper(CASE WHEN contains(value, ',') THEN regexp_extract(value, '[^,]*$') ELSE value END), '[^A-Z ]', '', 'g')), ' +'), lambda x: x <> '') AS toks
+  FROM keywords WHERE name = 'persons'
+),
+people_parts AS (
+  SELECT fact_id, value, last_name,
+    CASE WHEN len(toks) > 0 AND toks[len(toks)] IN ('JR', 'SR', 'II', 'III', 'IV', 'V') THEN toks[len(toks)] END AS qualifier,
+    CASE WHEN len(toks) > 0 AND toks[len(toks)] IN ('JR', 'SR', 'II', 'III', 'IV', 'V') THEN toks[1:len(toks) - 1] ELSE toks END AS names
+  FROM people
+),
+person_rows AS (
+  SELECT fact_id, value, names[1] AS first_name, CASE WHEN len(names) >= 2 THEN names[len(names)] END AS middle, last_name, qualifier,
+    concat_ws(' ', names[1], CASE WHEN len(names) >= 2 THEN names[len(names)] END, last_name, qualifier) AS full_name
+  FROM people_parts
+)"""
+
+
+def _with(ctes: str, select: str) -> str:
+    return "WITH " + ctes.strip() + "\n" + select.strip() + "\n"
+
+
+READ_SEARCH_PAGES = _with(DOCS, """
+SELECT page_id, position, query_state, fetched_at, article_id, json_extract_string(doc, '$.headline.main') AS headline
+FROM docs""")
+
+REJECT_BAD_PAGES = _with(FETCHES, """
+SELECT page_id, query_state, page_number, fetched_at, reason FROM fetches WHERE reason IS NOT NULL""")
+
+EXTRACT_ARTICLES = _with(ARTICLES, """
+SELECT a.fact_id, a.article_id, a.page_id AS first_page_id, a.position AS first_position, count(*) AS occurrences
+FROM articles a JOIN docs d USING (article_id)
+GROUP BY a.fact_id, a.article_id, a.page_id, a.position""")
+
+BUILD_ARTICLE_IDS = _with(ARTICLES, "SELECT fact_id, article_id FROM articles")
+
+BUILD_ARTICLE_TEXT = _with(ARTICLES, """
+SELECT fact_id, article_id, json_extract_string(doc, '$.headline.main') AS headline,
+  json_extract_string(doc, '$.abstract') AS abstract, json_extract_string(doc, '$.lead_paragraph') AS lead_paragraph,
+  json_extract_string(doc, '$.web_url') AS web_url
+FROM articles""")
+
+BUILD_FACTS = _with(FACTS, "SELECT * FROM facts")
+
+BUILD_SUBJECT_OTHERS = _with(OTHERS, "SELECT * FROM others")
+
+BUILD_SUBJECT_PEOPLE = _with(KEYWORDS + """,
+numbered AS (
+  SELECT *, row_number() OVER (PARTITION BY fact_id ORDER BY rank NULLS LAST, kpos) AS n FROM keywords WHERE name = 'persons'
+),
+parsed AS (
+  SELECT n.*, upper(split_part(value, ',', 1)) AS last_name,
+    list_filter(string_split_regex(trim(regexp_replace(upper(CASE WHEN contains(value, ',') THEN regexp_extract(value, '[^,]*$') ELSE value END), '[^A-Z ]', '', 'g')), ' +'), lambda x: x <> '') AS toks
+  FROM numbered n
+),
+parts AS (
+  SELECT *, CASE WHEN len(toks) > 0 AND toks[len(toks)] IN ('JR', 'SR', 'II', 'III', 'IV', 'V') THEN toks[len(toks)] END AS qualifier,
+    CASE WHEN len(toks) > 0 AND toks[len(toks)] IN ('JR', 'SR', 'II', 'III', 'IV', 'V') THEN toks[1:len(toks) - 1] ELSE toks END AS names
+  FROM parsed
+)""", """
+SELECT CAST(fact_id * 1000 + n AS DECIMAL(22,0)) / 1000 AS table_id, fact_id, 1 AS subject_id, rank AS subject_rank,
+  coalesce(major = 'Y', false) AS major_subject,
+  CASE WHEN value IS NULL THEN NULL ELSE names[1] END AS first_name,
+  CASE WHEN value IS NOT NULL AND len(names) >= 2 THEN names[len(names)] END AS middle,
+  last_name, CASE WHEN value IS NOT NULL THEN qualifier END AS qualifier
+FROM parts""")
+
+BUILD_AUTHORS = _with(ARTICLES + """,
+persons AS (
+  SELECT fact_id, CAST(p AS INTEGER) AS ppos,
+    json_extract_string(doc, '$.byline.person[' || p || '].role') AS author_role,
+    TRY_CAST(json_extract_string(doc, '$.byline.person[' || p || '].rank') AS INTEGER) AS role_rank,
+    upper(json_extract_string(doc, '$.byline.person[' || p || '].firstname')) AS first_name,
+    upper(json_extract_string(doc, '$.byline.person[' || p || '].middlename')) AS middle,
+    upper(json_extract_string(doc, '$.byline.person[' || p || '].lastname')) AS last_name,
+    json_extract_string(doc, '$.byline.person[' || p || '].qualifier') AS qualifier
+  FROM (SELECT *, unnest(range(CAST(coalesce(json_array_length(doc, '$.byline.person'), 0) AS BIGINT))) AS p FROM articles)
+)""", """
+SELECT CAST(fact_id * 1000 + row_number() OVER (PARTITION BY fact_id ORDER BY role_rank NULLS LAST, ppos) AS DECIMAL(22,0)) / 1000 AS table_id,
+  fact_id, author_role, role_rank, first_name, middle, last_name, qualifier
+FROM persons""")
+
+CRAWL_COVERAGE_BY_STATE = _with(DOCS, """
+SELECT f.query_state, count(*) AS fetches, count(*) FILTER (WHERE http_status = 429) AS rate_limited,
+  count(*) FILTER (WHERE reason IS NOT NULL) AS unusable,
+  count(DISTINCT CASE WHEN reason IS NULL THEN crawl_id || '|' || page_number END) AS usable_pages,
+  coalesce(sum(CASE WHEN reason IS NULL THEN json_array_length(body, '$.response.docs') END), 0) AS documents,
+  coalesce(max(a.articles), 0) AS articles,
+  CAST(max(CASE WHEN reason IS NULL THEN TRY_CAST(json_extract_string(body, '$.response.meta.hits') AS INTEGER) END) AS INTEGER) AS max_hits
+FROM fetches f LEFT JOIN (SELECT query_state, count(DISTINCT article_id) AS articles FROM docs GROUP BY query_state) a USING (query_state)
+GROUP BY f.query_state""")
+
+ARTICLE_STATE_OVERLAP = _with(DOCS, """
+SELECT CAST(states AS INTEGER) AS states_per_article, count(*) AS articles, sum(n) AS documents
+FROM (SELECT article_id, count(DISTINCT query_state) AS states, count(*) AS n FROM docs GROUP BY article_id)
+GROUP BY states""")
+
+PRINT_PAGE_VALUES = _with(DOCS, """
+SELECT raw_page,
+  CAST(CASE WHEN raw_page <> '' THEN coalesce(TRY_CAST(raw_page AS FLOAT), TRY_CAST(left(raw_page, length(raw_page) - 1) AS FLOAT)) END AS FLOAT) AS page,
+  count(*) AS documents
+FROM (SELECT json_extract_string(doc, '$.print_page') AS raw_page FROM docs
+      WHERE list_contains(json_keys(doc), 'print_page') AND list_contains(json_keys(doc), 'print_section'))
+WHERE raw_page IS NOT NULL
+GROUP BY raw_page""")
+
+KEYWORD_COUNTS_BY_KIND = _with(KEYWORDS, """
+SELECT name AS kind, count(*) AS keywords, count(DISTINCT fact_id) AS articles, count(DISTINCT value) AS distinct_values
+FROM keywords GROUP BY name""")
+
+STANDARDIZE_DESK_LABELS = _with(DOCS + """,
+seeds AS (
+  SELECT 'type_of_material' AS field, article_type_id AS id, article_type AS name FROM article_types
+  UNION ALL SELECT 'news_desk', news_desk_id, news_desk FROM news_desks
+  UNION ALL SELECT 'section_name', section_name_id, section_name FROM section_names
+),
+labels AS (
+  SELECT DISTINCT f.field, json_extract_string(doc, '$.' || f.field) AS raw_label
+  FROM docs, (VALUES ('type_of_material'), ('news_desk'), ('section_name')) AS f(field)
+)""", """
+SELECT field, raw_label, id AS dimension_id, name AS dimension_name, CAST(distance AS INTEGER) AS distance FROM (
+  SELECT l.field, l.raw_label, s.id, s.name, levenshtein(l.raw_label, s.name) AS distance,
+    row_number() OVER (PARTITION BY l.field, l.raw_label ORDER BY levenshtein(l.raw_label, s.name), s.id) AS rn
+  FROM labels l JOIN seeds s USING (field)
+  WHERE l.raw_label IS NOT NULL AND l.raw_label NOT IN ('', 'None')
+) WHERE rn = 1""")
+
+UNMATCHED_DIMENSION_VALUES = _with(DOCS + """,
+seeds AS (
+  SELECT 'type_of_material' AS field, article_type AS name FROM article_types
+  UNION ALL SELECT 'news_desk', news_desk FROM news_desks
+  UNION ALL SELECT 'section_name', section_name FROM section_names
+),
+labels AS (
+  SELECT f.field, json_extract_string(doc, '$.' || f.field) AS raw_label
+  FROM docs, (VALUES ('type_of_material'), ('news_desk'), ('section_name')) AS f(field)
+)""", """
+SELECT field, raw_label, count(*) AS documents FROM labels l
+WHERE raw_label IS NOT NULL AND raw_label NOT IN ('', 'None')
+  AND NOT EXISTS (SELECT 1 FROM seeds s WHERE s.field = l.field AND s.name = l.raw_label)
+GROUP BY field, raw_label""")
+
+READ_SCORE_EXPORTS = _with(SCORES, "SELECT article_id, headline_score, exports FROM scores")
+
+OVERALL_SENTIMENT = _with(SCORED, """
+SELECT count(*) AS facts, count(headline_sentiment_score) AS scored_facts, avg(headline_sentiment_score) AS mean_score FROM scored""")
+
+SENTIMENT_BY_YEAR = _with(SCORED, """
+SELECT CAST(year(publication_date) AS INTEGER) AS publication_year, count(*) AS facts,
+  count(headline_sentiment_score) AS scored_facts, avg(headline_sentiment_score) AS mean_score
+FROM scored GROUP BY 1""")
+
+SENTIMENT_BY_STATE = _with(STATES + "," + SCORES + """,
+fact_scores AS (SELECT a.fact_id, s.headline_score FROM articles a LEFT JOIN scores s USING (article_id))""", """
+SELECT m.state, count(*) AS mentions, avg(f.headline_score) AS mean_score
+FROM mentions m JOIN fact_scores f USING (fact_id) GROUP BY m.state""")
+
+COUNT_REGIONS = _with(STATES, "SELECT count(DISTINCT state) AS regions FROM mentions")
+
+SENTIMENT_BY_DESK = _with(SCORED + "," + KEYWORDS_PART + "," + OTHERS_PART + "," + STATES_PART, """
+SELECT d.news_desk, count(*) AS mention_rows, avg(s.headline_sentiment_score) AS mean_score
+FROM mentions m JOIN scored s USING (fact_id) JOIN news_desks d ON d.news_desk_id = s.news_desk_id
+GROUP BY d.news_desk HAVING count(*) >= 25""")
+
+MOST_MENTIONED_PEOPLE = _with(PEOPLE, """
+SELECT CAST(row_number() OVER (ORDER BY n DESC, full_name) AS INTEGER) AS rank, full_name, n AS article_count
+FROM (SELECT full_name, count(*) AS n FROM person_rows GROUP BY full_name)
+QUALIFY rank <= 10""")
+
+SEARCH_FILTER_HITS = _with(ARTICLES + """,
+states AS (SELECT DISTINCT upper(region_name) AS state FROM regions WHERE region_name NOT IN ('Puerto Rico', 'District of Columbia')),
+locs AS (
+  SELECT article_id, doc, upper(trim(json_extract_string(doc, '$.keywords[' || k || '].value'))) AS state
+  FROM (SELECT *, unnest(range(CAST(coalesce(json_array_length(doc, '$.keywords'), 0) AS BIGINT))) AS k FROM articles)
+  WHERE json_extract_string(doc, '$.keywords[' || k || '].name') = 'glocations'
+    AND json_extract_string(doc, '$.source') = 'The Morning Ledger'
+    AND TRY_CAST(substr(json_extract_string(doc, '$.pub_date'), 1, 10) AS DATE) >= DATE '2000-01-01'
+    AND regexp_matches(substr(json_extract_string(doc, '$.pub_date'), 1, 10), '^\\d{4}-\\d{2}-\\d{2}$')
+)""", """
+SELECT DISTINCT l.state, l.article_id,
+  CAST(coalesce(try_strptime(json_extract_string(doc, '$.pub_date'), '%Y-%m-%dT%H:%M:%S%z'),
+           CASE WHEN regexp_matches(json_extract_string(doc, '$.pub_date'), '^\\d{4}-\\d{2}-\\d{2}$')
+                THEN CAST(TRY_CAST(json_extract_string(doc, '$.pub_date') AS DATE) AS TIMESTAMPTZ) END) AS TIMESTAMPTZ) AS pub_ts
+FROM locs l JOIN states s USING (state)""")
 
 
 def reference_sql() -> dict[str, str]:
-    """Query name -> SQL text, for every ``.sql`` file in this folder."""
-    out = {}
-    for item in resources.files(__name__).iterdir():
-        if item.name.endswith(".sql"):
-            out[item.name[: -len(".sql")]] = item.read_text(encoding="utf-8")
-    return dict(sorted(out.items()))
+    """Query name -> DuckDB SQL."""
+    return {
+        "read_search_pages": READ_SEARCH_PAGES,
+        "reject_bad_pages": REJECT_BAD_PAGES,
+        "extract_articles": EXTRACT_ARTICLES,
+        "build_article_ids": BUILD_ARTICLE_IDS,
+        "build_article_text": BUILD_ARTICLE_TEXT,
+        "build_facts": BUILD_FACTS,
+        "build_subject_others": BUILD_SUBJECT_OTHERS,
+        "build_subject_people": BUILD_SUBJECT_PEOPLE,
+        "build_authors": BUILD_AUTHORS,
+        "crawl_coverage_by_state": CRAWL_COVERAGE_BY_STATE,
+        "article_state_overlap": ARTICLE_STATE_OVERLAP,
+        "print_page_values": PRINT_PAGE_VALUES,
+        "keyword_counts_by_kind": KEYWORD_COUNTS_BY_KIND,
+        "standardize_desk_labels": STANDARDIZE_DESK_LABELS,
+        "unmatched_dimension_values": UNMATCHED_DIMENSION_VALUES,
+        "read_score_exports": READ_SCORE_EXPORTS,
+        "overall_sentiment": OVERALL_SENTIMENT,
+        "sentiment_by_year": SENTIMENT_BY_YEAR,
+        "sentiment_by_state": SENTIMENT_BY_STATE,
+        "count_regions": COUNT_REGIONS,
+        "sentiment_by_desk": SENTIMENT_BY_DESK,
+        "most_mentioned_people": MOST_MENTIONED_PEOPLE,
+        "search_filter_hits": SEARCH_FILTER_HITS,
+    }
