@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from inkwell.operators.ranking import consecutive_ids
+from inkwell.session import checkpoint_root
 
 FIRST_FACT_ID = 1000
 SEEN_KEY = ["fetched_at", "page_id", "position"]
@@ -56,11 +57,22 @@ def first_seen_keys(documents: DataFrame) -> DataFrame:
 
 
 def assign_fact_ids(articles: DataFrame, start=FIRST_FACT_ID, name: str = "fact_id") -> DataFrame:
-    """Dense ids from ``start`` in first-seen order (``seen`` is unique per article)."""
-    ordered = articles.withColumn("_f", F.col("seen.fetched_at")).withColumn("_p", F.col("seen.page_id")).withColumn(
-        "_o", F.col("seen.position")
+    """Dense ids from ``start`` in first-seen order (``seen`` is unique per article).
+
+    The articles are checkpointed once; the ranking runs on the narrow
+    (article_id, seen) pairs and its ids are joined back, so the article
+    payload is written once and shuffled once.
+    """
+    checkpoint_root(articles.sparkSession)
+    stored = articles.checkpoint(eager=True)
+    keys = stored.select(
+        "article_id",
+        F.col("seen.fetched_at").alias("_f"),
+        F.col("seen.page_id").alias("_p"),
+        F.col("seen.position").alias("_o"),
     )
-    return consecutive_ids(ordered, ["_f", "_p", "_o"], name, start).drop("_f", "_p", "_o")
+    ids = consecutive_ids(keys, ["_f", "_p", "_o"], name, start, materialize=False).select("article_id", name)
+    return stored.join(ids, "article_id").select(name, *stored.columns)
 
 
 def keyed_articles(documents: DataFrame, start=FIRST_FACT_ID) -> DataFrame:

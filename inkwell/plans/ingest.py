@@ -42,6 +42,34 @@ from inkwell.sources.warehouse import (
 QUARANTINE = "quarantine"
 
 
+class LazyTables(dict):
+    """Table name -> rows, each built on first access (a query needing one table builds one)."""
+
+    def __init__(self, builders: dict):
+        super().__init__()
+        self._builders = builders
+
+    def __missing__(self, table: str) -> DataFrame:
+        rows = self._builders[table]()
+        self[table] = rows
+        return rows
+
+    def __iter__(self):
+        return iter(self._builders)
+
+    def __len__(self):
+        return len(self._builders)
+
+    def keys(self):
+        return list(self._builders)
+
+    def items(self):
+        return [(t, self[t]) for t in self._builders]
+
+    def values(self):
+        return [self[t] for t in self._builders]
+
+
 @dataclass
 class Batch:
     """The rows of one load, before writing."""
@@ -61,15 +89,16 @@ def seed_tables(tables) -> dict[str, DataFrame]:
 
 
 def build_tables(keyed: DataFrame, seeds: dict[str, DataFrame]) -> dict[str, DataFrame]:
-    """The five keyed tables of a batch, in their declared schemas."""
-    facts = conform(facts_table(keyed, seeds), FACTS)
-    return {
-        FACTS: facts,
-        AUTHORS: conform(authors_table(keyed), AUTHORS),
-        SUBJECT_PEOPLE: conform(subject_people_table(keyed), SUBJECT_PEOPLE),
-        SUBJECT_OTHERS: conform(subject_others_table(keyed), SUBJECT_OTHERS),
-        ARTICLE_IDS: conform(article_ids_table(keyed), ARTICLE_IDS),
-    }
+    """The five keyed tables of a batch, in their declared schemas (built when first used)."""
+    return LazyTables(
+        {
+            FACTS: lambda: conform(facts_table(keyed, seeds), FACTS),
+            AUTHORS: lambda: conform(authors_table(keyed), AUTHORS),
+            SUBJECT_PEOPLE: lambda: conform(subject_people_table(keyed), SUBJECT_PEOPLE),
+            SUBJECT_OTHERS: lambda: conform(subject_others_table(keyed), SUBJECT_OTHERS),
+            ARTICLE_IDS: lambda: conform(article_ids_table(keyed), ARTICLE_IDS),
+        }
+    )
 
 
 def next_fact_id(warehouse: Warehouse | None) -> int:

@@ -134,25 +134,43 @@ def document_occurrences(pages: DataFrame) -> DataFrame:
     Repeated landings of one page appear once per landing; consumers collapse them
     with ``distinct()`` over narrow projections (copies are identical, so grouping
     by every projected column is a hash aggregate with map-side combining).
+
+    Each body is parsed once for its envelope and each document once for its
+    fields and once for its key names. Unusable fetches explode a null array
+    instead of being filtered, and documents are parsed inside ``transform``
+    before the explode, so no later filter can be pushed down in a way that
+    would repeat a parse.
     """
-    usable = classify_fetches(pages.select(*PAGE_COLUMNS, "http_status", "body")).where(
-        F.col("reason").isNull()
-    )
-    docs = usable.select(
+    envelopes = pages.select(
         *PAGE_COLUMNS,
-        F.posexplode(F.from_json("docs_json", T.ArrayType(T.StringType()))).alias("position", "doc"),
+        "http_status",
+        F.from_json(F.col("body"), PAGE_SCHEMA, {"columnNameOfCorruptRecord": CORRUPT}).alias("_env"),
     )
-    keys = F.json_object_keys("doc")
-    in_print = F.coalesce(
-        F.array_contains(keys, "print_page") & F.array_contains(keys, "print_section"), F.lit(False)
+    docs = envelopes.select(
+        *PAGE_COLUMNS,
+        "http_status",
+        F.col(f"_env.{CORRUPT}").isNull().alias("_parsed"),
+        F.from_json(F.col("_env.response.docs"), T.ArrayType(T.StringType())).alias("_docs"),
     )
-    parsed = docs.select(
+    usable = F.col("http_status").eqNullSafe(200) & F.col("_parsed") & F.col("_docs").isNotNull()
+
+    def parse(doc: Column) -> Column:
+        keys = F.json_object_keys(doc)
+        in_print = F.coalesce(
+            F.array_contains(keys, "print_page") & F.array_contains(keys, "print_section"), F.lit(False)
+        )
+        return F.struct(F.from_json(doc, ARTICLE_SCHEMA).alias("a"), in_print.alias("in_print"))
+
+    parsed = F.transform(F.col("_docs"), parse)
+    exploded = docs.select(*PAGE_COLUMNS, F.posexplode(F.when(usable, parsed)).alias("position", "item"))
+    return exploded.select(
         *PAGE_COLUMNS,
         F.col("position").cast("int").alias("position"),
-        F.from_json("doc", ARTICLE_SCHEMA).alias("a"),
-        in_print.alias("in_print"),
+        F.col("item.a").alias("a"),
+        F.col("item.in_print").alias("in_print"),
+        F.col("item.a._id").alias("raw_id"),
+        article_id_of(F.col("item.a._id")).alias("article_id"),
     )
-    return parsed.withColumn("raw_id", F.col("a._id")).withColumn("article_id", article_id_of(F.col("a._id")))
 
 
 def usable_documents(pages: DataFrame) -> DataFrame:
