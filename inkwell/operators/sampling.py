@@ -15,15 +15,53 @@ from inkwell.operators.ranking import rank_within
 TRAIN, VALIDATION, TEST = "train", "validation", "test"
 
 
+UNIT = float(1 << 53)
+
+
 def seeded_order(id_col: str, seed: int) -> F.Column:
     return F.xxhash64(F.lit(seed), F.col(id_col))
 
 
+def seeded_uniform(id_col: str, seed: int) -> F.Column:
+    """A repeatable pseudo-random number in [0, 1) per id (53 bits of a seeded hash)."""
+    return (F.xxhash64(F.lit(seed), F.col(id_col)).bitwiseAND(F.lit((1 << 53) - 1)).cast("double") / F.lit(UNIT))
+
+
+def keep_fraction(k: int, n: int) -> float:
+    """Share of a class of k rows to pre-select so that at least n of them survive.
+
+    The survivors of a uniform threshold q are Binomial(k, q); the margin of
+    eight standard deviations (plus a constant) makes a shortfall practically
+    impossible, and a shortfall is still handled exactly by the caller.
+    """
+    if k <= n:
+        return 1.0
+    q = n / k
+    return min(1.0, q + 8.0 * (q * (1 - q) / k) ** 0.5 + 64.0 / k)
+
+
 def balanced_sample(rows: DataFrame, label_col: str, id_col: str, n: int, seed: int = 17) -> DataFrame:
-    """Up to ``n`` rows of each label, chosen uniformly at random (repeatable for a seed)."""
-    keyed = rows.withColumn("_order", seeded_order(id_col, seed))
-    ranked = rank_within(keyed, [label_col], ["_order", id_col], "_rank")
-    return ranked.where(F.col("_rank") <= n).drop("_order", "_rank")
+    """Up to ``n`` rows of each label, chosen uniformly at random (repeatable for a seed).
+
+    A row's chance is its seeded uniform number; each class keeps its ``n``
+    smallest. Instead of ranking a whole class (which may be most of a very
+    large table), rows are first pre-selected below a per-class threshold that
+    leaves a little more than ``n`` candidates, and only those are ranked. The
+    class sizes (one row per label) are the only values collected.
+    """
+    keyed = rows.withColumn("_u", seeded_uniform(id_col, seed))
+    sizes = {r[0]: r[1] for r in keyed.groupBy(label_col).count().collect()}
+    fractions = {label: keep_fraction(k, n) for label, k in sizes.items()}
+    threshold = F.lit(1.0)
+    for label, q in fractions.items():
+        threshold = F.when(F.col(label_col).eqNullSafe(F.lit(label)), F.lit(q)).otherwise(threshold)
+    candidates = keyed.where(F.col("_u") < threshold)
+    ranked = rank_within(candidates, [label_col], ["_u", id_col], "_rank")
+    complete = {r[0] for r in ranked.where(F.col("_rank") == F.lit(n)).select(label_col).collect()}
+    incomplete = [label for label, k in sizes.items() if k > n and label not in complete]
+    if incomplete:
+        ranked = rank_within(keyed, [label_col], ["_u", id_col], "_rank")
+    return ranked.where(F.col("_rank") <= n).drop("_u", "_rank")
 
 
 def ceil_fraction(k, num: int = 4, den: int = 5):

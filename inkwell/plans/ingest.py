@@ -12,6 +12,7 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -109,13 +110,21 @@ def next_fact_id(warehouse: Warehouse | None) -> int:
     return FIRST_FACT_ID if top is None else int(top) + 1
 
 
-def prepare(pages: DataFrame, seeds: dict[str, DataFrame], warehouse: Warehouse | None = None) -> Batch:
+def prepare(
+    pages: DataFrame,
+    seeds: dict[str, DataFrame],
+    warehouse: Warehouse | None = None,
+    occurrences: DataFrame | None = None,
+) -> Batch:
     """Key the new articles of ``pages`` and derive the warehouse rows (nothing is written).
 
     Articles already in ``warehouse.article_ids`` are skipped entirely; new
-    ones get ids after the stored maximum, in first-seen order.
+    ones get ids after the stored maximum, in first-seen order. ``occurrences``
+    may pass already parsed documents (``document_occurrences`` of ``pages``).
     """
-    documents = sp.usable_documents(pages)
+    if occurrences is None:
+        occurrences = sp.document_occurrences(pages)
+    documents = occurrences.where(F.col("article_id").isNotNull())
     articles = first_seen_articles(documents)
     if warehouse is not None and warehouse.exists(ARTICLE_IDS):
         stored = warehouse.read(ARTICLE_IDS).select("article_id")
@@ -132,14 +141,15 @@ def check(batch: Batch) -> tuple[DataFrame, DataFrame]:
     return keys, schema
 
 
-def quarantine_rows(pages: DataFrame) -> DataFrame:
+def quarantine_rows(pages: DataFrame, occurrences: DataFrame | None = None) -> DataFrame:
     """Unusable fetches and rejected documents, one row per (page_id, position)."""
     fetches = sp.rejected_fetches(pages).select(
         "page_id", F.lit(None).cast("int").alias("position"), "query_state", "page_number", "fetched_at", "reason"
     )
+    if occurrences is None:
+        occurrences = sp.document_occurrences(pages, sp.ID_SCHEMA, print_keys=False)
     docs = (
-        sp.document_occurrences(pages)
-        .where(F.col("article_id").isNull())
+        occurrences.where(F.col("article_id").isNull())
         .select("page_id", "position", "query_state", "page_number", "fetched_at", F.lit("bad_id").alias("reason"))
         .distinct()
     )
@@ -166,8 +176,8 @@ def write(batch: Batch, warehouse: Warehouse) -> None:
         warehouse.append(table, _new_rows(warehouse, table, rows, key), cluster_key=key)
 
 
-def write_quarantine(pages: DataFrame, warehouse: Warehouse) -> None:
-    rows = quarantine_rows(pages).withColumn("_k", F.struct("page_id", "position"))
+def write_quarantine(pages: DataFrame, warehouse: Warehouse, occurrences: DataFrame | None = None) -> None:
+    rows = quarantine_rows(pages, occurrences).withColumn("_k", F.struct("page_id", "position"))
     if warehouse.exists(QUARANTINE):
         stored = warehouse.read(QUARANTINE).select(F.struct("page_id", "position").alias("_k"))
         rows = rows.join(stored, "_k", "left_anti")
@@ -201,11 +211,20 @@ def unfinished_tables(warehouse: Warehouse) -> list[str]:
 
 
 def load(pages: DataFrame, seeds: dict[str, DataFrame], warehouse: Warehouse) -> DataFrame:
-    """Whole load into ``warehouse``; returns rows and distinct keys per stored table."""
-    write_quarantine(pages, warehouse)
-    batch = prepare(pages, seeds, warehouse)
-    check(batch)
-    write(batch, warehouse)
+    """Whole load into ``warehouse``; returns rows and distinct keys per stored table.
+
+    The pages are parsed once: the parsed documents are persisted (memory,
+    spilling to disk; lost blocks are recomputed) for the quarantine and the
+    keyed articles, and released when the load ends.
+    """
+    occurrences = sp.document_occurrences(pages).persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        write_quarantine(pages, warehouse, occurrences)
+        batch = prepare(pages, seeds, warehouse, occurrences)
+        check(batch)
+        write(batch, warehouse)
+    finally:
+        occurrences.unpersist()
     return summary(warehouse)
 
 

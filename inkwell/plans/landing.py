@@ -60,7 +60,7 @@ def crawl_coverage(pages: DataFrame) -> DataFrame:
         F.max("hits").cast("int").alias("max_hits"),
     )
     articles = (
-        sp.usable_documents(pages)
+        sp.usable_documents(pages, sp.ID_SCHEMA, print_keys=False)
         .select("query_state", "article_id")
         .distinct()
         .groupBy("query_state")
@@ -110,7 +110,8 @@ def searched_states(regions: DataFrame) -> DataFrame:
 
 def search_hits(pages: DataFrame, regions: DataFrame) -> DataFrame:
     """(state, article_id, pub_ts) for house articles since 2000 carrying the state as a location."""
-    articles = first_seen_articles(sp.usable_documents(pages))
+    docs = sp.usable_documents(pages, sp.article_fields("source", "pub_date", "keywords"), print_keys=False)
+    articles = first_seen_articles(docs)
     a = F.col("a")
     eligible = articles.where(
         (a["source"] == HOUSE_SOURCE) & (publication_date(a["pub_date"]) >= F.lit(SINCE).cast("date"))
@@ -168,7 +169,7 @@ def paginate_search_results(spark: SparkSession, folder: str) -> DataFrame:
 
 def approx_distinct_articles_by_state(spark: SparkSession, folder: str) -> DataFrame:
     """HyperLogLog++ estimate of distinct articles per queried state (1% relative standard deviation)."""
-    docs = sp.usable_documents(Tables(spark, folder).search_pages)
+    docs = sp.usable_documents(Tables(spark, folder).search_pages, sp.ID_SCHEMA, print_keys=False)
     return docs.groupBy("query_state").agg(
         F.approx_count_distinct("article_id", rsd=0.01).cast("double").alias("approx_articles")
     )

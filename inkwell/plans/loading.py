@@ -45,7 +45,7 @@ def _batch(spark: SparkSession, folder: str) -> ingest.Batch:
 
 def extract_articles(spark: SparkSession, folder: str) -> DataFrame:
     """One row per article with its dense fact id in first-seen order."""
-    return extract(sp.usable_documents(Tables(spark, folder).search_pages))
+    return extract(sp.usable_documents(Tables(spark, folder).search_pages, sp.ID_SCHEMA, print_keys=False))
 
 
 def build_article_ids(spark: SparkSession, folder: str) -> DataFrame:
@@ -185,7 +185,7 @@ def partition_facts_by_year(spark: SparkSession, folder: str) -> DataFrame:
 
 def print_page_values(spark: SparkSession, folder: str) -> DataFrame:
     """Each distinct raw print page text with its cleaned page number and document rows."""
-    docs = sp.usable_documents(Tables(spark, folder).search_pages)
+    docs = sp.usable_documents(Tables(spark, folder).search_pages, sp.article_fields("print_page"))
     raw = (
         docs.where(F.col("in_print") & F.col("a.print_page").isNotNull())
         .select("page_id", "position", F.col("a.print_page").alias("raw_page"))
@@ -198,7 +198,7 @@ def print_page_values(spark: SparkSession, folder: str) -> DataFrame:
 
 def parse_person_names(spark: SparkSession, folder: str) -> DataFrame:
     """Name parts of each distinct person keyword value."""
-    docs = sp.usable_documents(Tables(spark, folder).search_pages)
+    docs = sp.usable_documents(Tables(spark, folder).search_pages, sp.article_fields("keywords"), print_keys=False)
     values = (
         docs.select(F.explode(F.filter("a.keywords", lambda k: k["name"] == "persons")).alias("k"))
         .select(F.col("k.value").alias("raw_value"))
@@ -228,12 +228,13 @@ def keyword_counts(articles: DataFrame) -> DataFrame:
 
 def keyword_counts_by_kind(spark: SparkSession, folder: str) -> DataFrame:
     """Keywords, articles and distinct values per keyword kind over all articles."""
-    return keyword_counts(first_seen_articles(sp.usable_documents(Tables(spark, folder).search_pages)))
+    docs = sp.usable_documents(Tables(spark, folder).search_pages, sp.article_fields("keywords"), print_keys=False)
+    return keyword_counts(first_seen_articles(docs))
 
 
 def document_labels(pages: DataFrame) -> DataFrame:
     """(field, raw_label, page_id, position) for desk, section and type labels of usable documents."""
-    parsed = sp.usable_documents(pages)
+    parsed = sp.usable_documents(pages, sp.article_fields(*LABEL_FIELDS.values()), print_keys=False)
     stacked = parsed.select(
         "page_id",
         "position",

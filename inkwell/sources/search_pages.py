@@ -79,6 +79,15 @@ ARTICLE_SCHEMA = T.StructType([
 
 PAGE_COLUMNS = ["page_id", "crawl_id", "query_state", "page_number", "fetched_at"]
 
+
+def article_fields(*names: str) -> T.StructType:
+    """The article schema cut down to ``_id`` and the named top-level fields (parse only what is used)."""
+    keep = {"_id", *names}
+    return T.StructType([f for f in ARTICLE_SCHEMA.fields if f.name in keep])
+
+
+ID_SCHEMA = article_fields()
+
 REASON_HTTP = "http_status"
 REASON_JSON = "invalid_json"
 REASON_DOCS = "no_docs"
@@ -125,12 +134,13 @@ def article_id_of(raw_id: Column) -> Column:
     return F.when(ok, F.substring_index(raw_id, "/", -1))
 
 
-def document_occurrences(pages: DataFrame) -> DataFrame:
+def document_occurrences(pages: DataFrame, schema: T.StructType = ARTICLE_SCHEMA, print_keys: bool = True) -> DataFrame:
     """Every document of every usable fetch, parsed; map-side only (no shuffle).
 
     Columns: the page columns, ``position`` (0-based index in ``response.docs``),
     ``raw_id``, ``article_id`` (null for a rejected document), ``a`` (the parsed
-    article struct) and ``in_print`` (both print keys present, even if null).
+    article struct, with the fields of ``schema``) and ``in_print`` (both print
+    keys present, even if null; always false when ``print_keys`` is off).
     Repeated landings of one page appear once per landing; consumers collapse them
     with ``distinct()`` over narrow projections (copies are identical, so grouping
     by every projected column is a hash aggregate with map-side combining).
@@ -155,11 +165,13 @@ def document_occurrences(pages: DataFrame) -> DataFrame:
     usable = F.col("http_status").eqNullSafe(200) & F.col("_parsed") & F.col("_docs").isNotNull()
 
     def parse(doc: Column) -> Column:
-        keys = F.json_object_keys(doc)
-        in_print = F.coalesce(
-            F.array_contains(keys, "print_page") & F.array_contains(keys, "print_section"), F.lit(False)
-        )
-        return F.struct(F.from_json(doc, ARTICLE_SCHEMA).alias("a"), in_print.alias("in_print"))
+        in_print = F.lit(False)
+        if print_keys:
+            keys = F.json_object_keys(doc)
+            in_print = F.coalesce(
+                F.array_contains(keys, "print_page") & F.array_contains(keys, "print_section"), F.lit(False)
+            )
+        return F.struct(F.from_json(doc, schema).alias("a"), in_print.alias("in_print"))
 
     parsed = F.transform(F.col("_docs"), parse)
     exploded = docs.select(*PAGE_COLUMNS, F.posexplode(F.when(usable, parsed)).alias("position", "item"))
@@ -173,15 +185,15 @@ def document_occurrences(pages: DataFrame) -> DataFrame:
     )
 
 
-def usable_documents(pages: DataFrame) -> DataFrame:
+def usable_documents(pages: DataFrame, schema: T.StructType = ARTICLE_SCHEMA, print_keys: bool = True) -> DataFrame:
     """Documents that name an article (see ``document_occurrences``)."""
-    return document_occurrences(pages).where(F.col("article_id").isNotNull())
+    return document_occurrences(pages, schema, print_keys).where(F.col("article_id").isNotNull())
 
 
 def rejected_documents(pages: DataFrame) -> DataFrame:
     """Documents of usable fetches whose ``_id`` is null, lacks '/' or ends in '/'."""
     return (
-        document_occurrences(pages)
+        document_occurrences(pages, ID_SCHEMA, print_keys=False)
         .where(F.col("article_id").isNull())
         .select("page_id", "position", "query_state", "fetched_at", "raw_id")
         .distinct()
@@ -191,7 +203,7 @@ def rejected_documents(pages: DataFrame) -> DataFrame:
 def read_search_pages(pages: DataFrame) -> DataFrame:
     """One row per (page_id, position) of usable fetches, with the article id and headline."""
     return (
-        usable_documents(pages)
+        usable_documents(pages, article_fields("headline"), print_keys=False)
         .select(
             "page_id",
             "position",

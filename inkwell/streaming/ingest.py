@@ -47,7 +47,7 @@ class StreamIngest:
 
     def process(self, pages: DataFrame, batch_id: int) -> None:
         sp.rejected_fetches(pages).write.mode("overwrite").parquet(batch_path(self._path("quarantine"), batch_id))
-        docs = sp.usable_documents(pages)
+        docs = sp.usable_documents(pages, sp.article_fields("headline"), print_keys=False)
         copies = docs.groupBy("article_id").agg(
             F.min(first_seen_key()).alias("seen"),
             F.min_by(F.col("a.headline.main"), first_seen_key()).alias("headline"),

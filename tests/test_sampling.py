@@ -33,3 +33,19 @@ def test_split_sizes_exact_for_many_classes(spark):
         assert got.get((k, "train"), 0) == t and got.get((k, "validation"), 0) == m - t and got.get((k, "test"), 0) == k - m
     totals = {(r.split, r.label): r.rows for r in split_counts(splits).collect()}
     assert totals[(None, None)] == len(rows)
+
+
+def test_threshold_sample_equals_smallest_seeded_values(spark):
+    from pyspark.sql import functions as F
+
+    from inkwell.operators.sampling import seeded_uniform
+
+    rows = [(i, i % 3) for i in range(3000)]
+    df = spark.createDataFrame(rows, "line_no long, label int")
+    got = {(r.label, r.line_no) for r in balanced_sample(df, "label", "line_no", 150, seed=7).collect()}
+    u = {r.line_no: (r.u, r.label) for r in df.select("line_no", "label", seeded_uniform("line_no", 7).alias("u")).collect()}
+    expected = set()
+    for label in range(3):
+        members = sorted((v, i) for i, (v, lab) in u.items() if lab == label)
+        expected |= {(label, i) for _, i in members[:150]}
+    assert got == expected
