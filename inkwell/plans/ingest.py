@@ -133,12 +133,9 @@ def prepare(
     return Batch(keyed=keyed, tables=build_tables(keyed, seeds), article_text=article_text_table(keyed))
 
 
-def check(batch: Batch) -> tuple[DataFrame, DataFrame]:
-    """Key and schema reports of a batch; raises ``QualityGateError`` if any table fails."""
-    keys = quality.key_checks(batch.tables)
-    schema = quality.schema_violations(batch.tables)
-    quality.gate(keys, schema)
-    return keys, schema
+def check(batch: Batch) -> DataFrame:
+    """Profile every table of a batch in one job; raises ``QualityGateError`` if any table fails."""
+    return quality.gate_tables(batch.tables)
 
 
 def quarantine_rows(pages: DataFrame, occurrences: DataFrame | None = None) -> DataFrame:
@@ -213,18 +210,20 @@ def unfinished_tables(warehouse: Warehouse) -> list[str]:
 def load(pages: DataFrame, seeds: dict[str, DataFrame], warehouse: Warehouse) -> DataFrame:
     """Whole load into ``warehouse``; returns rows and distinct keys per stored table.
 
-    The pages are parsed once: the parsed documents are persisted (memory,
-    spilling to disk; lost blocks are recomputed) for the quarantine and the
-    keyed articles, and released when the load ends.
+    The five tables are persisted (memory, spilling to disk; lost blocks are
+    recomputed from the checkpointed articles) between the gate and the
+    writes, and released when the load ends.
     """
-    occurrences = sp.document_occurrences(pages).persist(StorageLevel.MEMORY_AND_DISK)
+    write_quarantine(pages, warehouse)
+    batch = prepare(pages, seeds, warehouse)
+    tables = {name: rows.persist(StorageLevel.MEMORY_AND_DISK) for name, rows in batch.tables.items()}
     try:
-        write_quarantine(pages, warehouse, occurrences)
-        batch = prepare(pages, seeds, warehouse, occurrences)
+        batch = Batch(batch.keyed, tables, batch.article_text)
         check(batch)
         write(batch, warehouse)
     finally:
-        occurrences.unpersist()
+        for rows in tables.values():
+            rows.unpersist()
     return summary(warehouse)
 
 

@@ -74,15 +74,12 @@ def build_article_text(spark: SparkSession, folder: str) -> DataFrame:
 
 def quality_gate(spark: SparkSession, folder: str) -> DataFrame:
     """Key uniqueness of the five tables; raises naming every failing table."""
-    batch = _batch(spark, folder)
-    keys = quality.key_checks(batch.tables)
-    quality.gate(keys, quality.schema_violations(batch.tables))
-    return keys
+    return quality.key_report(quality.gate_tables(_batch(spark, folder).tables))
 
 
 def enforce_schema(spark: SparkSession, folder: str) -> DataFrame:
     """Nulls and violations per declared column of the five tables."""
-    return quality.schema_violations(_batch(spark, folder).tables)
+    return quality.schema_report(quality.profile(_batch(spark, folder).tables))
 
 
 def new_warehouse(spark: SparkSession) -> Warehouse:

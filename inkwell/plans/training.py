@@ -44,8 +44,13 @@ def weak_label_corpus(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def training_sample(labelled: DataFrame, n: int = PER_CLASS, seed: int = SAMPLE_SEED) -> DataFrame:
-    """Up to n lines of label 0 and of label 1, uniformly at random (label -1 left out)."""
-    known = labelled.where(F.col("label").isin(0, 1))
+    """Up to n lines of label 0 and of label 1, uniformly at random (label -1 left out).
+
+    The labelled lines are checkpointed first: sampling reads them for the
+    class sizes and again for the candidates, and labelling is the costly step.
+    """
+    checkpoint_root(labelled.sparkSession)
+    known = labelled.where(F.col("label").isin(0, 1)).checkpoint(eager=True)
     return balanced_sample(known, "label", "line_no", n, seed)
 
 
