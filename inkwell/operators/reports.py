@@ -154,3 +154,16 @@ def score_quantiles_by_state(mentions: DataFrame, facts: DataFrame, accuracy: in
     return scored.groupBy("state").agg(F.count(F.lit(1)).alias("n"), q.alias("q")).select(
         "state", "n", F.col("q")[0].alias("p10"), F.col("q")[1].alias("p50"), F.col("q")[2].alias("p90")
     )
+
+
+def sentiment_by_section(facts: DataFrame, sections: DataFrame) -> DataFrame:
+    """Facts, scored facts and mean score per section name (facts without a section drop out)."""
+    per_section = (
+        facts.where(F.col("section_name_id").isNotNull())
+        .groupBy("section_name_id")
+        .agg(F.count(F.lit(1)).alias("facts"), F.count(SCORE).alias("scored_facts"), F.avg(SCORE).alias("mean_score"))
+    )
+    names = broadcast_if_small(
+        sections.select(F.col("section_name_id").cast("int").alias("section_name_id"), "section_name")
+    )
+    return per_section.join(names, "section_name_id").select("section_name", "facts", "scored_facts", "mean_score")

@@ -179,3 +179,42 @@ def top_frequent(values: DataFrame, col: str, k: int = 10, capacity: int = 2000)
     """The ``k`` values with the largest estimated counts (ties by value)."""
     est = frequent_items(values, col, capacity)
     return est.orderBy(F.col("approx_count").desc(), F.col("value").asc()).limit(k)
+
+
+REVISED_FIELDS = ["word_count", "headline", "news_desk", "section_name", "type_of_material"]
+
+
+def refetch_revisions(spark: SparkSession, folder: str) -> DataFrame:
+    """Fields that differ between landed copies of the same article.
+
+    One row per (article_id, field) whose usable copies (distinct page_id,
+    position) carry more than one value, null counting as a value: the value
+    of the first-seen copy, the value of the latest copy (greatest fetched_at,
+    page_id, position), the number of copies and of distinct values. Shows
+    which late re-fetches revised an article after it was first stored.
+    """
+    pages = Tables(spark, folder).search_pages
+    schema = sp.article_fields("word_count", "headline", "news_desk", "section_name", "type_of_material")
+    docs = sp.usable_documents(pages, schema, print_keys=False)
+    values = docs.select(
+        "article_id",
+        F.struct("fetched_at", "page_id", "position").alias("seen"),
+        F.explode(
+            F.array(
+                *[
+                    F.struct(
+                        F.lit(f).alias("field"),
+                        (F.col("a.headline.main") if f == "headline" else F.col("a")[f]).alias("value"),
+                    )
+                    for f in REVISED_FIELDS
+                ]
+            )
+        ).alias("v"),
+    ).select("article_id", "seen", "v.field", "v.value").distinct()
+    per_field = values.groupBy("article_id", "field").agg(
+        F.min_by("value", "seen").alias("first_value"),
+        F.max_by("value", "seen").alias("latest_value"),
+        F.count(F.lit(1)).alias("copies"),
+        F.count_distinct(F.struct("value")).alias("variants"),
+    )
+    return per_field.where(F.col("variants") > 1)

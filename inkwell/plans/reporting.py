@@ -14,7 +14,7 @@ from inkwell.sources.tables import Tables
 
 
 def overall_sentiment(spark: SparkSession, folder: str) -> DataFrame:
-    return rp.overall_sentiment(scored_tables(spark, folder).facts)
+    return rp.overall_sentiment(scored_tables(spark, folder).scores)
 
 
 def _mentions(spark: SparkSession, folder: str, s: ScoredTables) -> DataFrame:
@@ -24,7 +24,7 @@ def _mentions(spark: SparkSession, folder: str, s: ScoredTables) -> DataFrame:
 def sentiment_by_state(spark: SparkSession, folder: str) -> DataFrame:
     """Flagship: mean headline sentiment per state named as a location keyword."""
     s = scored_tables(spark, folder)
-    return rp.sentiment_by_state(_mentions(spark, folder, s), s.facts)
+    return rp.sentiment_by_state(_mentions(spark, folder, s), s.scores)
 
 
 def count_regions(spark: SparkSession, folder: str) -> DataFrame:
@@ -47,7 +47,7 @@ def most_mentioned_people(spark: SparkSession, folder: str) -> DataFrame:
 
 def sentiment_by_top_people(spark: SparkSession, folder: str) -> DataFrame:
     s = scored_tables(spark, folder)
-    return rp.sentiment_by_top_people(s.subject_people, s.facts)
+    return rp.sentiment_by_top_people(s.subject_people, s.scores)
 
 
 def state_map_data(spark: SparkSession, folder: str) -> DataFrame:
@@ -69,7 +69,7 @@ def location_name_matches(spark: SparkSession, folder: str) -> DataFrame:
 
 def score_quantiles_by_state(spark: SparkSession, folder: str) -> DataFrame:
     s = scored_tables(spark, folder)
-    return rp.score_quantiles_by_state(_mentions(spark, folder, s), s.facts)
+    return rp.score_quantiles_by_state(_mentions(spark, folder, s), s.scores)
 
 
 def approx_top_people(spark: SparkSession, folder: str, k: int = 10, capacity: int = 2000) -> DataFrame:
@@ -83,17 +83,17 @@ def approx_top_people(spark: SparkSession, folder: str, k: int = 10, capacity: i
 def all_reports(s: ScoredTables, regions: DataFrame, desks: DataFrame) -> dict[str, DataFrame]:
     """Every report of the reporting job, from one set of scored tables."""
     mentions = rp.state_mentions(s.subject_others, regions)
-    by_state = rp.sentiment_by_state(mentions, s.facts)
+    by_state = rp.sentiment_by_state(mentions, s.scores)
     by_desk = rp.sentiment_by_desk(mentions, s.facts, desks)
     return {
-        "overall_sentiment": rp.overall_sentiment(s.facts),
+        "overall_sentiment": rp.overall_sentiment(s.scores),
         "sentiment_by_state": by_state,
         "count_regions": rp.count_regions(mentions),
         "state_map_data": rp.state_map_data(by_state, regions),
         "sentiment_by_desk": by_desk,
         "extreme_desks": rp.extreme_desks(by_desk),
         "most_mentioned_people": rp.most_mentioned_people(s.subject_people),
-        "sentiment_by_top_people": rp.sentiment_by_top_people(s.subject_people, s.facts),
+        "sentiment_by_top_people": rp.sentiment_by_top_people(s.subject_people, s.scores),
         "sentiment_by_year": rp.sentiment_by_year(s.facts),
     }
 
@@ -123,3 +123,8 @@ def report_rows(reports: dict[str, DataFrame]) -> DataFrame:
 def write_reports(reports: dict[str, DataFrame], path: str) -> None:
     for name, df in reports.items():
         df.write.mode("overwrite").parquet(f"{path.rstrip('/')}/{name}")
+
+
+def sentiment_by_section(spark: SparkSession, folder: str) -> DataFrame:
+    """Facts and mean headline sentiment per section name."""
+    return rp.sentiment_by_section(scored_tables(spark, folder).facts, Tables(spark, folder).section_names)

@@ -2,8 +2,6 @@
 
 from __future__ import annotations
 
-from dataclasses import dataclass
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -99,15 +97,46 @@ def unscored_facts_audit(spark: SparkSession, folder: str) -> DataFrame:
     return unscored_facts(warehouse)
 
 
-@dataclass
 class ScoredTables:
-    """The warehouse tables reports read, with facts carrying their merged score."""
+    """The warehouse tables reports read, with facts carrying their merged score.
+
+    ``scores`` is the narrow (fact_id, headline_sentiment_score) view, one row
+    per fact; reports that need nothing else use it, so the dimension matching
+    of the full fact table is only planned for reports that use a dimension.
+    """
+
+    def __init__(self, builders: dict):
+        self._builders = builders
+        self._built: dict[str, DataFrame] = {}
+
+    def _get(self, name: str) -> DataFrame:
+        if name not in self._built:
+            self._built[name] = self._builders[name]()
+        return self._built[name]
+
+    @property
+    def facts(self) -> DataFrame:
+        return self._get("facts")
+
+    @property
+    def scores(self) -> DataFrame:
+        return self._get("scores")
+
+    @property
+    def subject_others(self) -> DataFrame:
+        return self._get("subject_others")
+
+    @property
+    def subject_people(self) -> DataFrame:
+        return self._get("subject_people")
 
-    facts: DataFrame
-    subject_others: DataFrame
-    subject_people: DataFrame
-    article_text: DataFrame
-    article_ids: DataFrame
+    @property
+    def article_text(self) -> DataFrame:
+        return self._get("article_text")
+
+    @property
+    def article_ids(self) -> DataFrame:
+        return self._get("article_ids")
 
 
 def scored_tables(spark: SparkSession, folder: str) -> ScoredTables:
@@ -117,26 +146,40 @@ def scored_tables(spark: SparkSession, folder: str) -> ScoredTables:
     """
     t = Tables(spark, folder)
     batch = ingest.prepare(t.search_pages, ingest.seed_tables(t))
-    scores = scores_by_fact(sc.read_score_exports(t.score_exports), batch.tables[ARTICLE_IDS])
-    facts = merge_update(batch.tables[FACTS], scores, "fact_id", SCORE).drop("_matched")
+
+    def updates() -> DataFrame:
+        return scores_by_fact(sc.read_score_exports(t.score_exports), batch.tables[ARTICLE_IDS])
+
     return ScoredTables(
-        facts=facts,
-        subject_others=batch.tables[SUBJECT_OTHERS],
-        subject_people=batch.tables[SUBJECT_PEOPLE],
-        article_text=batch.article_text,
-        article_ids=batch.tables[ARTICLE_IDS],
+        {
+            "facts": lambda: merge_update(batch.tables[FACTS], updates(), "fact_id", SCORE).drop("_matched"),
+            "scores": lambda: merge_update(
+                batch.tables[ARTICLE_IDS].select("fact_id"), updates(), "fact_id", SCORE
+            ).drop("_matched"),
+            "subject_others": lambda: batch.tables[SUBJECT_OTHERS],
+            "subject_people": lambda: batch.tables[SUBJECT_PEOPLE],
+            "article_text": lambda: batch.article_text,
+            "article_ids": lambda: batch.tables[ARTICLE_IDS],
+        }
     )
 
 
 def stored_tables(warehouse: Warehouse) -> ScoredTables:
     """The same inputs read from a loaded and merged warehouse."""
-    facts = warehouse.read(FACTS)
-    if SCORE not in facts.columns:
-        facts = facts.withColumn(SCORE, F.lit(None).cast("double"))
+
+    def facts() -> DataFrame:
+        stored = warehouse.read(FACTS)
+        if SCORE not in stored.columns:
+            stored = stored.withColumn(SCORE, F.lit(None).cast("double"))
+        return stored
+
     return ScoredTables(
-        facts=facts,
-        subject_others=warehouse.read(SUBJECT_OTHERS),
-        subject_people=warehouse.read(SUBJECT_PEOPLE),
-        article_text=warehouse.read(ARTICLE_TEXT),
-        article_ids=warehouse.read(ARTICLE_IDS),
+        {
+            "facts": facts,
+            "scores": lambda: facts().select("fact_id", F.col(SCORE).cast("double").alias(SCORE)),
+            "subject_others": lambda: warehouse.read(SUBJECT_OTHERS),
+            "subject_people": lambda: warehouse.read(SUBJECT_PEOPLE),
+            "article_text": lambda: warehouse.read(ARTICLE_TEXT),
+            "article_ids": lambda: warehouse.read(ARTICLE_IDS),
+        }
     )

@@ -337,6 +337,33 @@ SELECT DISTINCT l.state, l.article_id,
                 THEN CAST(TRY_CAST(json_extract_string(doc, '$.pub_date') AS DATE) AS TIMESTAMPTZ) END) AS TIMESTAMPTZ) AS pub_ts
 FROM locs l JOIN states s USING (state)""")
 
+SENTIMENT_BY_SECTION = _with(SCORED, """
+SELECT s.section_name, count(*) AS facts, count(f.headline_sentiment_score) AS scored_facts,
+  avg(f.headline_sentiment_score) AS mean_score
+FROM scored f JOIN section_names s ON s.section_name_id = f.section_name_id
+GROUP BY s.section_name_id, s.section_name""")
+
+REFETCH_REVISIONS = _with(DOCS + """,
+vals AS (
+  SELECT DISTINCT article_id, fetched_at, page_id, position, f.field,
+    CASE f.field WHEN 'headline' THEN json_extract_string(doc, '$.headline.main')
+                 ELSE json_extract_string(doc, '$.' || f.field) END AS value
+  FROM docs, (VALUES ('word_count'), ('headline'), ('news_desk'), ('section_name'), ('type_of_material')) AS f(field)
+),
+ranked AS (
+  SELECT *,
+    row_number() OVER (PARTITION BY article_id, field ORDER BY fetched_at, page_id, position) AS r_first,
+    row_number() OVER (PARTITION BY article_id, field ORDER BY fetched_at DESC, page_id DESC, position DESC) AS r_last
+  FROM vals
+)""", """
+SELECT article_id, field,
+  first(value) FILTER (WHERE r_first = 1) AS first_value,
+  first(value) FILTER (WHERE r_last = 1) AS latest_value,
+  count(*) AS copies,
+  count(DISTINCT value) + max(CASE WHEN value IS NULL THEN 1 ELSE 0 END) AS variants
+FROM ranked GROUP BY article_id, field
+HAVING count(DISTINCT value) + max(CASE WHEN value IS NULL THEN 1 ELSE 0 END) > 1""")
+
 
 def reference_sql() -> dict[str, str]:
     """Query name -> DuckDB SQL."""
@@ -364,4 +391,6 @@ def reference_sql() -> dict[str, str]:
         "sentiment_by_desk": SENTIMENT_BY_DESK,
         "most_mentioned_people": MOST_MENTIONED_PEOPLE,
         "search_filter_hits": SEARCH_FILTER_HITS,
+        "sentiment_by_section": SENTIMENT_BY_SECTION,
+        "refetch_revisions": REFETCH_REVISIONS,
     }

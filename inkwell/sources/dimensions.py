@@ -28,3 +28,9 @@ def seed_rows(seed: DataFrame, dimension: str, id_col: str, name_col: str) -> Da
         F.col(id_col).cast("int").alias("id"),
         F.col(name_col).alias("name"),
     ).distinct()
+
+
+def read_dimension_csv(spark: SparkSession, path: str, id_col: str, name_col: str) -> DataFrame:
+    """A header CSV seed (id, name); ids that are not integers read as null."""
+    raw = spark.read.option("header", True).schema(f"{id_col} string, {name_col} string").csv(path)
+    return raw.select(F.col(id_col).try_cast("int").alias(id_col), F.col(name_col))

@@ -46,3 +46,26 @@ def resolve_scores(valid: DataFrame) -> DataFrame:
 def read_score_exports(exports: DataFrame) -> DataFrame:
     valid, _ = split_exports(exports)
     return resolve_scores(valid)
+
+
+EXPORT_ROW = "struct<article_id: string, headline: string, score: string>"
+
+
+def read_score_store(spark, path: str, whole_files: bool = False) -> DataFrame:
+    """Exported scores as rows (export_row, article_id, headline, score).
+
+    Reads JSON lines (one export row per line, the layout the scoring job
+    writes), or with ``whole_files`` files that each hold one object mapping a
+    row index to a one-element list of export rows (element 0 is taken).
+    """
+    if not whole_files:
+        return spark.read.schema("export_row bigint, article_id string, headline string, score string").json(path)
+    raw = spark.read.text(path, wholetext=True)
+    entries = raw.select(F.explode(F.from_json("value", f"map<string, array<{EXPORT_ROW}>>")).alias("k", "v"))
+    first = F.get(F.col("v"), 0)
+    return entries.select(
+        F.col("k").try_cast("bigint").alias("export_row"),
+        first["article_id"].alias("article_id"),
+        first["headline"].alias("headline"),
+        first["score"].alias("score"),
+    )

@@ -84,6 +84,14 @@ KEYS = {
 LOAD_ORDER = [FACTS, AUTHORS, SUBJECT_PEOPLE, SUBJECT_OTHERS, ARTICLE_IDS]
 
 
+def declared_schema(table: str) -> T.StructType:
+    """Declared columns of a keyed table, plus its partition column."""
+    schema = T.StructType([T.StructField(c, t, True) for c, t, _, _ in SCHEMAS[table]])
+    if table in PARTITIONS and PARTITIONS[table] not in schema.fieldNames():
+        schema = schema.add(PARTITIONS[table], T.IntegerType())
+    return schema
+
+
 def conform(df: DataFrame, table: str) -> DataFrame:
     """Cast and order columns to the declared schema of ``table``."""
     return df.select(*[F.col(c).cast(t).alias(c) for c, t, _, _ in SCHEMAS[table]])
@@ -106,19 +114,21 @@ class Warehouse:
         return fs.exists(jpath) and len(fs.listStatus(jpath)) > 0
 
     def read(self, table: str, schema: T.StructType | None = None) -> DataFrame:
-        """Read a table; a missing table reads as empty with ``schema`` when given."""
-        if not self.exists(table):
-            if schema is None:
-                raise FileNotFoundError(self.path(table))
-            return self.spark.createDataFrame([], schema)
-        return self.spark.read.option("mergeSchema", "true").parquet(self.path(table))
+        """Read a table; a missing or empty table reads as empty with ``schema`` (or its declared one)."""
+        fallback = schema if schema is not None else (declared_schema(table) if table in SCHEMAS else None)
+        if self.exists(table):
+            try:
+                return self.spark.read.option("mergeSchema", "true").parquet(self.path(table))
+            except Exception as err:
+                if "UNABLE_TO_INFER_SCHEMA" not in str(err) or fallback is None:
+                    raise
+        if fallback is None:
+            raise FileNotFoundError(self.path(table))
+        return self.spark.createDataFrame([], fallback)
 
     def read_declared(self, table: str) -> DataFrame:
         """Read one of the five keyed tables (empty with its schema if not yet written)."""
-        schema = T.StructType([T.StructField(c, t, True) for c, t, _, _ in SCHEMAS[table]])
-        if table in PARTITIONS and PARTITIONS[table] not in schema.fieldNames():
-            schema = schema.add(PARTITIONS[table], T.IntegerType())
-        return self.read(table, schema)
+        return self.read(table, declared_schema(table))
 
     def append(self, table: str, df: DataFrame, cluster_key: str | None = None) -> None:
         """Append rows; partitioned tables are clustered by their partition column first.
@@ -138,6 +148,20 @@ class Warehouse:
             writer = writer.partitionBy(part)
         writer.parquet(self.path(table))
 
+    def create_tables(self) -> list[str]:
+        """Create the five keyed tables empty, with their declared schemas; existing ones are kept."""
+        created = []
+        for table in SCHEMAS:
+            if not self.exists(table):
+                empty = self.read_declared(table)
+                part = PARTITIONS.get(table)
+                writer = empty.write.mode("append")
+                if part:
+                    writer = writer.partitionBy(part)
+                writer.parquet(self.path(table))
+                created.append(table)
+        return created
+
     def overwrite(self, table: str, df: DataFrame, partition_by: str | None = None) -> None:
         writer = df.write.mode("overwrite")
         if partition_by:

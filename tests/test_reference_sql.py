@@ -36,6 +36,8 @@ QUERIES = {
     "count_regions": reporting.count_regions,
     "sentiment_by_desk": reporting.sentiment_by_desk,
     "most_mentioned_people": reporting.most_mentioned_people,
+    "sentiment_by_section": reporting.sentiment_by_section,
+    "refetch_revisions": landing.refetch_revisions,
 }
 
 
