@@ -365,6 +365,164 @@ FROM ranked GROUP BY article_id, field
 HAVING count(DISTINCT value) + max(CASE WHEN value IS NULL THEN 1 ELSE 0 END) > 1""")
 
 
+def _title(col: str) -> str:
+    """DuckDB expression: title case of ``col`` (each run of letters capitalised), null for null."""
+    return (
+        f"CASE WHEN {col} IS NULL THEN NULL ELSE coalesce(list_aggregate(list_transform(range(1, length({col}) + 1), lambda i: "
+        f"CASE WHEN regexp_matches(substr({col}, i, 1), '\\p{{L}}') "
+        f"AND (i = 1 OR NOT regexp_matches(substr({col}, i - 1, 1), '\\p{{L}}')) "
+        f"THEN upper(substr({col}, i, 1)) ELSE lower(substr({col}, i, 1)) END), 'string_agg', ''), '') END"
+    )
+
+
+FACT_SCORES_PART = """
+fact_scores AS (SELECT a.fact_id, s.headline_score FROM articles a LEFT JOIN scores s USING (article_id))"""
+
+DESK_MEANS_PART = """
+desk_means AS (
+  SELECT d.news_desk, avg(s.headline_sentiment_score) AS mean_score
+  FROM mentions m JOIN scored s USING (fact_id) JOIN news_desks d ON d.news_desk_id = s.news_desk_id
+  GROUP BY d.news_desk HAVING count(*) >= 25
+)"""
+
+HITS_PART = """
+states AS (SELECT DISTINCT upper(region_name) AS state FROM regions WHERE region_name NOT IN ('Puerto Rico', 'District of Columbia')),
+locs AS (
+  SELECT article_id, doc, upper(trim(json_extract_string(doc, '$.keywords[' || k || '].value'))) AS state
+  FROM (SELECT *, unnest(range(CAST(coalesce(json_array_length(doc, '$.keywords'), 0) AS BIGINT))) AS k FROM articles)
+  WHERE json_extract_string(doc, '$.keywords[' || k || '].name') = 'glocations'
+    AND json_extract_string(doc, '$.source') = 'The Morning Ledger'
+    AND TRY_CAST(substr(json_extract_string(doc, '$.pub_date'), 1, 10) AS DATE) >= DATE '2000-01-01'
+    AND regexp_matches(substr(json_extract_string(doc, '$.pub_date'), 1, 10), '^\\d{4}-\\d{2}-\\d{2}$')
+),
+hits AS (
+  SELECT DISTINCT l.state, l.article_id,
+    CAST(coalesce(try_strptime(json_extract_string(doc, '$.pub_date'), '%Y-%m-%dT%H:%M:%S%z'),
+             CASE WHEN regexp_matches(json_extract_string(doc, '$.pub_date'), '^\\d{4}-\\d{2}-\\d{2}$')
+                  THEN CAST(TRY_CAST(json_extract_string(doc, '$.pub_date') AS DATE) AS TIMESTAMPTZ) END) AS TIMESTAMPTZ) AS pub_ts
+  FROM locs l JOIN states s USING (state)
+)"""
+
+PARTS_OF = """
+  upper(split_part({v}, ',', 1)) AS last_name,
+  list_filter(string_split_regex(trim(regexp_replace(upper(CASE WHEN contains({v}, ',') THEN regexp_extract({v}, '[^,]*$') ELSE {v} END), '[^A-Z ]', '', 'g')), ' +'), lambda x: x <> '') AS toks"""
+
+CHILD_TABLES_PART = """
+author_rows AS (
+  SELECT CAST(fact_id * 1000 + row_number() OVER (PARTITION BY fact_id ORDER BY TRY_CAST(json_extract_string(doc, '$.byline.person[' || p || '].rank') AS INTEGER) NULLS LAST, p) AS DECIMAL(22,0)) / 1000 AS table_id
+  FROM (SELECT *, unnest(range(CAST(coalesce(json_array_length(doc, '$.byline.person'), 0) AS BIGINT))) AS p FROM articles)
+),
+people_rows AS (
+  SELECT CAST(fact_id * 1000 + row_number() OVER (PARTITION BY fact_id ORDER BY rank NULLS LAST, kpos) AS DECIMAL(22,0)) / 1000 AS table_id
+  FROM keywords WHERE name = 'persons'
+)"""
+
+LOCATION_NAME_MATCHES = _with(OTHERS + """,
+vals AS (SELECT subject AS stored_value, count(*) AS mentions FROM others WHERE subject_id = 3 GROUP BY subject)""", f"""
+SELECT v.stored_value, {_title('v.stored_value')} AS title_cased, r.region_name, v.mentions
+FROM vals v LEFT JOIN regions r ON r.region_name = {_title('v.stored_value')}""")
+
+NEWEST_ARTICLES_PREVIEW = _with(FACTS, """
+SELECT CAST(row_number() OVER (ORDER BY f.publication_date DESC, f.fact_id DESC) AS INTEGER) AS rank, f.fact_id,
+  f.publication_date, json_extract_string(a.doc, '$.headline.main') AS headline, d.news_desk
+FROM facts f JOIN articles a USING (fact_id) LEFT JOIN news_desks d ON d.news_desk_id = f.news_desk_id
+WHERE f.publication_date IS NOT NULL
+QUALIFY rank <= 20""")
+
+EXTREME_DESKS = _with(SCORED + "," + KEYWORDS_PART + "," + OTHERS_PART + "," + STATES_PART + "," + DESK_MEANS_PART, """
+SELECT * FROM (
+  SELECT 'positive' AS direction, CAST(row_number() OVER (ORDER BY mean_score DESC, news_desk) AS INTEGER) AS rank, news_desk, mean_score
+  FROM desk_means WHERE mean_score IS NOT NULL
+) WHERE rank <= 5
+UNION ALL
+SELECT * FROM (
+  SELECT 'negative' AS direction, CAST(row_number() OVER (ORDER BY mean_score, news_desk) AS INTEGER) AS rank, news_desk, mean_score
+  FROM desk_means WHERE mean_score IS NOT NULL
+) WHERE rank <= 5""")
+
+SENTIMENT_BY_TOP_PEOPLE = _with(PEOPLE + "," + SCORES + "," + FACT_SCORES_PART + """,
+top AS (SELECT full_name, count(*) AS n FROM person_rows GROUP BY full_name ORDER BY n DESC, full_name LIMIT 10),
+means AS (
+  SELECT p.full_name, t.n AS article_count, avg(f.headline_score) AS mean_score
+  FROM person_rows p JOIN top t USING (full_name) JOIN fact_scores f USING (fact_id)
+  GROUP BY p.full_name, t.n
+)""", """
+SELECT CAST(row_number() OVER (ORDER BY mean_score DESC NULLS LAST, full_name) AS INTEGER) AS rank, full_name, article_count, mean_score
+FROM means""")
+
+STATE_MAP_DATA = _with(STATES + "," + SCORES + "," + FACT_SCORES_PART, """
+SELECT m.state, count(*) AS mentions, avg(f.headline_score) AS mean_score, r.postal_code, r.region_fips, r.division, r.land_area_km2
+FROM mentions m JOIN fact_scores f USING (fact_id) JOIN regions r ON r.region_name = m.state
+WHERE m.state NOT IN ('Puerto Rico', 'Alaska', 'Hawaii')
+GROUP BY m.state, r.postal_code, r.region_fips, r.division, r.land_area_km2""")
+
+PARSE_PERSON_NAMES = _with(DOCS + """,
+vals AS (
+  SELECT DISTINCT json_extract_string(doc, '$.keywords[' || k || '].value') AS raw_value
+  FROM (SELECT *, unnest(range(CAST(coalesce(json_array_length(doc, '$.keywords'), 0) AS BIGINT))) AS k FROM docs)
+  WHERE json_extract_string(doc, '$.keywords[' || k || '].name') = 'persons'
+),
+parsed AS (SELECT raw_value, """ + PARTS_OF.format(v="raw_value") + """ FROM vals WHERE raw_value IS NOT NULL),
+parts AS (
+  SELECT *, CASE WHEN len(toks) > 0 AND toks[len(toks)] IN ('JR', 'SR', 'II', 'III', 'IV', 'V') THEN toks[len(toks)] END AS qualifier,
+    CASE WHEN len(toks) > 0 AND toks[len(toks)] IN ('JR', 'SR', 'II', 'III', 'IV', 'V') THEN toks[1:len(toks) - 1] ELSE toks END AS names
+  FROM parsed
+)""", """
+SELECT raw_value, names[1] AS first_name, CASE WHEN len(names) >= 2 THEN names[len(names)] END AS middle, last_name, qualifier
+FROM parts""")
+
+PAGINATE_SEARCH_RESULTS = _with(ARTICLES + "," + HITS_PART, """
+SELECT state, CAST((rn - 1) // 10 AS INTEGER) AS page, CAST((rn - 1) % 10 AS INTEGER) AS position, article_id
+FROM (SELECT *, row_number() OVER (PARTITION BY state ORDER BY pub_ts DESC, article_id) AS rn FROM hits WHERE pub_ts IS NOT NULL)
+WHERE rn <= 100""")
+
+MERGE_HEADLINE_SCORES = _with(ARTICLES + "," + SCORES, """
+SELECT a.fact_id, s.headline_score AS headline_sentiment_score FROM articles a LEFT JOIN scores s USING (article_id)""")
+
+UNSCORED_FACTS_AUDIT = _with(ARTICLES + "," + SCORES, """
+SELECT a.fact_id, a.article_id FROM articles a LEFT JOIN scores s USING (article_id) WHERE s.headline_score IS NULL""")
+
+STREAM_FETCH_ERRORS_BY_HOUR = _with(FETCHES, """
+SELECT CAST(date_trunc('hour', fetched_at) AS TIMESTAMPTZ) AS window_start, count(*) AS fetches,
+  count(*) FILTER (WHERE http_status = 429) AS rate_limited, count(*) FILTER (WHERE reason = 'invalid_json') AS invalid_json,
+  count(DISTINCT (crawl_id, query_state, page_number)) AS distinct_pages
+FROM fetches GROUP BY 1""")
+
+INCREMENTAL_INGEST = _with(DOCS + """,
+stored AS (SELECT article_id, min(crawl_id) AS crawl_id FROM docs GROUP BY article_id),
+firsts AS (
+  SELECT * FROM (
+    SELECT d.article_id, d.crawl_id, d.fetched_at, d.page_id, d.position,
+      row_number() OVER (PARTITION BY d.article_id ORDER BY d.fetched_at, d.page_id, d.position) AS rn
+    FROM docs d JOIN stored s ON s.article_id = d.article_id AND s.crawl_id = d.crawl_id
+  ) WHERE rn = 1
+)""", """
+SELECT article_id, 999 + row_number() OVER (ORDER BY crawl_id, fetched_at, page_id, position) AS fact_id, crawl_id FROM firsts""")
+
+LOAD_DIMENSION_SEEDS = """
+SELECT DISTINCT 'article_type' AS dimension, CAST(article_type_id AS INTEGER) AS id, article_type AS name FROM article_types
+UNION ALL SELECT DISTINCT 'news_desk', CAST(news_desk_id AS INTEGER), news_desk FROM news_desks
+UNION ALL SELECT DISTINCT 'section_name', CAST(section_name_id AS INTEGER), section_name FROM section_names
+UNION ALL SELECT * FROM (VALUES ('subject', 1, 'persons'), ('subject', 2, 'organizations'), ('subject', 3, 'glocations'), ('subject', 4, 'subject'))
+"""
+
+INGEST_SEARCH_PAGES = _with(OTHERS + "," + CHILD_TABLES_PART, """
+SELECT 'article_ids' AS table_name, count(*) AS rows, count(DISTINCT fact_id) AS distinct_keys FROM articles
+UNION ALL SELECT 'facts', count(*), count(DISTINCT fact_id) FROM articles
+UNION ALL SELECT 'authors', count(*), count(DISTINCT table_id) FROM author_rows
+UNION ALL SELECT 'subject_people', count(*), count(DISTINCT table_id) FROM people_rows
+UNION ALL SELECT 'subject_others', count(*), count(DISTINCT table_id) FROM others""")
+
+QUALITY_GATE = _with(OTHERS + "," + CHILD_TABLES_PART, """
+SELECT 'facts' AS table_name, 'fact_id' AS key_column, count(*) AS rows, count(DISTINCT fact_id) AS distinct_keys,
+  count(*) = count(DISTINCT fact_id) AS passed FROM articles
+UNION ALL SELECT 'authors', 'table_id', count(*), count(DISTINCT table_id), count(*) = count(DISTINCT table_id) FROM author_rows
+UNION ALL SELECT 'subject_people', 'table_id', count(*), count(DISTINCT table_id), count(*) = count(DISTINCT table_id) FROM people_rows
+UNION ALL SELECT 'subject_others', 'table_id', count(*), count(DISTINCT table_id), count(*) = count(DISTINCT table_id) FROM others
+UNION ALL SELECT 'article_ids', 'fact_id', count(*), count(DISTINCT fact_id), count(*) = count(DISTINCT fact_id) FROM articles
+UNION ALL SELECT 'article_ids', 'article_id', count(*), count(DISTINCT article_id), count(*) = count(DISTINCT article_id) FROM articles""")
+
+
 def reference_sql() -> dict[str, str]:
     """Query name -> DuckDB SQL."""
     return {
@@ -393,4 +551,20 @@ def reference_sql() -> dict[str, str]:
         "search_filter_hits": SEARCH_FILTER_HITS,
         "sentiment_by_section": SENTIMENT_BY_SECTION,
         "refetch_revisions": REFETCH_REVISIONS,
+        "location_name_matches": LOCATION_NAME_MATCHES,
+        "newest_articles_preview": NEWEST_ARTICLES_PREVIEW,
+        "extreme_desks": EXTREME_DESKS,
+        "sentiment_by_top_people": SENTIMENT_BY_TOP_PEOPLE,
+        "state_map_data": STATE_MAP_DATA,
+        "parse_person_names": PARSE_PERSON_NAMES,
+        "paginate_search_results": PAGINATE_SEARCH_RESULTS,
+        "merge_headline_scores": MERGE_HEADLINE_SCORES,
+        "stream_merge_scores": MERGE_HEADLINE_SCORES,
+        "unscored_facts_audit": UNSCORED_FACTS_AUDIT,
+        "stream_fetch_errors_by_hour": STREAM_FETCH_ERRORS_BY_HOUR,
+        "incremental_ingest": INCREMENTAL_INGEST,
+        "load_dimension_seeds": LOAD_DIMENSION_SEEDS,
+        "ingest_search_pages": INGEST_SEARCH_PAGES,
+        "resume_partial_load": INGEST_SEARCH_PAGES,
+        "quality_gate": QUALITY_GATE,
     }

@@ -38,8 +38,24 @@ QUERIES = {
     "most_mentioned_people": reporting.most_mentioned_people,
     "sentiment_by_section": reporting.sentiment_by_section,
     "refetch_revisions": landing.refetch_revisions,
+    "location_name_matches": reporting.location_name_matches,
+    "newest_articles_preview": reporting.newest_articles_preview,
+    "extreme_desks": reporting.extreme_desks,
+    "sentiment_by_top_people": reporting.sentiment_by_top_people,
+    "state_map_data": reporting.state_map_data,
+    "parse_person_names": loading.parse_person_names,
+    "paginate_search_results": landing.paginate_search_results,
+    "merge_headline_scores": scoring.merge_headline_scores,
+    "unscored_facts_audit": scoring.unscored_facts_audit,
+    "incremental_ingest": loading.incremental_ingest,
+    "load_dimension_seeds": loading.load_dimension_seeds,
+    "ingest_search_pages": loading.ingest_search_pages,
+    "quality_gate": loading.quality_gate,
 }
 
+# Registered from set-ups outside the library; compared where those live.
+ELSEWHERE = {"stream_merge_scores", "stream_fetch_errors_by_hour", "resume_partial_load"}
+
 
 def norm(v):
     if isinstance(v, float):
@@ -67,7 +83,7 @@ def landed(request):
 
 
 def test_every_sql_has_a_query():
-    assert set(reference_sql()) == set(QUERIES)
+    assert set(reference_sql()) == set(QUERIES) | ELSEWHERE
 
 
 @pytest.mark.parametrize("name", sorted(QUERIES))
