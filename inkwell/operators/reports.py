@@ -24,13 +24,22 @@ PREVIEW_ROWS = 20
 OFF_MAP = ["Puerto Rico", "Alaska", "Hawaii"]
 
 
-def state_mentions(subject_others: DataFrame, regions: DataFrame) -> DataFrame:
-    """(fact_id, state): location keywords whose title-cased value is exactly a region name."""
+def state_mentions(subject_others: DataFrame, regions: DataFrame, case_insensitive: bool = False) -> DataFrame:
+    """(fact_id, state): location keywords whose title-cased value is exactly a region name.
+
+    Exact matching leaves 'District Of Columbia' unmatched against a name
+    spelled with 'of'; ``case_insensitive`` compares lower-cased names instead
+    and reports the region's own spelling.
+    """
     names = broadcast_if_small(regions.select(F.col("region_name").alias("state")).distinct())
     locations = subject_others.where(F.col("subject_id") == LOCATION_SUBJECT_ID).select(
-        "fact_id", title_case(F.col("subject")).alias("state")
+        "fact_id", title_case(F.col("subject")).alias("_title")
     )
-    return locations.join(names, "state", "inner").select("fact_id", "state")
+    if case_insensitive:
+        cond = F.lower(locations["_title"]) == F.lower(names["state"])
+    else:
+        cond = locations["_title"] == names["state"]
+    return locations.join(names, cond, "inner").select("fact_id", "state")
 
 
 def fact_scores(facts: DataFrame) -> DataFrame:
@@ -50,8 +59,20 @@ def count_regions(mentions: DataFrame) -> DataFrame:
     return mentions.agg(F.count_distinct("state").alias("regions"))
 
 
-def sentiment_by_desk(mentions: DataFrame, facts: DataFrame, desks: DataFrame, min_rows: int = MIN_DESK_ROWS) -> DataFrame:
-    """Mean score per desk over article-state mention rows, for desks with at least ``min_rows``."""
+def sentiment_by_desk(
+    mentions: DataFrame,
+    facts: DataFrame,
+    desks: DataFrame,
+    min_rows: int = MIN_DESK_ROWS,
+    distinct_articles: bool = False,
+) -> DataFrame:
+    """Mean score per desk over article-state mention rows, for desks with at least ``min_rows``.
+
+    By default an article counts once per state it names (and articles naming
+    no state do not count); ``distinct_articles`` counts each mentioned article once.
+    """
+    if distinct_articles:
+        mentions = mentions.select("fact_id").distinct()
     rows = mentions.join(facts.select("fact_id", "news_desk_id", F.col(SCORE).cast("double").alias(SCORE)), "fact_id")
     per_desk = (
         rows.where(F.col("news_desk_id").isNotNull())

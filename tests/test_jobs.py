@@ -168,3 +168,24 @@ def test_quantile_ranks_within_tolerance(spark, folder):
             target = math.ceil(q * n)
             ranks = [i + 1 for i, v in enumerate(values) if v == got]
             assert ranks and min(abs(k - target) for k in ranks) <= max(1, 0.01 * n)
+
+
+def test_state_match_options_and_desk_grain(spark):
+    from inkwell.operators import reports as rp
+
+    # Made-up location keywords and regions.
+    others = spark.createDataFrame(
+        [(1, 3, "DISTRICT OF COLUMBIA"), (1, 3, "OHIO"), (2, 3, "OHIO"), (2, 3, "OHIO ")],
+        "fact_id long, subject_id int, subject string",
+    )
+    regions = spark.createDataFrame([("District of Columbia",), ("Ohio",)], "region_name string")
+    exact = sorted(tuple(r) for r in rp.state_mentions(others, regions).collect())
+    assert exact == [(1, "Ohio"), (2, "Ohio")]
+    loose = sorted(tuple(r) for r in rp.state_mentions(others, regions, case_insensitive=True).collect())
+    assert loose == [(1, "District of Columbia"), (1, "Ohio"), (2, "Ohio")]
+    facts = spark.createDataFrame([(1, 7, 0.2), (2, 7, None)], "fact_id long, news_desk_id int, headline_sentiment_score double")
+    desks = spark.createDataFrame([(7, "City Room")], "news_desk_id int, news_desk string")
+    rows = rp.sentiment_by_desk(rp.state_mentions(others, regions, True), facts, desks, min_rows=1).collect()
+    assert [(r.news_desk, r.mention_rows, r.mean_score) for r in rows] == [("City Room", 3, 0.2)]
+    once = rp.sentiment_by_desk(rp.state_mentions(others, regions, True), facts, desks, min_rows=1, distinct_articles=True).collect()
+    assert [(r.news_desk, r.mention_rows, r.mean_score) for r in once] == [("City Room", 2, 0.2)]
