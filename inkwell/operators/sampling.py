@@ -51,17 +51,28 @@ def balanced_sample(rows: DataFrame, label_col: str, id_col: str, n: int, seed:
     """
     keyed = rows.withColumn("_u", seeded_uniform(id_col, seed))
     sizes = {r[0]: r[1] for r in keyed.groupBy(label_col).count().collect()}
-    fractions = {label: keep_fraction(k, n) for label, k in sizes.items()}
+    large = [label for label, k in sizes.items() if k > n]
+    if not large:
+        return rows
+
+    def is_large(col):
+        cond = F.lit(False)
+        for label in large:
+            cond = cond | col.eqNullSafe(F.lit(label))
+        return cond
+
     threshold = F.lit(1.0)
-    for label, q in fractions.items():
-        threshold = F.when(F.col(label_col).eqNullSafe(F.lit(label)), F.lit(q)).otherwise(threshold)
-    candidates = keyed.where(F.col("_u") < threshold)
+    for label in large:
+        threshold = F.when(F.col(label_col).eqNullSafe(F.lit(label)), F.lit(keep_fraction(sizes[label], n))).otherwise(
+            threshold
+        )
+    whole = keyed.where(~is_large(F.col(label_col))).drop("_u")
+    candidates = keyed.where(is_large(F.col(label_col)) & (F.col("_u") < threshold))
     ranked = rank_within(candidates, [label_col], ["_u", id_col], "_rank")
     complete = {r[0] for r in ranked.where(F.col("_rank") == F.lit(n)).select(label_col).collect()}
-    incomplete = [label for label, k in sizes.items() if k > n and label not in complete]
-    if incomplete:
-        ranked = rank_within(keyed, [label_col], ["_u", id_col], "_rank")
-    return ranked.where(F.col("_rank") <= n).drop("_u", "_rank")
+    if any(label not in complete for label in large):
+        ranked = rank_within(keyed.where(is_large(F.col(label_col))), [label_col], ["_u", id_col], "_rank")
+    return whole.unionByName(ranked.where(F.col("_rank") <= n).drop("_u", "_rank"))
 
 
 def ceil_fraction(k, num: int = 4, den: int = 5):

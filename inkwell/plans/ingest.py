@@ -161,9 +161,9 @@ def _new_rows(warehouse: Warehouse, table: str, rows: DataFrame, key: str) -> Da
     return rows.join(stored, key, "left_anti")
 
 
-def write(batch: Batch, warehouse: Warehouse) -> None:
+def write(batch: Batch, warehouse: Warehouse, tables: list[str] | None = None) -> None:
     """Append the batch, skipping keys already stored; article_ids goes last."""
-    for table in LOAD_ORDER:
+    for table in [t for t in LOAD_ORDER if tables is None or t in tables]:
         key = KEYS[table][0]
         rows = batch.tables[table]
         if table == FACTS:
@@ -207,22 +207,28 @@ def unfinished_tables(warehouse: Warehouse) -> list[str]:
     return stopped
 
 
-def load(pages: DataFrame, seeds: dict[str, DataFrame], warehouse: Warehouse) -> DataFrame:
+def load(
+    pages: DataFrame, seeds: dict[str, DataFrame], warehouse: Warehouse, tables: list[str] | None = None
+) -> DataFrame:
     """Whole load into ``warehouse``; returns rows and distinct keys per stored table.
 
+    ``tables`` limits the load to some of the five tables (article_ids is
+    still written last); by default all five and the article texts are loaded.
+
     The five tables are persisted (memory, spilling to disk; lost blocks are
     recomputed from the checkpointed articles) between the gate and the
     writes, and released when the load ends.
     """
     write_quarantine(pages, warehouse)
     batch = prepare(pages, seeds, warehouse)
-    tables = {name: rows.persist(StorageLevel.MEMORY_AND_DISK) for name, rows in batch.tables.items()}
+    names = [t for t in batch.tables if tables is None or t in tables]
+    kept = {name: batch.tables[name].persist(StorageLevel.MEMORY_AND_DISK) for name in names}
     try:
-        batch = Batch(batch.keyed, tables, batch.article_text)
+        batch = Batch(batch.keyed, kept, batch.article_text)
         check(batch)
-        write(batch, warehouse)
+        write(batch, warehouse, names)
     finally:
-        for rows in tables.values():
+        for rows in kept.values():
             rows.unpersist()
     return summary(warehouse)
 

@@ -76,10 +76,10 @@ def unscored_facts(warehouse: Warehouse) -> DataFrame:
 
 
 def load_facts(spark: SparkSession, folder: str) -> Warehouse:
-    """A fresh warehouse holding the loaded tables of the landed pages."""
+    """A fresh warehouse holding the facts and article ids of the landed pages (what a merge needs)."""
     t = Tables(spark, folder)
     warehouse = Warehouse(spark, scratch_dir(spark, "warehouse"))
-    ingest.load(t.search_pages, ingest.seed_tables(t), warehouse)
+    ingest.load(t.search_pages, ingest.seed_tables(t), warehouse, tables=[FACTS, ARTICLE_IDS])
     return warehouse
 
 
