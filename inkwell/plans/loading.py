@@ -21,7 +21,7 @@ from inkwell.operators.warehouse import LABEL_FIELDS, article_text_table
 from inkwell.plans import ingest
 from inkwell.session import scratch_dir
 from inkwell.sources import search_pages as sp
-from inkwell.sources.dimensions import SEEDS, keyword_kinds, seed_rows
+from inkwell.sources.dimensions import SEEDS, keyword_kinds
 from inkwell.sources.tables import Tables
 from inkwell.sources.text_store import read_text_store, write_text_store
 from inkwell.sources.warehouse import (
@@ -106,33 +106,28 @@ def resume_partial_load(spark: SparkSession, folder: str, warehouse: Warehouse)
     return ingest.load(t.search_pages, ingest.seed_tables(t), warehouse)
 
 
-def dimension_rows(spark: SparkSession, folder: str) -> DataFrame:
-    t = Tables(spark, folder)
-    parts = [seed_rows(getattr(t, seed), dim, id_col, name_col) for dim, seed, id_col, name_col, _ in SEEDS]
-    parts.append(seed_rows(keyword_kinds(spark), "subject", "subject_id", "subject_name"))
-    return reduce(DataFrame.unionByName, parts)
-
-
 def load_dimensions(spark: SparkSession, folder: str, warehouse: Warehouse) -> DataFrame:
-    """Append the seeds to dim_article_types, dim_news_desks, dim_section_names, dim_subject_ids.
+    """Append the seeds to dim_article_types, dim_news_desks, dim_section_names and dim_subject_ids.
 
-    Only rows not already stored are appended, so a second run changes nothing.
+    Ids and names are kept exactly as given; exact repeats count once, and only
+    rows not already stored are appended, so a second run changes nothing.
+    Returns the stored dimensions as (dimension, id, name).
     """
     t = Tables(spark, folder)
-    targets = [(getattr(t, seed), id_col, name_col, table) for _, seed, id_col, name_col, table in SEEDS]
-    targets.append((keyword_kinds(spark), "subject_id", "subject_name", "dim_subject_ids"))
-    for seed, id_col, name_col, table in targets:
+    targets = [(dim, getattr(t, seed), id_col, name_col, table) for dim, seed, id_col, name_col, table in SEEDS]
+    targets.append(("subject", keyword_kinds(spark), "subject_id", "subject_name", "dim_subject_ids"))
+    stored = []
+    for dim, seed, id_col, name_col, table in targets:
         rows = seed.select(F.col(id_col).cast("int").alias(id_col), F.col(name_col)).distinct()
         if warehouse.exists(table):
             rows = rows.join(warehouse.read(table), [id_col, name_col], "left_anti")
         warehouse.append(table, rows)
-    parts = [
-        warehouse.read(table).select(
-            F.lit(dim).alias("dimension"), F.col(id_col).cast("int").alias("id"), F.col(name_col).alias("name")
+        stored.append(
+            warehouse.read(table).select(
+                F.lit(dim).alias("dimension"), F.col(id_col).cast("int").alias("id"), F.col(name_col).alias("name")
+            )
         )
-        for (dim, _, id_col, name_col, table) in SEEDS + [("subject", None, "subject_id", "subject_name", "dim_subject_ids")]
-    ]
-    return reduce(DataFrame.unionByName, parts)
+    return reduce(DataFrame.unionByName, stored)
 
 
 def load_dimension_seeds(spark: SparkSession, folder: str) -> DataFrame:

@@ -21,15 +21,6 @@ def keyword_kinds(spark: SparkSession) -> DataFrame:
     return spark.createDataFrame(KEYWORD_KINDS, "subject_id int, subject_name string")
 
 
-def seed_rows(seed: DataFrame, dimension: str, id_col: str, name_col: str) -> DataFrame:
-    """A seed table as (dimension, id, name), names exactly as given, exact repeats once."""
-    return seed.select(
-        F.lit(dimension).alias("dimension"),
-        F.col(id_col).cast("int").alias("id"),
-        F.col(name_col).alias("name"),
-    ).distinct()
-
-
 def read_dimension_csv(spark: SparkSession, path: str, id_col: str, name_col: str) -> DataFrame:
     """A header CSV seed (id, name); ids that are not integers read as null."""
     raw = spark.read.option("header", True).schema(f"{id_col} string, {name_col} string").csv(path)

@@ -189,3 +189,14 @@ def test_state_match_options_and_desk_grain(spark):
     assert [(r.news_desk, r.mention_rows, r.mean_score) for r in rows] == [("City Room", 3, 0.2)]
     once = rp.sentiment_by_desk(rp.state_mentions(others, regions, True), facts, desks, min_rows=1, distinct_articles=True).collect()
     assert [(r.news_desk, r.mention_rows, r.mean_score) for r in once] == [("City Room", 2, 0.2)]
+
+
+def test_dimension_load_is_repeatable(spark, folder):
+    from inkwell.plans.loading import load_dimensions
+
+    warehouse = Warehouse(spark, scratch_dir(spark, "test-dims"))
+    first = collect_set(load_dimensions(spark, folder, warehouse))
+    second = collect_set(load_dimensions(spark, folder, warehouse))
+    assert first == second
+    kinds = sorted((r.id, r.name) for r in load_dimensions(spark, folder, warehouse).where("dimension = 'subject'").collect())
+    assert kinds == [(1, "persons"), (2, "organizations"), (3, "glocations"), (4, "subject")]

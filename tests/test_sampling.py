@@ -36,7 +36,6 @@ def test_split_sizes_exact_for_many_classes(spark):
 
 
 def test_threshold_sample_equals_smallest_seeded_values(spark):
-    from pyspark.sql import functions as F
 
     from inkwell.operators.sampling import seeded_uniform
 
