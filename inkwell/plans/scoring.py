@@ -24,8 +24,18 @@ SCORE = "headline_sentiment_score"
 
 
 def read_score_exports(spark: SparkSession, folder: str) -> DataFrame:
-    """One valid score per article, with the number of valid export rows."""
-    return sc.read_score_exports(Tables(spark, folder).score_exports)
+    """One valid score per article, with the number of valid export rows.
+
+    Rejected export rows (no article id, or a score that is not a decimal in
+    [0, 1]) are kept, with their reason, in a quarantine folder under the
+    shared checkpoint folder; the job description reports how many there were.
+    """
+    valid, rejected = sc.split_exports(Tables(spark, folder).score_exports)
+    quarantine = scratch_dir(spark, "score-rejects")
+    rejected.write.mode("overwrite").parquet(quarantine)
+    count = spark.read.parquet(quarantine).count()
+    spark.sparkContext.setJobDescription(f"score exports: {count} rejected rows kept in {quarantine}")
+    return sc.resolve_scores(valid)
 
 
 def scores_by_fact(scores: DataFrame, article_ids: DataFrame) -> DataFrame:

@@ -16,10 +16,15 @@ def score_value(text):
 
 
 def split_exports(exports: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """(valid rows with ``headline_score``, rejected rows)."""
+    """(valid rows with ``headline_score``, rejected rows with a ``reason``)."""
     scored = exports.withColumn("headline_score", score_value(F.col("score")))
     valid = scored.where(F.col("headline_score").isNotNull() & F.col("article_id").isNotNull())
-    rejected = scored.where(F.col("headline_score").isNull() | F.col("article_id").isNull()).drop("headline_score")
+    reason = F.when(F.col("article_id").isNull(), F.lit("no_article_id")).otherwise(F.lit("invalid_score"))
+    rejected = (
+        scored.where(F.col("headline_score").isNull() | F.col("article_id").isNull())
+        .drop("headline_score")
+        .withColumn("reason", reason)
+    )
     return valid, rejected
 
 

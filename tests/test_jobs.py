@@ -200,3 +200,16 @@ def test_dimension_load_is_repeatable(spark, folder):
     assert first == second
     kinds = sorted((r.id, r.name) for r in load_dimensions(spark, folder, warehouse).where("dimension = 'subject'").collect())
     assert kinds == [(1, "persons"), (2, "organizations"), (3, "glocations"), (4, "subject")]
+
+
+def test_rejected_exports_carry_a_reason(spark):
+    # Made-up export rows covering each rejection reason.
+    exports = spark.createDataFrame(
+        [(0, "a", "h", "0.5"), (1, None, "h", "0.4"), (2, "b", "h", "nan"), (3, "c", "h", ""), (4, "d", "h", None)],
+        "export_row long, article_id string, headline string, score string",
+    )
+    valid, rejected = sc.split_exports(exports)
+    assert [r.export_row for r in valid.collect()] == [0]
+    assert sorted((r.export_row, r.reason) for r in rejected.collect()) == [
+        (1, "no_article_id"), (2, "invalid_score"), (3, "invalid_score"), (4, "invalid_score")
+    ]
