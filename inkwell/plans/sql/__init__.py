@@ -523,6 +523,44 @@ UNION ALL SELECT 'article_ids', 'fact_id', count(*), count(DISTINCT fact_id), co
 UNION ALL SELECT 'article_ids', 'article_id', count(*), count(DISTINCT article_id), count(*) = count(DISTINCT article_id) FROM articles""")
 
 
+# Tokens: lower case, ASCII punctuation removed, split on Unicode white space ([\t-\r], U+0085 and separators).
+TOKENS = r"""
+lines AS (SELECT DISTINCT line_no, headline_text FROM headline_corpus),
+toks AS (
+  SELECT line_no, CASE WHEN headline_text IS NULL THEN NULL ELSE
+    list_filter(string_split_regex(regexp_replace(lower(headline_text), '[!-/:-@\[-`{-~]', '', 'g'), '[\t-\r\x{85}\p{Z}]+'), lambda x: x <> '') END AS tokens
+  FROM lines
+)"""
+
+VOCABULARY = TOKENS + """,
+counts AS (SELECT t AS token, count(*) AS occurrences FROM (SELECT unnest(tokens) AS t FROM toks) GROUP BY t),
+ranked AS (
+  SELECT token, CAST(row_number() OVER (ORDER BY occurrences DESC, token) + 1 AS INTEGER) AS token_id, occurrences FROM counts
+),
+vocab AS (
+  SELECT '' AS token, 0 AS token_id, CAST(NULL AS BIGINT) AS occurrences
+  UNION ALL SELECT '[UNK]', 1, NULL
+  UNION ALL SELECT * FROM ranked WHERE token_id <= 4999
+)"""
+
+TOKENIZE_HEADLINES = _with(TOKENS, "SELECT line_no, tokens FROM toks")
+
+BUILD_VOCABULARY = _with(VOCABULARY, "SELECT token, token_id, occurrences FROM vocab")
+
+ENCODE_SEQUENCES = _with(VOCABULARY + """,
+positions AS (
+  SELECT line_no, tokens, unnest(range(1, least(len(tokens), 10) + 1)) AS i FROM toks WHERE tokens IS NOT NULL
+),
+encoded AS (
+  SELECT p.line_no, list(coalesce(v.token_id, 1) ORDER BY p.i) AS ids
+  FROM positions p LEFT JOIN vocab v ON v.token = p.tokens[p.i] AND v.token_id >= 2
+  GROUP BY p.line_no
+)""", """
+SELECT t.line_no, CASE WHEN t.tokens IS NULL THEN NULL ELSE
+  list_concat(coalesce(e.ids, []), list_transform(range(10 - coalesce(len(e.ids), 0)), lambda x: 0)) END AS ids
+FROM toks t LEFT JOIN encoded e USING (line_no)""")
+
+
 def reference_sql() -> dict[str, str]:
     """Query name -> DuckDB SQL."""
     return {
@@ -567,4 +605,7 @@ def reference_sql() -> dict[str, str]:
         "ingest_search_pages": INGEST_SEARCH_PAGES,
         "resume_partial_load": INGEST_SEARCH_PAGES,
         "quality_gate": QUALITY_GATE,
+        "tokenize_headlines": TOKENIZE_HEADLINES,
+        "build_vocabulary": BUILD_VOCABULARY,
+        "encode_sequences": ENCODE_SEQUENCES,
     }

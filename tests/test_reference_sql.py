@@ -7,7 +7,7 @@ import math
 import duckdb
 import pytest
 
-from inkwell.plans import landing, loading, reporting, scoring
+from inkwell.plans import landing, loading, reporting, scoring, training
 from inkwell.plans.sql import reference_sql
 from inkwell.sources.tables import TABLE_COLUMNS
 from tests.conftest import data_dir
@@ -51,6 +51,9 @@ QUERIES = {
     "load_dimension_seeds": loading.load_dimension_seeds,
     "ingest_search_pages": loading.ingest_search_pages,
     "quality_gate": loading.quality_gate,
+    "tokenize_headlines": training.tokenize_headlines,
+    "build_vocabulary": training.build_vocabulary,
+    "encode_sequences": training.encode_sequences,
 }
 
 # Registered from set-ups outside the library; compared where those live.
