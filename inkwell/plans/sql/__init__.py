@@ -8,6 +8,8 @@ opinion. The common steps are shared as CTE text.
 
 from __future__ import annotations
 
+from inkwell.sources.warehouse import SCHEMAS
+
 # Landed fetches, each repeated landing once, with the reason a fetch is unusable.
 FETCHES = """
 pages AS (
@@ -198,7 +200,7 @@ BUILD_FACTS = _with(FACTS, "SELECT * FROM facts")
 
 BUILD_SUBJECT_OTHERS = _with(OTHERS, "SELECT * FROM others")
 
-BUILD_SUBJECT_PEOPLE = _with(KEYWORDS + """,
+PEOPLE_TABLE_PART = """
 numbered AS (
   SELECT *, row_number() OVER (PARTITION BY fact_id ORDER BY rank NULLS LAST, kpos) AS n FROM keywords WHERE name = 'persons'
 ),
@@ -211,15 +213,19 @@ parts AS (
   SELECT *, CASE WHEN len(toks) > 0 AND toks[len(toks)] IN ('JR', 'SR', 'II', 'III', 'IV', 'V') THEN toks[len(toks)] END AS qualifier,
     CASE WHEN len(toks) > 0 AND toks[len(toks)] IN ('JR', 'SR', 'II', 'III', 'IV', 'V') THEN toks[1:len(toks) - 1] ELSE toks END AS names
   FROM parsed
-)""", """
-SELECT CAST(fact_id * 1000 + n AS DECIMAL(22,0)) / 1000 AS table_id, fact_id, 1 AS subject_id, rank AS subject_rank,
-  coalesce(major = 'Y', false) AS major_subject,
-  CASE WHEN value IS NULL THEN NULL ELSE names[1] END AS first_name,
-  CASE WHEN value IS NOT NULL AND len(names) >= 2 THEN names[len(names)] END AS middle,
-  last_name, CASE WHEN value IS NOT NULL THEN qualifier END AS qualifier
-FROM parts""")
+),
+people_t AS (
+  SELECT CAST(fact_id * 1000 + n AS DECIMAL(22,0)) / 1000 AS table_id, fact_id, 1 AS subject_id, rank AS subject_rank,
+    coalesce(major = 'Y', false) AS major_subject,
+    CASE WHEN value IS NULL THEN NULL ELSE names[1] END AS first_name,
+    CASE WHEN value IS NOT NULL AND len(names) >= 2 THEN names[len(names)] END AS middle,
+    last_name, CASE WHEN value IS NOT NULL THEN qualifier END AS qualifier
+  FROM parts
+)"""
+
+BUILD_SUBJECT_PEOPLE = _with(KEYWORDS + "," + PEOPLE_TABLE_PART, "SELECT * FROM people_t")
 
-BUILD_AUTHORS = _with(ARTICLES + """,
+AUTHORS_PART = """
 persons AS (
   SELECT fact_id, CAST(p AS INTEGER) AS ppos,
     json_extract_string(doc, '$.byline.person[' || p || '].role') AS author_role,
@@ -229,10 +235,14 @@ persons AS (
     upper(json_extract_string(doc, '$.byline.person[' || p || '].lastname')) AS last_name,
     json_extract_string(doc, '$.byline.person[' || p || '].qualifier') AS qualifier
   FROM (SELECT *, unnest(range(CAST(coalesce(json_array_length(doc, '$.byline.person'), 0) AS BIGINT))) AS p FROM articles)
-)""", """
-SELECT CAST(fact_id * 1000 + row_number() OVER (PARTITION BY fact_id ORDER BY role_rank NULLS LAST, ppos) AS DECIMAL(22,0)) / 1000 AS table_id,
-  fact_id, author_role, role_rank, first_name, middle, last_name, qualifier
-FROM persons""")
+),
+authors_t AS (
+  SELECT CAST(fact_id * 1000 + row_number() OVER (PARTITION BY fact_id ORDER BY role_rank NULLS LAST, ppos) AS DECIMAL(22,0)) / 1000 AS table_id,
+    fact_id, author_role, role_rank, first_name, middle, last_name, qualifier
+  FROM persons
+)"""
+
+BUILD_AUTHORS = _with(ARTICLES + "," + AUTHORS_PART, "SELECT * FROM authors_t")
 
 CRAWL_COVERAGE_BY_STATE = _with(DOCS, """
 SELECT f.query_state, count(*) AS fetches, count(*) FILTER (WHERE http_status = 429) AS rate_limited,
@@ -561,6 +571,34 @@ SELECT t.line_no, CASE WHEN t.tokens IS NULL THEN NULL ELSE
 FROM toks t LEFT JOIN encoded e USING (line_no)""")
 
 
+def _schema_checks() -> str:
+    """One SELECT per declared column: nulls and violations (nulls where required, over-long text)."""
+    sources = {
+        "article_ids": "articles",
+        "facts": "facts",
+        "authors": "authors_t",
+        "subject_people": "people_t",
+        "subject_others": "others",
+    }
+    parts = []
+    for table, columns in SCHEMAS.items():
+        for col, _, required, max_len in columns:
+            nulls = f"count(*) FILTER (WHERE {col} IS NULL)"
+            violations = nulls if required else "0"
+            if max_len:
+                violations += f" + count(*) FILTER (WHERE length({col}) > {max_len})"
+            parts.append(
+                f"SELECT '{table}' AS table_name, '{col}' AS column_name, {nulls} AS nulls, "
+                f"CAST({violations} AS BIGINT) AS violations FROM {sources[table]}"
+            )
+    return "\nUNION ALL ".join(parts)
+
+
+ENFORCE_SCHEMA = _with(
+    FACTS + "," + KEYWORDS_PART + "," + OTHERS_PART + "," + PEOPLE_TABLE_PART + "," + AUTHORS_PART, _schema_checks()
+)
+
+
 def reference_sql() -> dict[str, str]:
     """Query name -> DuckDB SQL."""
     return {
@@ -608,4 +646,5 @@ def reference_sql() -> dict[str, str]:
         "tokenize_headlines": TOKENIZE_HEADLINES,
         "build_vocabulary": BUILD_VOCABULARY,
         "encode_sequences": ENCODE_SEQUENCES,
+        "enforce_schema": ENFORCE_SCHEMA,
     }
