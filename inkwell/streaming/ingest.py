@@ -1,13 +1,20 @@
 """Streaming ingest of landed pages: every article stored once, with a fact id.
 
-Each micro-batch (``foreachBatch``) sets aside its unusable fetches, reduces
-its documents to the first-seen copy per article, records those copies, and
-registers the articles not registered by an earlier batch with fact ids after
-the registered maximum. Every write goes to a folder named by the batch id
-and overwrites it, so a batch replayed after a restart rewrites the same rows
-instead of adding new ones. The current view resolves each article's headline
-from its earliest copy over all batches, so a copy that arrives late but was
-fetched earlier still wins.
+Two streaming queries read the same landing folder, each with its own
+checkpoint:
+
+* registration: documents are deduplicated on article_id in the stream's
+  state store, so each micro-batch carries only articles never seen before;
+  ``foreachBatch`` numbers them after the previous high-water mark and writes
+  them, with the new mark, to folders named by the batch id. A batch's cost
+  depends on the batch, not on how many articles are already registered.
+* copies: each micro-batch sets aside its unusable fetches and records, per
+  article, its earliest copy in the batch.
+
+Every write overwrites the folder of its batch id, so a batch replayed after a
+restart rewrites the same rows (the state store and the ids are restored with
+it). The current view takes each article's headline from its earliest copy
+over all batches, so a copy that arrives late but was fetched earlier wins.
 """
 
 from __future__ import annotations
@@ -18,9 +25,10 @@ from pyspark.sql import functions as F
 from inkwell.operators.articles import FIRST_FACT_ID, first_seen_key
 from inkwell.operators.ranking import consecutive_ids
 from inkwell.sources import search_pages as sp
-from inkwell.streaming.common import batch_path, run_available
+from inkwell.streaming.common import batch_path, run_available, use_rocksdb_state
 
 REGISTRY_SCHEMA = "article_id string, fact_id bigint, batch_id bigint"
+MARK_SCHEMA = "next_fact_id bigint, batch_id bigint"
 COPIES_SCHEMA = (
     "article_id string, seen struct<fetched_at: timestamp, page_id: bigint, position: int>, "
     "headline string, batch_id bigint"
@@ -28,7 +36,7 @@ COPIES_SCHEMA = (
 
 
 class StreamIngest:
-    """State folders under ``root``: registry, copies and quarantine."""
+    """State folders under ``root``: registry, marks, copies and quarantine."""
 
     def __init__(self, spark: SparkSession, root: str):
         self.spark = spark
@@ -45,7 +53,25 @@ class StreamIngest:
                 return self.spark.createDataFrame([], schema)
             raise
 
-    def process(self, pages: DataFrame, batch_id: int) -> None:
+    def register(self, new_articles: DataFrame, batch_id: int) -> None:
+        """Number the batch's new articles after the previous batches' high-water mark."""
+        marks = self._read("marks", MARK_SCHEMA).where(F.col("batch_id") < batch_id)
+        top = marks.agg(F.max("next_fact_id")).first()[0]
+        start = FIRST_FACT_ID if top is None else int(top)
+        ordered = new_articles.select(
+            "article_id",
+            F.col("seen.fetched_at").alias("_f"),
+            F.col("seen.page_id").alias("_p"),
+            F.col("seen.position").alias("_o"),
+        )
+        ids = consecutive_ids(ordered, ["_f", "_p", "_o"], "fact_id", start).select("article_id", "fact_id")
+        ids.write.mode("overwrite").parquet(batch_path(self._path("registry"), batch_id))
+        written = self.spark.read.parquet(batch_path(self._path("registry"), batch_id))
+        mark = written.agg(F.coalesce(F.max("fact_id") + 1, F.lit(start)).cast("long").alias("next_fact_id"))
+        mark.coalesce(1).write.mode("overwrite").parquet(batch_path(self._path("marks"), batch_id))
+
+    def record_copies(self, pages: DataFrame, batch_id: int) -> None:
+        """Set aside unusable fetches and keep each article's earliest copy of the batch."""
         sp.rejected_fetches(pages).write.mode("overwrite").parquet(batch_path(self._path("quarantine"), batch_id))
         docs = sp.usable_documents(pages, sp.article_fields("headline"), print_keys=False)
         copies = docs.groupBy("article_id").agg(
@@ -53,25 +79,14 @@ class StreamIngest:
             F.min_by(F.col("a.headline.main"), first_seen_key()).alias("headline"),
         )
         copies.write.mode("overwrite").parquet(batch_path(self._path("copies"), batch_id))
-        batch_copies = self.spark.read.parquet(batch_path(self._path("copies"), batch_id))
-        earlier = self._read("registry", REGISTRY_SCHEMA).where(F.col("batch_id") < batch_id)
-        top = earlier.agg(F.max("fact_id")).first()[0]
-        start = FIRST_FACT_ID if top is None else int(top) + 1
-        new = batch_copies.join(earlier.select("article_id"), "article_id", "left_anti")
-        ordered = new.select(
-            "article_id",
-            F.col("seen.fetched_at").alias("_f"),
-            F.col("seen.page_id").alias("_p"),
-            F.col("seen.position").alias("_o"),
-        )
-        ids = consecutive_ids(ordered, ["_f", "_p", "_o"], "fact_id", start)
-        ids.select("article_id", "fact_id").write.mode("overwrite").parquet(
-            batch_path(self._path("registry"), batch_id)
-        )
 
     def start(self, pages_stream: DataFrame, checkpoint: str):
-        writer = pages_stream.writeStream.foreachBatch(self.process)
-        return run_available(writer, checkpoint)
+        """Run both queries over what has arrived; progress is kept under ``checkpoint``."""
+        use_rocksdb_state(pages_stream.sparkSession)
+        docs = sp.usable_documents(pages_stream, sp.ID_SCHEMA, print_keys=False)
+        first_arrivals = docs.select("article_id", first_seen_key().alias("seen")).dropDuplicates(["article_id"])
+        run_available(first_arrivals.writeStream.foreachBatch(self.register), f"{checkpoint.rstrip('/')}/registry")
+        return run_available(pages_stream.writeStream.foreachBatch(self.record_copies), f"{checkpoint.rstrip('/')}/copies")
 
     def articles(self) -> DataFrame:
         """article_id, fact_id and the headline of the earliest copy over all batches."""
