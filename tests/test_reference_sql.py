@@ -62,17 +62,31 @@ ELSEWHERE = {"stream_merge_scores", "stream_fetch_errors_by_hour", "resume_parti
 
 
 def norm(v):
-    if isinstance(v, float):
-        return None if math.isnan(v) else float("%.9g" % v)
+    if isinstance(v, float) and math.isnan(v):
+        return None
     if isinstance(v, decimal.Decimal):
-        return float("%.9g" % float(v))
+        return float(v)
     if isinstance(v, datetime.datetime) and v.tzinfo is not None:
         return v.astimezone(datetime.timezone.utc).replace(tzinfo=None)
     return v
 
 
+def sort_key(row):
+    """Order rows by their values, with floats coarsened so that rounding noise cannot reorder them."""
+    return repr(tuple(float("%.6g" % v) if isinstance(v, float) else v for v in row))
+
+
 def rows(records):
-    return sorted((tuple(norm(x) for x in r) for r in records), key=repr)
+    return sorted((tuple(norm(x) for x in r) for r in records), key=sort_key)
+
+
+def same(a, b):
+    """Values equal, floats up to a relative 1e-9 (sums may be added in any order)."""
+    if isinstance(a, float) and isinstance(b, (float, int)):
+        return math.isclose(a, b, rel_tol=1e-9, abs_tol=1e-12)
+    if isinstance(a, (list, tuple)) and isinstance(b, (list, tuple)):
+        return len(a) == len(b) and all(same(x, y) for x, y in zip(a, b))
+    return a == b
 
 
 @pytest.fixture(scope="module", params=["sf0.01", "odd"])
@@ -96,4 +110,6 @@ def test_query_matches_reference_sql(spark, landed, name):
     df = QUERIES[name](spark, folder)
     expected = con.execute(reference_sql()[name]).fetchall()
     assert [d[0] for d in con.description] == df.columns
-    assert rows(df.collect()) == rows(expected)
+    got, want = rows(df.collect()), rows(expected)
+    assert len(got) == len(want)
+    assert all(same(g, w) for g, w in zip(got, want)), [(g, w) for g, w in zip(got, want) if not same(g, w)][:3]
