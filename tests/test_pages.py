@@ -2,6 +2,8 @@
 
 from decimal import Decimal
 
+import pytest
+
 from inkwell.operators.articles import extract_articles, keyed_articles
 from inkwell.operators.warehouse import authors_table, fact_rows, subject_others_table, subject_people_table
 from inkwell.sources import search_pages as sp
@@ -89,3 +91,37 @@ def test_escaped_and_raw_unicode_parse_alike(spark):
     got = sorted(r.headline for r in sp.read_search_pages(pages_df(spark, [page(1, raw=raw)])).collect())
     assert got == ["café", "café"]
     assert body([]) is not None
+
+
+def test_more_than_999_children_fails(spark):
+    keywords = [{"name": "subject", "value": f"s{i}", "rank": i} for i in range(1000)]
+    keyed = keyed_articles(sp.usable_documents(pages_df(spark, [page(1, [article("a", keywords=keywords)])])))
+    with pytest.raises(Exception, match="more than 999"):
+        subject_others_table(keyed).collect()
+
+
+def test_failed_gate_writes_nothing(spark, monkeypatch):
+    from inkwell.operators.quality import QualityGateError
+    from inkwell.plans import ingest
+    from inkwell.session import scratch_dir
+    from inkwell.sources.warehouse import Warehouse
+
+    rows = pages_df(spark, [page(1, [article("a"), article("b")]), page(2, raw="not json")])
+    seeds = {
+        "article_type": spark.createDataFrame([(1, "Story")], "article_type_id int, article_type string"),
+        "news_desk": spark.createDataFrame([(1, "Desk")], "news_desk_id int, news_desk string"),
+        "section_name": spark.createDataFrame([(1, "Section")], "section_name_id int, section_name string"),
+    }
+    real_prepare = ingest.prepare
+
+    def duplicated_ids(*args, **kwargs):
+        batch = real_prepare(*args, **kwargs)
+        tables = dict(batch.tables.items())
+        tables["article_ids"] = tables["article_ids"].unionByName(tables["article_ids"])
+        return ingest.Batch(batch.keyed, tables, batch.article_text)
+
+    monkeypatch.setattr(ingest, "prepare", duplicated_ids)
+    warehouse = Warehouse(spark, scratch_dir(spark, "test-gate"))
+    with pytest.raises(QualityGateError, match="article_ids"):
+        ingest.load(rows, seeds, warehouse)
+    assert not any(warehouse.exists(t) for t in ["facts", "authors", "subject_people", "subject_others", "article_ids", "article_text", "quarantine"])
