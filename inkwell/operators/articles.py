@@ -20,6 +20,7 @@ SEEN_KEY = ["fetched_at", "page_id", "position"]
 
 
 def first_seen_key():
+    """The ordering key of a landed copy: (fetched_at, page_id, position)."""
     return F.struct(*[F.col(c) for c in SEEN_KEY])
 
 

@@ -53,9 +53,11 @@ def distinct_lines(corpus: DataFrame) -> DataFrame:
 
 
 def score_corpus(corpus: DataFrame, lexicon: Lexicon) -> DataFrame:
+    """Distinct corpus lines with their lexicon score."""
     return distinct_lines(corpus).withColumn("lexicon_score", lexicon.score(F.col("headline_text")))
 
 
 def label_corpus(corpus: DataFrame, lexicon: Lexicon) -> DataFrame:
+    """Distinct corpus lines with lexicon score and weak label."""
     scored = score_corpus(corpus, lexicon)
     return scored.withColumn("label", weak_label(F.col("lexicon_score")).cast("int"))

@@ -43,10 +43,12 @@ def state_mentions(subject_others: DataFrame, regions: DataFrame, case_insensiti
 
 
 def fact_scores(facts: DataFrame) -> DataFrame:
+    """fact_id and headline score columns."""
     return facts.select("fact_id", F.col(SCORE).cast("double").alias(SCORE))
 
 
 def sentiment_by_state(mentions: DataFrame, facts: DataFrame) -> DataFrame:
+    """Mention rows and mean score per state, ordered by state."""
     scored = mentions.join(fact_scores(facts), "fact_id", "left")
     return (
         scored.groupBy("state")
@@ -56,6 +58,7 @@ def sentiment_by_state(mentions: DataFrame, facts: DataFrame) -> DataFrame:
 
 
 def count_regions(mentions: DataFrame) -> DataFrame:
+    """Number of distinct mentioned states."""
     return mentions.agg(F.count_distinct("state").alias("regions"))
 
 
@@ -101,6 +104,7 @@ def extreme_desks(desk_means: DataFrame, k: int = EXTREME_DESKS) -> DataFrame:
 
 
 def people_names(subject_people: DataFrame) -> DataFrame:
+    """fact_id and full name of each people row."""
     return subject_people.select(
         "fact_id", full_name(F.col("first_name"), F.col("middle"), F.col("last_name"), F.col("qualifier")).alias("full_name")
     )
@@ -115,6 +119,7 @@ def most_mentioned_people(subject_people: DataFrame, k: int = TOP_PEOPLE) -> Dat
 
 
 def sentiment_by_top_people(subject_people: DataFrame, facts: DataFrame, k: int = TOP_PEOPLE) -> DataFrame:
+    """Mean score over the people rows of each of the top names, ranked by mean."""
     top = most_mentioned_people(subject_people, k).select("full_name", "article_count")
     rows = people_names(subject_people).join(F.broadcast(top), "full_name").join(fact_scores(facts), "fact_id", "left")
     means = rows.groupBy("full_name", "article_count").agg(F.avg(SCORE).alias("mean_score"))
@@ -123,6 +128,7 @@ def sentiment_by_top_people(subject_people: DataFrame, facts: DataFrame, k: int
 
 
 def state_map_data(by_state: DataFrame, regions: DataFrame) -> DataFrame:
+    """State means joined to region attributes, without the off-map regions."""
     attrs = broadcast_if_small(
         regions.select(F.col("region_name").alias("state"), "postal_code", "region_fips", "division", "land_area_km2")
     )
@@ -134,12 +140,14 @@ def state_map_data(by_state: DataFrame, regions: DataFrame) -> DataFrame:
 
 
 def sentiment_by_year(facts: DataFrame) -> DataFrame:
+    """Facts, scored facts and mean score per publication year."""
     return facts.groupBy(F.year("publication_date").alias("publication_year")).agg(
         F.count(F.lit(1)).alias("facts"), F.count(SCORE).alias("scored_facts"), F.avg(SCORE).alias("mean_score")
     )
 
 
 def overall_sentiment(facts: DataFrame) -> DataFrame:
+    """Facts, scored facts and mean score over all facts."""
     return facts.agg(F.count(F.lit(1)).alias("facts"), F.count(SCORE).alias("scored_facts"), F.avg(SCORE).alias("mean_score"))
 
 
@@ -156,6 +164,7 @@ def newest_articles(facts: DataFrame, texts: DataFrame, desks: DataFrame, k: int
 
 
 def location_name_matches(subject_others: DataFrame, regions: DataFrame) -> DataFrame:
+    """Each stored location value, its title case, matching region name and mentions."""
     values = (
         subject_others.where(F.col("subject_id") == LOCATION_SUBJECT_ID)
         .groupBy(F.col("subject").alias("stored_value"))

@@ -19,6 +19,7 @@ UNIT = float(1 << 53)
 
 
 def seeded_order(id_col: str, seed: int) -> F.Column:
+    """A repeatable pseudo-random order of ids for a seed."""
     return F.xxhash64(F.lit(seed), F.col(id_col))
 
 

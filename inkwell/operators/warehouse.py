@@ -55,10 +55,12 @@ def _numbered(items: Column, keep=None) -> Column:
 
 
 def article_ids_table(keyed: DataFrame) -> DataFrame:
+    """fact_id and article_id of each keyed article."""
     return keyed.select("fact_id", "article_id")
 
 
 def article_text_table(keyed: DataFrame) -> DataFrame:
+    """fact_id, article_id and the four text fields exactly as in the document."""
     return keyed.select(
         "fact_id",
         "article_id",
@@ -123,6 +125,7 @@ def facts_table(keyed: DataFrame, seeds: dict[str, DataFrame]) -> DataFrame:
 
 
 def authors_table(keyed: DataFrame) -> DataFrame:
+    """One row per byline person, numbered by (rank, position), names upper-cased."""
     people = _numbered(F.col("a.byline.person"))
     exploded = keyed.select("fact_id", F.posexplode(people).alias("_i", "_t"))
     p = F.col("_t.item")
@@ -139,6 +142,7 @@ def authors_table(keyed: DataFrame) -> DataFrame:
 
 
 def subject_people_table(keyed: DataFrame) -> DataFrame:
+    """One row per persons keyword, numbered by (rank, position), with name parts."""
     people = _numbered(F.col("a.keywords"), lambda k: k["name"] == F.lit(PERSON_KIND))
     exploded = keyed.select("fact_id", F.posexplode(people).alias("_i", "_t"))
     k = F.col("_t.item")
@@ -157,6 +161,7 @@ def subject_people_table(keyed: DataFrame) -> DataFrame:
 
 
 def subject_id_of(kind: Column) -> Column:
+    """subject_id of a keyword kind (2 organizations, 3 glocations, 4 subject)."""
     expr = None
     for name, sid in OTHER_KINDS.items():
         expr = (F.when(kind == name, F.lit(sid)) if expr is None else expr.when(kind == name, F.lit(sid)))
@@ -164,6 +169,7 @@ def subject_id_of(kind: Column) -> Column:
 
 
 def subject_others_table(keyed: DataFrame) -> DataFrame:
+    """One row per organizations, glocations or subject keyword, numbered together."""
     others = _numbered(F.col("a.keywords"), lambda k: k["name"].isin(*OTHER_KINDS))
     exploded = keyed.select("fact_id", F.posexplode(others).alias("_i", "_t"))
     k = F.col("_t.item")

@@ -174,6 +174,7 @@ def write(batch: Batch, warehouse: Warehouse, tables: list[str] | None = None) -
 
 
 def write_quarantine(pages: DataFrame, warehouse: Warehouse, occurrences: DataFrame | None = None) -> None:
+    """Append rejected fetches and documents not yet quarantined."""
     rows = quarantine_rows(pages, occurrences).withColumn("_k", F.struct("page_id", "position"))
     if warehouse.exists(QUARANTINE):
         stored = warehouse.read(QUARANTINE).select(F.struct("page_id", "position").alias("_k"))
@@ -234,4 +235,5 @@ def load(
 
 
 def open_warehouse(spark: SparkSession, root: str) -> Warehouse:
+    """A warehouse of Parquet tables under ``root``."""
     return Warehouse(spark, root)

@@ -49,6 +49,7 @@ def fetch_summary(pages: DataFrame) -> DataFrame:
 
 
 def crawl_coverage(pages: DataFrame) -> DataFrame:
+    """Per queried state: fetches, rate limits, unusable fetches, usable pages, documents, articles, largest hit count."""
     fetches = fetch_summary(pages)
     usable = F.col("reason").isNull()
     per_state = fetches.groupBy("query_state").agg(
@@ -84,6 +85,7 @@ def crawl_coverage_by_state(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def state_overlap(pages: DataFrame) -> DataFrame:
+    """Articles and document rows by the number of distinct queried states an article appears under."""
     docs = sp.read_search_pages(pages)
     per_article = docs.groupBy("article_id").agg(
         F.count_distinct("query_state").cast("int").alias("states_per_article"),

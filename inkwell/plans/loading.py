@@ -49,26 +49,32 @@ def extract_articles(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def build_article_ids(spark: SparkSession, folder: str) -> DataFrame:
+    """Warehouse rows linking each fact id to its article id."""
     return _batch(spark, folder).tables[ARTICLE_IDS]
 
 
 def build_facts(spark: SparkSession, folder: str) -> DataFrame:
+    """Warehouse fact rows: cleaned counts, date, print placement and dimension ids per article."""
     return _batch(spark, folder).tables[FACTS]
 
 
 def build_authors(spark: SparkSession, folder: str) -> DataFrame:
+    """Warehouse author rows: one per byline person, with child keys."""
     return _batch(spark, folder).tables[AUTHORS]
 
 
 def build_subject_people(spark: SparkSession, folder: str) -> DataFrame:
+    """Warehouse rows of people named in keywords, names split into parts."""
     return _batch(spark, folder).tables[SUBJECT_PEOPLE]
 
 
 def build_subject_others(spark: SparkSession, folder: str) -> DataFrame:
+    """Warehouse rows of subject, organization and location keywords."""
     return _batch(spark, folder).tables[SUBJECT_OTHERS]
 
 
 def build_article_text(spark: SparkSession, folder: str) -> DataFrame:
+    """Text fields of each article, kept for scoring."""
     return article_text_table(_keyed(spark, folder))
 
 
@@ -83,6 +89,7 @@ def enforce_schema(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def new_warehouse(spark: SparkSession) -> Warehouse:
+    """A fresh warehouse folder under the shared checkpoint folder."""
     return Warehouse(spark, scratch_dir(spark, "warehouse"))
 
 
@@ -172,6 +179,7 @@ def partition_facts(facts: DataFrame, warehouse: Warehouse) -> DataFrame:
 
 
 def partition_facts_by_year(spark: SparkSession, folder: str) -> DataFrame:
+    """Write facts partitioned by publication year into a fresh warehouse; facts per partition."""
     return partition_facts(_batch(spark, folder).tables[FACTS], new_warehouse(spark))
 
 
@@ -208,6 +216,7 @@ def parse_person_names(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def keyword_counts(articles: DataFrame) -> DataFrame:
+    """Keywords, articles and distinct values per keyword kind."""
     kw = articles.select("article_id", F.explode("a.keywords").alias("k")).select(
         "article_id", F.col("k.name").alias("kind"), F.col("k.value").alias("value")
     )

@@ -14,6 +14,7 @@ from inkwell.sources.tables import Tables
 
 
 def overall_sentiment(spark: SparkSession, folder: str) -> DataFrame:
+    """Facts, scored facts and mean headline sentiment over all facts."""
     return rp.overall_sentiment(scored_tables(spark, folder).scores)
 
 
@@ -28,46 +29,56 @@ def sentiment_by_state(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def count_regions(spark: SparkSession, folder: str) -> DataFrame:
+    """Number of distinct states that at least one article names as a location."""
     s = scored_tables(spark, folder)
     return rp.count_regions(_mentions(spark, folder, s))
 
 
 def sentiment_by_desk(spark: SparkSession, folder: str) -> DataFrame:
+    """Mean headline sentiment per news desk over article-state mention rows (desks with at least 25)."""
     s = scored_tables(spark, folder)
     return rp.sentiment_by_desk(_mentions(spark, folder, s), s.facts, Tables(spark, folder).news_desks)
 
 
 def extreme_desks(spark: SparkSession, folder: str) -> DataFrame:
+    """The five most positive and five most negative desks by mean headline sentiment."""
     return rp.extreme_desks(sentiment_by_desk(spark, folder))
 
 
 def most_mentioned_people(spark: SparkSession, folder: str) -> DataFrame:
+    """The ten people most often named in article keywords, ranked."""
     return rp.most_mentioned_people(scored_tables(spark, folder).subject_people)
 
 
 def sentiment_by_top_people(spark: SparkSession, folder: str) -> DataFrame:
+    """Mean headline sentiment of the articles naming each of the ten most mentioned people."""
     s = scored_tables(spark, folder)
     return rp.sentiment_by_top_people(s.subject_people, s.scores)
 
 
 def state_map_data(spark: SparkSession, folder: str) -> DataFrame:
+    """State sentiment with region attributes for the map (Puerto Rico, Alaska and Hawaii left out)."""
     return rp.state_map_data(sentiment_by_state(spark, folder), Tables(spark, folder).regions)
 
 
 def sentiment_by_year(spark: SparkSession, folder: str) -> DataFrame:
+    """Facts, scored facts and mean headline sentiment per publication year."""
     return rp.sentiment_by_year(scored_tables(spark, folder).facts)
 
 
 def newest_articles_preview(spark: SparkSession, folder: str) -> DataFrame:
+    """The twenty latest-published facts with their headline and desk name."""
     s = scored_tables(spark, folder)
     return rp.newest_articles(s.facts, s.article_text, Tables(spark, folder).news_desks)
 
 
 def location_name_matches(spark: SparkSession, folder: str) -> DataFrame:
+    """How each stored location keyword resolves to a region name (or does not)."""
     return rp.location_name_matches(scored_tables(spark, folder).subject_others, Tables(spark, folder).regions)
 
 
 def score_quantiles_by_state(spark: SparkSession, folder: str) -> DataFrame:
+    """Approximate 10th, 50th and 90th percentile of headline scores per mentioned state."""
     s = scored_tables(spark, folder)
     return rp.score_quantiles_by_state(_mentions(spark, folder, s), s.scores)
 
@@ -121,6 +132,7 @@ def report_rows(reports: dict[str, DataFrame]) -> DataFrame:
 
 
 def write_reports(reports: dict[str, DataFrame], path: str) -> None:
+    """Write each report as a Parquet folder under ``path``."""
     for name, df in reports.items():
         df.write.mode("overwrite").parquet(f"{path.rstrip('/')}/{name}")
 

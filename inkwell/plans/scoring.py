@@ -73,6 +73,7 @@ def apply_scores(warehouse: Warehouse, scores: DataFrame) -> None:
 
 
 def stored_scores(warehouse: Warehouse) -> DataFrame:
+    """fact_id and headline score of every stored fact (null where never scored)."""
     facts = warehouse.read(FACTS)
     if SCORE not in facts.columns:
         facts = facts.withColumn(SCORE, F.lit(None).cast("double"))

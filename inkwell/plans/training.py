@@ -28,6 +28,7 @@ TEXT_FIELDS = ["headline", "abstract", "lead_paragraph"]
 
 
 def labelled_corpus(spark: SparkSession, folder: str) -> DataFrame:
+    """Lexicon score and weak label of every distinct corpus line."""
     t = Tables(spark, folder)
     return label_corpus(t.headline_corpus, Lexicon.from_table(t.lexicon))
 
@@ -71,6 +72,7 @@ def write_training_csv(sample: DataFrame, path: str) -> None:
 
 
 def read_training_csv(spark: SparkSession, path: str) -> DataFrame:
+    """Read a training set written by ``write_training_csv``."""
     schema = "line_no bigint, headline_text string, lexicon_score double, label int"
     return spark.read.schema(schema).options(**CSV_OPTIONS).option("multiLine", True).csv(path)
 
@@ -94,6 +96,7 @@ def label_distribution(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def splits_of(sample: DataFrame, seed: int = SPLIT_SEED) -> DataFrame:
+    """The sample with its train / validation / test split."""
     return sampling.stratified_split(sample, "label", "line_no", seed)
 
 
@@ -152,6 +155,7 @@ def train(sample: DataFrame, seed: int = SPLIT_SEED) -> Trained:
 
 
 def trained_model(spark: SparkSession, folder: str) -> Trained:
+    """Train the classifier on the balanced sample of the corpus in ``folder``."""
     checkpoint_root(spark)
     return train(training_sample(labelled_corpus(spark, folder)))
 
@@ -184,6 +188,7 @@ def export_scores(scores: DataFrame, path: str) -> None:
 
 
 def article_texts(spark: SparkSession, folder: str) -> DataFrame:
+    """Text fields of every first-seen article in ``folder``."""
     return article_text_table(keyed_articles(sp.usable_documents(Tables(spark, folder).search_pages)))
 
 

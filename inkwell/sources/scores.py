@@ -49,6 +49,7 @@ def resolve_scores(valid: DataFrame) -> DataFrame:
 
 
 def read_score_exports(exports: DataFrame) -> DataFrame:
+    """One resolved score per article from export rows (invalid rows dropped)."""
     valid, _ = split_exports(exports)
     return resolve_scores(valid)
 

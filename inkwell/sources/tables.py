@@ -18,6 +18,7 @@ TABLE_COLUMNS = {
 
 
 def table_path(folder: str, name: str) -> str:
+    """Path of ``<name>.parquet`` in ``folder``."""
     return f"{folder.rstrip('/')}/{name}.parquet"
 
 

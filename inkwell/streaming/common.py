@@ -27,6 +27,7 @@ def landed_stream(spark: SparkSession, name: str, path: str, files_per_batch: in
 
 
 def use_rocksdb_state(spark: SparkSession) -> None:
+    """Keep streaming state in RocksDB (disk-backed) for queries started from now on."""
     spark.conf.set("spark.sql.streaming.stateStore.providerClass", ROCKSDB_PROVIDER)
 
 
@@ -38,4 +39,5 @@ def run_available(writer: DataStreamWriter, checkpoint: str) -> StreamingQuery:
 
 
 def batch_path(root: str, batch_id: int) -> str:
+    """Folder of one micro-batch under ``root``."""
     return f"{root.rstrip('/')}/batch_id={batch_id}"

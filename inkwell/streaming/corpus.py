@@ -15,6 +15,7 @@ from inkwell.streaming.common import run_available, use_rocksdb_state
 
 
 def start_labelling(corpus_stream: DataFrame, lexicon: Lexicon, sink: str, checkpoint: str):
+    """Label what has arrived, dropping lines already labelled; exactly-once to ``sink``."""
     use_rocksdb_state(corpus_stream.sparkSession)
     lines = corpus_stream.select("line_no", "headline_text").dropDuplicates(["line_no"])
     scored = lines.withColumn("lexicon_score", lexicon.score(F.col("headline_text")))

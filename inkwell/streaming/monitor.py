@@ -40,6 +40,7 @@ def start_fetch_monitor(pages_stream: DataFrame, sink: str, checkpoint: str):
 
 
 def hourly_report(spark: SparkSession, sink: str) -> DataFrame:
+    """Fetches, rate limits, broken bodies and distinct pages per hour, from the sink."""
     fetches = spark.read.parquet(sink)
     return fetches.groupBy("window_start").agg(
         F.count(F.lit(1)).alias("fetches"),
