@@ -72,7 +72,7 @@ def assign_fact_ids(articles: DataFrame, start=FIRST_FACT_ID, name: str = "fact_
         F.col("seen.page_id").alias("_p"),
         F.col("seen.position").alias("_o"),
     )
-    ids = consecutive_ids(keys, ["_f", "_p", "_o"], name, start, materialize=False).select("article_id", name)
+    ids = consecutive_ids(keys, ["_f", "_p", "_o"], name, start).select("article_id", name)
     return stored.join(ids, "article_id").select(name, *stored.columns)
 
 
