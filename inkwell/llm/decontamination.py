@@ -102,6 +102,18 @@ def _blocks(benchmark: DataFrame) -> Iterator[Items]:
         yield block
 
 
+def _search(items: Broadcast, error_rate: float) -> Callable[[str], Column]:
+    @F.pandas_udf("array<struct<item_id: long, distance: int>>")
+    def search(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
+        finder = ItemFinder(items.value, error_rate)
+        for texts in batches:
+            yield pd.Series(
+                [[{"item_id": i, "distance": d} for i, d in finder.find(normalise(text))] for text in texts], dtype=object
+            )
+
+    return search
+
+
 def find_items(documents: DataFrame, benchmark: DataFrame, error_rate: float = ERROR_RATE) -> DataFrame:
     """doc_id, item_id and distance for every test item that a document holds, up to edits.
 
@@ -116,18 +128,8 @@ def find_items(documents: DataFrame, benchmark: DataFrame, error_rate: float = E
     spark.createDataFrame([], schema).write.parquet(path)
     for items in _blocks(benchmark):
         shared = spark.sparkContext.broadcast(items)  # at most BLOCK_CHARS characters and one item
-
-        def search(batches: Iterator[pd.DataFrame], shared=shared) -> Iterator[pd.DataFrame]:
-            finder = ItemFinder(shared.value, error_rate)
-            for batch in batches:
-                found = [
-                    (doc, item, distance)
-                    for doc, text in zip(batch["doc_id"], batch["text"], strict=True)
-                    for item, distance in finder.find(normalise(text))
-                ]
-                yield pd.DataFrame(found, columns=["doc_id", "item_id", "distance"])
-
-        documents.select("doc_id", "text").mapInPandas(search, schema).write.mode("append").parquet(path)
+        found = documents.select("doc_id", F.inline(_search(shared, error_rate)("text")))
+        found.write.mode("append").parquet(path)
     return spark.read.schema(schema).parquet(path).groupBy("doc_id", "item_id").agg(F.min("distance").alias("distance"))
 
 

@@ -14,6 +14,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -33,14 +34,16 @@ def write_token_files(documents: DataFrame, tokenizer: Tokenizer, end_id: int, p
     ranges = int(spark.conf.get("spark.sql.shuffle.partitions"))
     end = np.array([end_id], "<u4").tobytes()
 
-    def encode(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         before = 0
         for batch in batches:
-            ids = [x + end for x in tokenizer.encode(batch["text"])]
+            ids = [x + end for x in tokenizer.encode(batch["text"].to_pylist())]
             sizes = np.array([len(x) // 4 for x in ids], np.int64)
-            ends = before + np.cumsum(sizes)
-            yield pd.DataFrame({"doc_id": batch["doc_id"], "range": batch["range"], "before": ends - sizes, "ids": ids})
-            before = int(ends[-1]) if len(ends) else before
+            firsts = before + np.cumsum(sizes) - sizes
+            yield pa.RecordBatch.from_pydict(
+                {"doc_id": batch["doc_id"], "range": batch["range"], "before": firsts, "ids": pa.array(ids, pa.binary())}
+            )
+            before += int(sizes.sum())
 
     scratch = scratch_dir(spark, "token-ids")
     order = ["doc_id", F.xxhash64("text")]
@@ -49,7 +52,7 @@ def write_token_files(documents: DataFrame, tokenizer: Tokenizer, end_id: int, p
         .repartitionByRange(ranges, *order)
         .sortWithinPartitions(*order)
         .withColumn("range", F.spark_partition_id())
-        .mapInPandas(encode, "doc_id long, range int, before long, ids binary")
+        .mapInArrow(encode, "doc_id long, range int, before long, ids binary")
         .write.option("compression", "zstd")
         .parquet(scratch)
     )
@@ -69,28 +72,20 @@ def write_token_files(documents: DataFrame, tokenizer: Tokenizer, end_id: int, p
     spark.createDataFrame(sorted(lengths.items()), "id long, length int").coalesce(1).write.parquet(f"{path}/code")
     code = Code(lengths)
 
-    def compress(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for batch in batches:
-            packed = [code.encode(np.frombuffer(x, "<u4")) for x in batch["ids"]]
-            yield pd.DataFrame(
-                {
-                    "doc_id": batch["doc_id"],
-                    "start": batch["start"],
-                    "n_tokens": [len(x) // 4 for x in batch["ids"]],
-                    "payload": [p for p, _ in packed],
-                    "blocks": [b for _, b in packed],
-                }
-            )
+    @F.pandas_udf("payload binary, blocks array<long>")
+    def compress(ids: pd.Series) -> pd.DataFrame:
+        return pd.DataFrame([code.encode(np.frombuffer(x, "<u4")) for x in ids], columns=["payload", "blocks"])
 
-    size = F.octet_length("ids") / 4
-    sizes = encoded.groupBy(F.col("range").alias("_range")).agg(F.sum(size).cast("long").alias("_size"))
+    n_tokens = (F.octet_length("ids") / 4).cast("long").alias("n_tokens")
+    sizes = encoded.groupBy(F.col("range").alias("_range")).agg(F.sum(n_tokens).alias("_size"))
     earlier = Window.orderBy("_range").rowsBetween(Window.unboundedPreceding, -1)
     firsts = sizes.select("_range", F.coalesce(F.sum("_size").over(earlier), F.lit(0)).alias("_first"))
     (
         encoded.join(F.broadcast(firsts), F.col("range") == F.col("_range"))  # one row for each range
-        .select("doc_id", (F.col("_first") + F.col("before")).alias("start"), "ids")
+        .select("doc_id", (F.col("_first") + F.col("before")).alias("start"), n_tokens, "ids")
         .sortWithinPartitions("start")
-        .mapInPandas(compress, "doc_id long, start long, n_tokens long, payload binary, blocks array<long>")
+        .select("doc_id", "start", "n_tokens", compress("ids").alias("code"))
+        .select("doc_id", "start", "n_tokens", "code.*")
         .write.option("compression", "none")
         .parquet(f"{path}/tokens")
     )
@@ -101,9 +96,10 @@ def read_token_files(spark: SparkSession, path: str) -> DataFrame:
     lengths = spark.read.parquet(f"{path}/code").collect()
     code = Code(dict(map(tuple, lengths)))
 
-    def expand(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for batch in batches:
-            ids = code.decode(batch["payload"].tolist(), batch["blocks"].tolist(), batch["n_tokens"].tolist())
-            yield batch[["doc_id", "start", "n_tokens"]].assign(ids=[x.astype("<u4").tobytes() for x in ids])
+    @F.pandas_udf("binary")
+    def expand(payload: pd.Series, blocks: pd.Series, n_tokens: pd.Series) -> pd.Series:
+        ids = code.decode(payload.tolist(), blocks.tolist(), n_tokens.tolist())
+        return pd.Series([x.astype("<u4").tobytes() for x in ids], dtype=object)
 
-    return spark.read.parquet(f"{path}/tokens").mapInPandas(expand, "doc_id long, start long, n_tokens long, ids binary")
+    stored = spark.read.parquet(f"{path}/tokens")
+    return stored.select("doc_id", "start", "n_tokens", expand("payload", "blocks", "n_tokens").alias("ids"))
