@@ -217,7 +217,7 @@ def identify(documents: DataFrame, model: LanguageModel | None) -> DataFrame:
             out: list[tuple[str, float]] = []
             for part in _parts(texts):
                 split = [words_of(text) if model else [] for text in part]
-                new = list(set().union(*split) - known.keys())
+                new = [word for word in set().union(*split) if word not in known]
                 if len(known) + len(new) > len(scores):
                     known.clear()
                     new = list(set().union(*split))

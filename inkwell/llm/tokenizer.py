@@ -93,10 +93,9 @@ class Tokenizer:
             if words is None:
                 yield from self._whole([text or ""])
                 continue
-            if new := set(words) - self._known.keys():
+            if new := [word for word in set(words) if word not in self._known]:
                 if len(self._known) + len(new) > REMEMBERED_WORDS:
                     self._known.clear()
-                    new = set(words)
-                new = list(new)
+                    new = list(set(words))
                 self._known.update(zip(new, self._whole(new), strict=True))
             yield b"".join(map(self._known.__getitem__, words))
