@@ -15,10 +15,12 @@ from pathlib import Path
 import numpy as np
 
 #: Words remembered in each Python process.
-REMEMBERED_WORDS = 400_000
+REMEMBERED_WORDS = 1_000_000
 #: Characters given to the tokenizer library at once.
 _CALL_CHARS = 1 << 20
 _UNEVEN_SPACES = re.compile("^ |  | $|▁")
+#: The last tokenizer's loaded state; a Python worker serves many tasks, which then share the words it remembers.
+_LOADED: dict[tuple[str, bool], dict] = {}
 
 
 class Tokenizer:
@@ -40,7 +42,15 @@ class Tokenizer:
         return {k: v for k, v in self.__dict__.items() if not k.startswith("_")}
 
     def _load(self) -> None:
-        self._known: dict[str, bytes] = {}
+        key = (self.digest, self.drops_spaces)
+        if key not in _LOADED:
+            self._known: dict[str, bytes] = {}
+            self._open()
+            _LOADED.clear()
+            _LOADED[key] = {k: v for k, v in self.__dict__.items() if k.startswith("_")}
+        self.__dict__.update(_LOADED[key])
+
+    def _open(self) -> None:
         if self.is_model:
             import sentencepiece
 
