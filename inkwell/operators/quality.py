@@ -89,25 +89,27 @@ def schema_violations(tables: dict[str, DataFrame], schemas=SCHEMAS) -> DataFram
     return schema_report(profile(tables, {}, schemas))
 
 
-def failing(profiled_rows) -> list[str]:
-    """Names of tables failing any check, from collected profile rows."""
+def failing(profiled_rows, columns: bool = True) -> list[str]:
+    """Names of tables failing a key check or, with ``columns``, a column check, from collected profile rows."""
     bad = set()
     for row in profiled_rows:
         if any(k.rows != k.distinct_keys or k.nulls for k in row.keys):
             bad.add(row.table_name)
-        if any(c.violations for c in row.columns):
+        if columns and any(c.violations for c in row.columns):
             bad.add(row.table_name)
     return sorted(bad)
 
 
-def gate_tables(tables: dict[str, DataFrame]) -> DataFrame:
+def gate_tables(tables: dict[str, DataFrame], columns: bool = True) -> DataFrame:
     """Check every table in one job; raise ``QualityGateError`` naming each failing table.
 
+    A load also checks declared ``columns``; the key gate alone leaves them out.
+
     Returns the profile as a small local DataFrame (five rows) for reporting.
     """
     profiled = profile(tables)
     rows = profiled.collect()
-    bad = failing(rows)
+    bad = failing(rows, columns)
     if bad:
         raise QualityGateError("quality gate failed for: " + ", ".join(bad))
     return profiled.sparkSession.createDataFrame(rows, profiled.schema)

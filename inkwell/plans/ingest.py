@@ -26,6 +26,7 @@ from inkwell.operators.warehouse import (
     subject_others_table,
     subject_people_table,
 )
+from inkwell.session import scratch_dir
 from inkwell.sources import search_pages as sp
 from inkwell.sources.warehouse import (
     ARTICLE_IDS,
@@ -34,6 +35,7 @@ from inkwell.sources.warehouse import (
     FACTS,
     KEYS,
     LOAD_ORDER,
+    PARTITIONS,
     SUBJECT_OTHERS,
     SUBJECT_PEOPLE,
     Warehouse,
@@ -208,6 +210,21 @@ def unfinished_tables(warehouse: Warehouse) -> list[str]:
     return stopped
 
 
+def clear_unfinished(warehouse: Warehouse) -> list[str]:
+    """Take out what a stopped load left: rows whose fact_id isn't in article_ids, which is written last.
+
+    Their ids are free again, and another article may get them. Returns the tables concerned.
+    """
+    stopped = unfinished_tables(warehouse)
+    ids = warehouse.read_declared(ARTICLE_IDS).select("fact_id")
+    for table in stopped:
+        stage = scratch_dir(warehouse.spark, f"finished-{table}")
+        warehouse.read(table).join(ids, "fact_id", "left_semi").write.parquet(stage)
+        kept = warehouse.spark.read.parquet(stage)
+        warehouse.overwrite(table, kept, PARTITIONS.get(table))
+    return stopped
+
+
 def load(
     pages: DataFrame, seeds: dict[str, DataFrame], warehouse: Warehouse, tables: list[str] | None = None
 ) -> DataFrame:
@@ -220,6 +237,7 @@ def load(
     recomputed from the checkpointed articles) between the gate and the
     writes, and released when the load ends.
     """
+    clear_unfinished(warehouse)
     batch = prepare(pages, seeds, warehouse)
     names = [t for t in batch.tables if tables is None or t in tables]
     kept = {name: batch.tables[name].persist(StorageLevel.MEMORY_AND_DISK) for name in names}

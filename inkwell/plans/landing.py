@@ -156,6 +156,7 @@ def land_result_pages(result_pages: DataFrame, path: str) -> None:
         result_pages.repartition("state", "page")
         .sortWithinPartitions("state", "page", "position")
         .write.mode("overwrite")
+        .option("partitionOverwriteMode", "static")
         .partitionBy("state", "page")
         .json(path)
     )

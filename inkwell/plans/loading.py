@@ -80,7 +80,7 @@ def build_article_text(spark: SparkSession, folder: str) -> DataFrame:
 
 def quality_gate(spark: SparkSession, folder: str) -> DataFrame:
     """Key uniqueness of the five tables; raises naming every failing table."""
-    return quality.key_report(quality.gate_tables(_batch(spark, folder).tables))
+    return quality.key_report(quality.gate_tables(_batch(spark, folder).tables, columns=False))
 
 
 def enforce_schema(spark: SparkSession, folder: str) -> DataFrame:

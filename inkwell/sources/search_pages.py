@@ -13,21 +13,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-CORRUPT = "_corrupt_record"
-
-# Envelope of a page; docs stays raw JSON text so that a non-array value can be told apart.
-PAGE_SCHEMA = T.StructType([
-    T.StructField("status", T.StringType()),
-    T.StructField("response", T.StructType([
-        T.StructField("docs", T.StringType()),
-        T.StructField("meta", T.StructType([
-            T.StructField("hits", T.StringType()),
-            T.StructField("offset", T.StringType()),
-            T.StructField("time", T.StringType()),
-        ])),
-    ])),
-    T.StructField(CORRUPT, T.StringType()),
-])
+# A value read as a string keeps its JSON text, so one field of an unexpected type spoils nothing beside it.
+STRICT = {"allowSingleQuotes": "false"}
 
 KEYWORD = T.StructType([
     T.StructField("name", T.StringType()),
@@ -93,6 +80,18 @@ REASON_JSON = "invalid_json"
 REASON_DOCS = "no_docs"
 
 
+def _envelope(pages: DataFrame, *columns: str) -> DataFrame:
+    """``columns`` with ``valid`` (body is one JSON value), ``docs_json`` (text of response.docs) and ``hits``."""
+    inner = F.from_json(F.from_json("body", "response string", STRICT)["response"], "docs string, meta string", STRICT)
+    return (
+        pages.withColumn("_response", inner)
+        .withColumn("valid", F.json_array_length(F.concat(F.lit("["), "body", F.lit("]"))).eqNullSafe(1))
+        .withColumn("docs_json", F.col("_response.docs"))
+        .withColumn("hits", F.from_json("_response.meta", "hits string", STRICT)["hits"].try_cast("int"))
+        .select(*columns, "valid", "docs_json", "hits")
+    )
+
+
 def classify_fetches(pages: DataFrame) -> DataFrame:
     """Parse each landed fetch's envelope and say whether it can be loaded.
 
@@ -100,22 +99,12 @@ def classify_fetches(pages: DataFrame) -> DataFrame:
     null for a usable fetch, else ``http_status`` (not 200), ``invalid_json``
     (body is not JSON) or ``no_docs`` (``response.docs`` missing or not an array).
     """
-    env = F.from_json(F.col("body"), PAGE_SCHEMA, {"columnNameOfCorruptRecord": CORRUPT})
-    parsed = pages.withColumn("_env", env)
-    docs_json = F.col("_env.response.docs")
-    # A top-level JSON array is valid JSON that merely lacks response.docs.
-    invalid = F.col(f"_env.{CORRUPT}").isNotNull() & F.json_array_length(F.col("body")).isNull()
     reason = (
         F.when(~F.col("http_status").eqNullSafe(200), F.lit(REASON_HTTP))
-        .when(invalid, F.lit(REASON_JSON))
-        .when(F.json_array_length(docs_json).isNull(), F.lit(REASON_DOCS))
-    )
-    return (
-        parsed.withColumn("docs_json", docs_json)
-        .withColumn("hits", F.expr("try_cast(_env.response.meta.hits AS INT)"))
-        .withColumn("reason", reason)
-        .drop("_env")
+        .when(~F.col("valid"), F.lit(REASON_JSON))
+        .when(F.json_array_length("docs_json").isNull(), F.lit(REASON_DOCS))
     )
+    return _envelope(pages, *pages.columns).withColumn("reason", reason).drop("valid")
 
 
 def rejected_fetches(pages: DataFrame) -> DataFrame:
@@ -151,18 +140,10 @@ def document_occurrences(pages: DataFrame, schema: T.StructType = ARTICLE_SCHEMA
     before the explode, so no later filter can be pushed down in a way that
     would repeat a parse.
     """
-    envelopes = pages.select(
-        *PAGE_COLUMNS,
-        "http_status",
-        F.from_json(F.col("body"), PAGE_SCHEMA, {"columnNameOfCorruptRecord": CORRUPT}).alias("_env"),
-    )
-    docs = envelopes.select(
-        *PAGE_COLUMNS,
-        "http_status",
-        F.col(f"_env.{CORRUPT}").isNull().alias("_parsed"),
-        F.from_json(F.col("_env.response.docs"), T.ArrayType(T.StringType())).alias("_docs"),
+    docs = _envelope(pages, *PAGE_COLUMNS, "http_status").withColumn(
+        "_docs", F.from_json("docs_json", T.ArrayType(T.StringType()))
     )
-    usable = F.col("http_status").eqNullSafe(200) & F.col("_parsed") & F.col("_docs").isNotNull()
+    usable = F.col("http_status").eqNullSafe(200) & F.col("valid") & F.col("_docs").isNotNull()
 
     def parse(doc: Column) -> Column:
         in_print = F.lit(False)

@@ -163,7 +163,8 @@ class Warehouse:
         return created
 
     def overwrite(self, table: str, df: DataFrame, partition_by: str | None = None) -> None:
-        writer = df.write.mode("overwrite")
+        # Static, whatever the session says: no partition of the old table stays.
+        writer = df.write.mode("overwrite").option("partitionOverwriteMode", "static")
         if partition_by:
             writer = writer.partitionBy(partition_by)
         writer.parquet(self.path(table))

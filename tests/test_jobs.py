@@ -85,7 +85,7 @@ def test_score_validity(spark):
     texts = ["0.5", "1", "0", "1.00001", "-0.1", "nan", "", None, "1e-3", " 0.2", ".25"]
     df = spark.createDataFrame([(i, t) for i, t in enumerate(texts)], "i int, t string")
     got = [r.v for r in df.select("i", sc.score_value(F.col("t")).alias("v")).orderBy("i").collect()]
-    assert got == [0.5, 1.0, 0.0, None, None, None, None, None, None, None, 0.25]
+    assert got == [0.5, 1.0, 0.0, None, None, None, None, None, 0.001, None, 0.25]
 
 
 def test_text_store_round_trip(spark, folder):

@@ -125,3 +125,59 @@ def test_failed_gate_writes_nothing(spark, monkeypatch):
     with pytest.raises(QualityGateError, match="article_ids"):
         ingest.load(rows, seeds, warehouse)
     assert not any(warehouse.exists(t) for t in ["facts", "authors", "subject_people", "subject_others", "article_ids", "article_text", "quarantine"])
+
+
+@pytest.mark.parametrize(
+    ("raw", "reason"),
+    [
+        ("", "invalid_json"),
+        ("  ", "invalid_json"),
+        ('{"response": {"docs": []}} tail', "invalid_json"),
+        ("null", "no_docs"),
+        ("7", "no_docs"),
+        ('"text"', "no_docs"),
+        ('{"response": "x"}', "no_docs"),
+        ('{"response": []}', "no_docs"),
+        ('{"response": {"docs": [], "meta": "n/a"}}', None),
+        ('{"response": {"docs": [], "meta": []}}', None),
+    ],
+)
+def test_each_level_of_a_body_is_judged_by_itself(spark, raw, reason):
+    rows = sp.classify_fetches(pages_df(spark, [page(1, raw=raw)])).collect()
+    assert [r.reason for r in rows] == [reason]
+
+
+def test_documents_survive_an_odd_meta(spark):
+    raw = body([article("a1")]).replace('"meta": {', '"meta": "n/a", "other": {')
+    assert [r.article_id for r in sp.read_search_pages(pages_df(spark, [page(1, raw=raw)])).collect()] == ["a1"]
+
+
+def test_a_stopped_load_gives_no_article_the_facts_of_another(spark):
+    from inkwell.plans import ingest
+    from inkwell.session import scratch_dir
+    from inkwell.sources.tables import Tables
+    from inkwell.sources.warehouse import ARTICLE_IDS, FACTS, Warehouse
+    from tests.conftest import data_dir
+
+    seeds = ingest.seed_tables(Tables(spark, data_dir("sf0.001")))
+    warehouse = Warehouse(spark, scratch_dir(spark, "stopped"))
+    old = pages_df(spark, [page(1, [article("old", word_count=11)])])
+    ingest.write(ingest.prepare(old, seeds, warehouse), warehouse, [FACTS])  # stops before article_ids
+    ingest.load(pages_df(spark, [page(2, [article("new", word_count=22)])]), seeds, warehouse)
+    joined = warehouse.read(ARTICLE_IDS).join(warehouse.read(FACTS), "fact_id").collect()
+    assert [(r.article_id, r.word_count) for r in joined] == [("new", 22)]
+    assert warehouse.read(FACTS).count() == 1
+
+
+def test_overwriting_a_table_leaves_no_old_partition(spark):
+    from inkwell.session import scratch_dir
+    from inkwell.sources.warehouse import Warehouse
+
+    warehouse = Warehouse(spark, scratch_dir(spark, "overwrite"))
+    spark.conf.set("spark.sql.sources.partitionOverwriteMode", "dynamic")
+    try:
+        for year in (2001, 2002):
+            warehouse.overwrite("t", spark.createDataFrame([(1, year)], "k int, year int"), "year")
+    finally:
+        spark.conf.unset("spark.sql.sources.partitionOverwriteMode")
+    assert [r.year for r in warehouse.read("t").collect()] == [2002]
