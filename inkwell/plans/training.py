@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from inkwell.functions.text import tokens
 from inkwell.operators import model as mdl
-from inkwell.operators.lexicon import Lexicon, distinct_lines, label_corpus, score_corpus
+from inkwell.operators.lexicon import Lexicon, distinct_lines, label_corpus, score_corpus, weak_label
 from inkwell.operators import sampling
 from inkwell.operators import vocabulary as vocab_ops
 from inkwell.operators.sampling import TRAIN, VALIDATION, balanced_sample
@@ -44,6 +44,25 @@ def weak_label_corpus(spark: SparkSession, folder: str) -> DataFrame:
     return labelled_corpus(spark, folder)
 
 
+def sentiment_by_outlet_year(spark: SparkSession, folder: str) -> DataFrame:
+    """Share of positive headlines per corpus outlet and publication year; lines without either keep a null there.
+
+    Headlines without text count as headlines but not for the share; neutral ones count as not positive.
+    """
+    t = Tables(spark, folder)
+    lines = t.headline_corpus.select("line_no", "publish_day", "outlet", "headline_text").distinct()
+    label = weak_label(Lexicon.from_table(t.lexicon).score(F.col("headline_text")))
+    return (
+        lines.select("outlet", F.expr("publish_day div 10000").cast("int").alias("publication_year"), label.alias("label"))
+        .groupBy("outlet", "publication_year")
+        .agg(
+            F.count(F.lit(1)).alias("headlines"),
+            F.count_if(F.col("label") >= 0).alias("labelled_headlines"),
+            F.avg(F.when(F.col("label") >= 0, F.col("label"))).alias("positive_share"),
+        )
+    )
+
+
 def training_sample(labelled: DataFrame, n: int = PER_CLASS, seed: int = SAMPLE_SEED) -> DataFrame:
     """Up to n lines of label 0 and of label 1, uniformly at random (label -1 left out).
 

@@ -76,3 +76,22 @@ def test_equal_headlines_get_equal_scores(spark, trained):
     df = spark.createDataFrame([(1, "Markets rally"), (2, "Markets rally"), (3, None)], "id int, headline string")
     got = {r.id: r.score for r in training.score_text(trained.model, df, "headline").collect()}
     assert set(got) == {1, 2} and got[1] == got[2] and 0 <= got[1] <= 1
+
+
+def test_sentiment_by_outlet_year_counts_every_line(spark):
+    from inkwell.plans import training
+    from inkwell.sources.tables import Tables
+    from tests.conftest import data_dir
+
+    folder = data_dir("sf0.001")
+    labels = {r.line_no: r.label for r in training.weak_label_corpus(spark, folder).collect()}
+    expected = {}
+    for r in Tables(spark, folder).headline_corpus.distinct().collect():
+        year = None if r.publish_day is None else r.publish_day // 10000
+        expected.setdefault((r.outlet, year), []).append(labels[r.line_no])
+    got = {(r.outlet, r.publication_year): r for r in training.sentiment_by_outlet_year(spark, folder).collect()}
+    assert got.keys() == expected.keys()
+    for key, found in expected.items():
+        known = [x for x in found if x >= 0]
+        share = sum(known) / len(known) if known else None
+        assert (got[key].headlines, got[key].labelled_headlines, got[key].positive_share) == (len(found), len(known), share)
