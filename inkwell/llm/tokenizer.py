@@ -14,11 +14,14 @@ from pathlib import Path
 
 import numpy as np
 
-#: Words remembered in each Python process.
+#: Words after which a Python process forgets those it remembers.
 REMEMBERED_WORDS = 1_000_000
 #: Characters given to the tokenizer library at once.
 _CALL_CHARS = 1 << 20
 _UNEVEN_SPACES = re.compile("^ |  | $|▁")
+#: Western letters, then punctuation without apostrophes: two words to a tokenizer that splits them, each with its own ids.
+_PLAIN = re.compile(r"([A-Za-zÀ-ÖØ-öø-ÿ]+)([!-&(-/:-@\[-`{-~]*)")
+_WORD_END = "</w>"
 #: The last tokenizer's loaded state; a Python worker serves many tasks, which then share the words it remembers.
 _LOADED: dict[tuple[str, bool], dict] = {}
 
@@ -67,6 +70,11 @@ class Tokenizer:
 
             self._library = tokenizers.Tokenizer.from_buffer(self.content)
             self._by_word = self.drops_spaces
+            self._ends = np.zeros(self._library.get_vocab_size(), bool)
+            self._ends[[i for piece, i in self._library.get_vocab().items() if piece.endswith(_WORD_END)]] = True
+            # Plain words can be encoded in one call if letters and marks are words with an end each.
+            first, second = self._library.encode("Ab-,", add_special_tokens=False), self._library.encode("ab -,", add_special_tokens=False)
+            self._splits_marks = self.drops_spaces and first.ids == second.ids and self._ends[first.ids].sum() == 2
 
     def _call(self, texts: list[str]) -> list[bytes]:
         if self.is_model:
@@ -86,6 +94,22 @@ class Tokenizer:
         if held:
             yield from self._call(held)
 
+    def _learn(self, words: set[str]) -> None:
+        """Remember the ids of new words."""
+        plain = {}
+        if not self.is_model and self._splits_marks:
+            plain = {word: found.groups() for word in words if (found := _PLAIN.fullmatch(word))}
+            parts = {part for letters, marks in plain.values() for part in (letters.lower(), marks)} - {""}
+            if parts := [part for part in parts if part not in self._known]:
+                ids = np.frombuffer(self._call([" ".join(parts)])[0], "<u4")
+                ends = (4 * (np.flatnonzero(self._ends[ids]) + 1)).tolist()
+                joined = ids.tobytes()
+                self._known.update(zip(parts, (joined[a:b] for a, b in zip([0, *ends], ends, strict=False)), strict=True))
+            self._known[""] = b""
+            self._known.update({w: self._known[letters.lower()] + self._known[marks] for w, (letters, marks) in plain.items()})
+        others = [word for word in words if word not in plain]
+        self._known.update(zip(others, self._whole(others), strict=True))
+
     def _words(self, text: str) -> list[str] | None:
         """Parts whose ids, joined, are the text's; None if it must be encoded whole."""
         if not self._by_word:
@@ -103,9 +127,10 @@ class Tokenizer:
             if words is None:
                 yield from self._whole([text or ""])
                 continue
-            if new := [word for word in set(words) if word not in self._known]:
-                if len(self._known) + len(new) > REMEMBERED_WORDS:
+            ids = list(map(self._known.get, words))
+            if None in ids:
+                if len(self._known) > REMEMBERED_WORDS:
                     self._known.clear()
-                    new = list(set(words))
-                self._known.update(zip(new, self._whole(new), strict=True))
-            yield b"".join(map(self._known.__getitem__, words))
+                self._learn({word for word in words if word not in self._known})
+                ids = map(self._known.__getitem__, words)
+            yield b"".join(ids)
