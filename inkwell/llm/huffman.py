@@ -53,25 +53,35 @@ class Code:
         spans = 1 << (MAX_LENGTH - self.lengths)
         self.codes = ((np.cumsum(spans) - spans) >> (MAX_LENGTH - self.lengths)).astype(np.uint64)
 
-    def encode(self, ids: np.ndarray) -> tuple[bytes, np.ndarray]:
-        """The bits of ``ids`` in whole 32-bit words, first bit highest, and the bit offset of each block."""
-        if not ids.size:
-            return b"", np.empty(0, np.int64)
+    def encode(self, texts: Sequence[np.ndarray]) -> list[tuple[bytes, np.ndarray]]:
+        """For the ids of each text: their bits in whole 32-bit words, first bit highest, and the bit offset of each block."""
+        counts = np.array([len(ids) for ids in texts], np.int64)
+        if not counts.sum():
+            return [(b"", np.empty(0, np.int64)) for _ in texts]
         if not hasattr(self, "_place"):
             self._place = np.zeros(int(self.symbols.max()) + 1, np.int64)
             self._place[self.symbols] = np.arange(self.symbols.size)
-        at = self._place[ids]
+        at = self._place[np.concatenate(texts)]
         lengths = self.lengths[at]
         ends = np.cumsum(lengths)
-        starts = ends - lengths
+        # Each text begins with a new word.
+        bits = np.diff(np.concatenate(([0], ends))[np.concatenate(([0], np.cumsum(counts)))])
+        sizes = bits + 31 >> 5
+        firsts = np.cumsum(sizes) - sizes
+        starts = ends - lengths + np.repeat(32 * firsts - (np.cumsum(bits) - bits), counts)
         window = self.codes[at] << (64 - lengths - (starts & 31)).astype(np.uint64)
         word = starts >> 5
         first = np.flatnonzero(np.diff(word, prepend=-1))
         words = word[first]
-        out = np.zeros(int(ends[-1] + 31 >> 5) + 1, np.uint64)
+        out = np.zeros(int(sizes.sum()) + 1, np.uint64)
         out[words] = np.bitwise_or.reduceat(window >> np.uint64(32), first)
         out[words + 1] |= np.bitwise_or.reduceat(window & np.uint64(0xFFFFFFFF), first)
-        return out[:-1].astype(">u4").tobytes(), starts[::BLOCK]
+        payload = out.astype(">u4").tobytes()
+        token = np.cumsum(counts) - counts
+        return [
+            (payload[4 * f : 4 * (f + size)], starts[t : t + n : BLOCK] - 32 * f)
+            for f, size, t, n in zip(firsts.tolist(), sizes.tolist(), token.tolist(), counts.tolist(), strict=True)
+        ]
 
     def decode(self, payloads: Sequence[bytes], offsets: Sequence[np.ndarray], counts: Sequence[int]) -> list[np.ndarray]:
         """The ids (uint32) of many payloads, given their blocks' offsets and their numbers of tokens."""

@@ -74,7 +74,7 @@ def write_token_files(documents: DataFrame, tokenizer: Tokenizer, end_id: int, p
 
     @F.pandas_udf("payload binary, blocks array<long>")
     def compress(ids: pd.Series) -> pd.DataFrame:
-        return pd.DataFrame([code.encode(np.frombuffer(x, "<u4")) for x in ids], columns=["payload", "blocks"])
+        return pd.DataFrame(code.encode([np.frombuffer(x, "<u4") for x in ids]), columns=["payload", "blocks"])
 
     n_tokens = (F.octet_length("ids") / 4).cast("long").alias("n_tokens")
     sizes = encoded.groupBy(F.col("range").alias("_range")).agg(F.sum(n_tokens).alias("_size"))

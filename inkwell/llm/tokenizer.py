@@ -19,13 +19,33 @@ REMEMBERED_WORDS = 1_000_000
 #: Characters given to the tokenizer library at once.
 _CALL_CHARS = 1 << 20
 _UNEVEN_SPACES = re.compile("^ |  | $|▁")
-#: Western letters, then punctuation without apostrophes: two words to a tokenizer that splits them, each with its own ids.
-_PLAIN = re.compile(r"([A-Za-zÀ-ÖØ-öø-ÿ]+)([!-&(-/:-@\[-`{-~]*)")
+#: Where a tokenizer that splits letters from marks does so anyway; apostrophes begin words of their own kind.
+_MARKS = r"!-&(-/:-@\[-`{-~"
+_AFTER_LETTER = re.compile(f"[{_MARKS}](?<=[a-zà-öø-ÿ].)")
+#: One word to such a tokenizer: Western letters only, or marks only.
+_PLAIN = re.compile(f"[a-zà-öø-ÿ]+|[{_MARKS}]+")
+#: Capitals whose lower case depends on their neighbours or takes two characters, and the start of special tokens.
+_CASE_MATTERS = ("Σ", "İ", "<|")
 _WORD_END = "</w>"
+#: New words encoded as one text.
+_CALL_WORDS = 2000
 #: The last tokenizer's loaded state; a Python worker serves many tasks, which then share the words it remembers.
 _LOADED: dict[tuple[str, bool], dict] = {}
 
 
+def _parts(texts: Iterable[str | None]) -> Iterator[list[str]]:
+    """Lists of consecutive texts with about _CALL_CHARS characters; null texts become empty."""
+    part, size = [], 0
+    for text in texts:
+        part.append(text or "")
+        size += len(part[-1])
+        if size >= _CALL_CHARS:
+            yield part
+            part, size = [], 0
+    if part:
+        yield part
+
+
 class Tokenizer:
     """A tokenizer file: ``.json`` for the tokenizers library, ``.model`` for sentencepiece.
 
@@ -59,6 +79,7 @@ class Tokenizer:
 
             self._library = sentencepiece.SentencePieceProcessor(model_proto=self.content)
             pieces = (self._library.id_to_piece(i) for i in range(self._library.get_piece_size()))
+            self._splits_marks = False
             self._by_word = self._library.normalize(" a  ﬁ ").replace("▁", " ").strip() == "a  ﬁ" and not any(
                 "▁" in piece.lstrip("▁") for piece in pieces
             )
@@ -72,7 +93,7 @@ class Tokenizer:
             self._by_word = self.drops_spaces
             self._ends = np.zeros(self._library.get_vocab_size(), bool)
             self._ends[[i for piece, i in self._library.get_vocab().items() if piece.endswith(_WORD_END)]] = True
-            # Plain words can be encoded in one call if letters and marks are words with an end each.
+            # Plain words can be encoded as one text if case is dropped and letters and marks are words with an end each.
             first, second = self._library.encode("Ab-,", add_special_tokens=False), self._library.encode("ab -,", add_special_tokens=False)
             self._splits_marks = self.drops_spaces and first.ids == second.ids and self._ends[first.ids].sum() == 2
 
@@ -84,30 +105,18 @@ class Tokenizer:
         return [np.array(ids, "<u4").tobytes() for ids in found]
 
     def _whole(self, texts: Iterable[str]) -> Iterator[bytes]:
-        held, size = [], 0
-        for text in texts:
-            held.append(text)
-            size += len(text)
-            if size >= _CALL_CHARS:
-                yield from self._call(held)
-                held, size = [], 0
-        if held:
-            yield from self._call(held)
+        for part in _parts(texts):
+            yield from self._call(part)
 
     def _learn(self, words: set[str]) -> None:
-        """Remember the ids of new words."""
-        plain = {}
-        if not self.is_model and self._splits_marks:
-            plain = {word: found.groups() for word in words if (found := _PLAIN.fullmatch(word))}
-            parts = {part for letters, marks in plain.values() for part in (letters.lower(), marks)} - {""}
-            if parts := [part for part in parts if part not in self._known]:
-                ids = np.frombuffer(self._call([" ".join(parts)])[0], "<u4")
-                ends = (4 * (np.flatnonzero(self._ends[ids]) + 1)).tolist()
-                joined = ids.tobytes()
-                self._known.update(zip(parts, (joined[a:b] for a, b in zip([0, *ends], ends, strict=False)), strict=True))
-            self._known[""] = b""
-            self._known.update({w: self._known[letters.lower()] + self._known[marks] for w, (letters, marks) in plain.items()})
-        others = [word for word in words if word not in plain]
+        """Remember the ids of new words; plain ones are encoded as one text and told apart by their ends."""
+        plain = [word for word in words if _PLAIN.fullmatch(word)] if self._splits_marks else []
+        for at in range(0, len(plain), _CALL_WORDS):
+            part = plain[at : at + _CALL_WORDS]
+            joined = self._call([" ".join(part)])[0]
+            ends = (4 * (np.flatnonzero(self._ends[np.frombuffer(joined, "<u4")]) + 1)).tolist()
+            self._known.update(zip(part, (joined[a:b] for a, b in zip([0, *ends], ends, strict=False)), strict=True))
+        others = list(words.difference(plain))
         self._known.update(zip(others, self._whole(others), strict=True))
 
     def _words(self, text: str) -> list[str] | None:
@@ -116,21 +125,18 @@ class Tokenizer:
             return None
         if self.is_model:
             return None if _UNEVEN_SPACES.search(text) else text.split(" ")
+        if self._splits_marks and not any(x in text for x in _CASE_MATTERS):
+            text = _AFTER_LETTER.sub(r" \g<0>", text.lower())
         return text.replace("\n", " ").split(" ")
 
     def encode(self, texts: Iterable[str | None]) -> Iterator[bytes]:
         """The ids of each text as little-endian unsigned 32-bit integers; a null text is empty."""
         if not hasattr(self, "_library"):
             self._load()
-        for text in texts:
-            words = self._words(text or "")
-            if words is None:
-                yield from self._whole([text or ""])
-                continue
-            ids = list(map(self._known.get, words))
-            if None in ids:
-                if len(self._known) > REMEMBERED_WORDS:
-                    self._known.clear()
-                self._learn({word for word in words if word not in self._known})
-                ids = map(self._known.__getitem__, words)
-            yield b"".join(ids)
+        for part in _parts(texts):
+            split = [self._words(text) for text in part]
+            if len(self._known) > REMEMBERED_WORDS:
+                self._known.clear()
+            self._learn(set().union(*filter(None, split)).difference(self._known))
+            for text, words in zip(part, split, strict=True):
+                yield from self._whole([text]) if words is None else [b"".join(map(self._known.__getitem__, words))]

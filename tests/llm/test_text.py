@@ -83,7 +83,7 @@ def test_huffman_round_trip(n, symbols):
     values, counts = np.unique(ids, return_counts=True)
     code = Code(code_lengths(dict(zip(values.tolist(), counts.tolist(), strict=True))) or {0: 1})
     parts = np.array_split(ids, 7)
-    packed = [code.encode(p) for p in parts]
+    packed = code.encode(parts)
     back = code.decode([p for p, _ in packed], [b for _, b in packed], [len(p) for p in parts])
     assert all((a == b).all() for a, b in zip(parts, back, strict=True))
 
