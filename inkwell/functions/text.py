@@ -1,4 +1,4 @@
-"""Text helpers: tokenizing and compiling a phrase lexicon into one regular expression."""
+"""Text helpers: tokens and word characters."""
 
 from __future__ import annotations
 
@@ -17,40 +17,3 @@ def tokens(text: Column) -> Column:
     """Lower-cased tokens without ASCII punctuation, split on white space; '' gives [], null gives null."""
     cleaned = F.regexp_replace(F.lower(text), ASCII_PUNCTUATION, "")
     return F.when(text.isNotNull(), F.array_remove(F.split(cleaned, WHITESPACE_RUN), ""))
-
-
-def _escape(ch: str) -> str:
-    """A character as a regex literal (ASCII symbols are backslash-escaped)."""
-    if ch.isalnum() or ch == " " or ord(ch) >= 128:
-        return ch
-    return "\\" + ch
-
-
-def phrase_pattern(terms: list[str]) -> str:
-    """Java regex matching any term, longest first, with word boundaries on both sides.
-
-    The terms are folded into a prefix tree: shared prefixes are written once
-    and a term that is a prefix of a longer one becomes an optional (greedy)
-    tail, so at each position the engine tries the longest continuation first
-    and backs off to a shorter term only if the longer one does not occur.
-    Scanning with ``regexp_extract_all`` then takes non-overlapping matches
-    left to right.
-    """
-    end = ""
-    trie: dict = {}
-    for term in terms:
-        if not term:
-            continue
-        node = trie
-        for ch in term:
-            node = node.setdefault(ch, {})
-        node[end] = {}
-
-    def emit(node: dict) -> str:
-        alts = [_escape(ch) + emit(node[ch]) for ch in sorted(k for k in node if k != end)]
-        if not alts:
-            return ""
-        body = alts[0] if len(alts) == 1 else "(?:" + "|".join(alts) + ")"
-        return "(?:" + body + ")?" if end in node else body
-
-    return f"(?<!{WORD_CHAR})({emit(trie)})(?!{WORD_CHAR})"

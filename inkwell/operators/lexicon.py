@@ -1,9 +1,9 @@
 """Lexicon scoring and weak labels for the headline corpus.
 
-The lexicon (a fixed word list) is compiled once into a single regular
-expression and a term -> valence map; both travel inside the plan, so scoring
-is one projection evaluated in every task with no join or shuffle. The
-lexicon's size is checked before it is compiled.
+Texts and terms are cut into the same parts: runs of word characters, and single
+other characters. A term can only occur where its first part does, so lines and
+terms are joined on that part; the terms found in a line are then taken from left
+to right. A lexicon of any size works, and Spark broadcasts a small one.
 """
 
 from __future__ import annotations
@@ -11,35 +11,69 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from inkwell.functions.text import phrase_pattern
+from inkwell.functions.text import WORD_CHAR
 
-MAX_TERMS = 100_000
+_PART = f"{WORD_CHAR}+|[^{WORD_CHAR[1:]}"
 
 
-class Lexicon:
-    """A compiled lexicon: regex pattern plus term -> valence lookup."""
+def _parts(text: Column) -> Column:
+    return F.regexp_extract_all(text, F.lit(_PART), F.lit(0))
 
-    def __init__(self, terms: list[str], valences: list[int]):
-        self.terms = terms
-        self.valences = valences
-        self.pattern = phrase_pattern(terms)
 
-    @classmethod
-    def from_table(cls, lexicon: DataFrame) -> Lexicon:
-        rows = lexicon.select("term", "valence").where(F.col("term").isNotNull()).limit(MAX_TERMS + 1).collect()
-        if len(rows) > MAX_TERMS:
-            raise ValueError(f"lexicon has more than {MAX_TERMS} terms")
-        return cls([r.term for r in rows], [int(r.valence) for r in rows])
+def _touches(a: Column, b: Column) -> Column:
+    """Whether two neighbouring parts both are, or both aren't, one at a word's edge: only then may a term end between them."""
+    return a.rlike(f"^{WORD_CHAR}") & ~b.rlike(f"^{WORD_CHAR}")
 
-    def valence_map(self) -> Column:
-        return F.map_from_arrays(F.lit(self.terms), F.lit(self.valences))
 
-    def score(self, text: Column) -> Column:
-        """Sum of valences of the terms taken left to right (longest first); 0 if none, null for null."""
-        found = F.regexp_extract_all(F.lower(text), F.lit(self.pattern), 1)
-        lookup = self.valence_map()
-        total = F.aggregate(found, F.lit(0).cast("long"), lambda acc, t: acc + F.coalesce(F.try_element_at(lookup, t), F.lit(0)).cast("long"))
-        return F.when(text.isNotNull(), total.cast("double"))
+def _terms(lexicon: DataFrame) -> DataFrame:
+    """first_part, term (its parts) and valence of each term that isn't empty."""
+    parts = lexicon.where(F.length("term") > 0).select(_parts(F.col("term")).alias("_term"), F.col("valence").alias("_valence"))
+    return parts.withColumn("_first", F.col("_term")[0])
+
+
+def _total(found: Column) -> Column:
+    """Sum of the valences of terms (start, -size, valence) in order, each beginning after the last one taken."""
+    nothing = F.struct(F.lit(0).alias("free"), F.lit(0).cast("long").alias("total"))
+
+    def take(state: Column, term: Column) -> Column:
+        taken = F.struct(
+            (term["start"] - term["minus_size"]).alias("free"), (state["total"] + term["valence"].cast("long")).alias("total")
+        )
+        return F.when(term["start"] >= state["free"], taken).otherwise(state)
+
+    return F.aggregate(F.array_sort(found), nothing, take, lambda state: state["total"].cast("double"))
+
+
+def with_lexicon_score(lines: DataFrame, lexicon: DataFrame, text: str = "headline_text") -> DataFrame:
+    """Add ``lexicon_score`` to distinct ``lines``: the sum of the valences of the terms in ``text``.
+
+    Case is ignored in the text. At each place the longest term counts, and the
+    search goes on after it; a term is no part of a longer word. The score is 0
+    without a term and null for a null text. ``lexicon`` has term and valence.
+    """
+    terms = _terms(lexicon)
+    longest = terms.agg(F.max(F.size("_term"))).first()[0] or 0
+    edge = F.array(F.lit(""))
+    parts = F.concat(edge, _parts(F.lower(F.col(text))), edge)
+    # Each window holds the part before a place and as many after it as the longest term and its next part need.
+    places = F.sequence(F.lit(1), F.size("_parts") - 1)
+    windows = F.transform(places, lambda i: F.slice("_parts", i, longest + 2))
+    placed = lines.withColumn("_parts", parts).select(*lines.columns, F.posexplode_outer(windows).alias("_start", "_window"))
+    size = F.size("_term")
+    before, last, after = F.col("_window")[0], F.element_at("_term", -1), F.get("_window", size + 1)
+    occurs = (
+        (F.slice("_window", 2, size) == F.col("_term"))
+        & ~_touches(before, F.col("_first"))
+        & ~_touches(after, last)
+    )
+    term = F.struct(F.col("_start").alias("start"), (-size).alias("minus_size"), F.col("_valence").alias("valence"))
+    return (
+        placed.withColumn("_first", F.get("_window", F.lit(1)))
+        .join(terms, "_first", "left")
+        .groupBy(*lines.columns)
+        .agg(F.collect_list(F.when(occurs, term)).alias("_found"))
+        .select(*lines.columns, F.when(F.col(text).isNotNull(), _total(F.col("_found"))).alias("lexicon_score"))
+    )
 
 
 def weak_label(score: Column) -> Column:
@@ -52,12 +86,12 @@ def distinct_lines(corpus: DataFrame) -> DataFrame:
     return corpus.select("line_no", "headline_text").distinct()
 
 
-def score_corpus(corpus: DataFrame, lexicon: Lexicon) -> DataFrame:
+def score_corpus(corpus: DataFrame, lexicon: DataFrame) -> DataFrame:
     """Distinct corpus lines with their lexicon score."""
-    return distinct_lines(corpus).withColumn("lexicon_score", lexicon.score(F.col("headline_text")))
+    return with_lexicon_score(distinct_lines(corpus), lexicon)
 
 
-def label_corpus(corpus: DataFrame, lexicon: Lexicon) -> DataFrame:
+def label_corpus(corpus: DataFrame, lexicon: DataFrame) -> DataFrame:
     """Distinct corpus lines with lexicon score and weak label."""
     scored = score_corpus(corpus, lexicon)
     return scored.withColumn("label", weak_label(F.col("lexicon_score")).cast("int"))

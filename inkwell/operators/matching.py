@@ -1,21 +1,19 @@
 """Match messy labels to dimension names by character edit distance.
 
-Only distinct labels are matched, and each label is compared with the whole
-dimension held as one array per chunk, so no (label, name) pair rows are ever
-materialised. A dimension of up to ``BROADCAST_ROWS`` names is one chunk that
-is broadcast (its size is counted first); a larger one is split into chunks
-and joined by chunk id, each label meeting every chunk once.
+Only distinct labels are matched. Labels that equal a name are settled by an
+equality join; each other label is compared with the names held as arrays in
+CHUNKS parts, so no (label, name) pair rows are made. The work is keyed by part
+and by label group, so it spreads over many tasks when the names are too many to
+be broadcast.
 """
 
 from __future__ import annotations
 
-import math
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-BROADCAST_ROWS = 20_000
-CHUNK_ROWS = 20_000
+CHUNKS = 8
+LABEL_GROUPS = 32
 
 
 def nearest_names(
@@ -37,15 +35,20 @@ def nearest_names(
     entries = dim.select(F.col(id_col).cast("int").alias("id"), F.col(name_col).alias("name")).where(
         F.col("name").isNotNull()
     )
-    n_entries = entries.count()
-    n_chunks = max(1, math.ceil(n_entries / CHUNK_ROWS))
-    chunks = entries.groupBy((F.pmod(F.hash("id", "name"), F.lit(n_chunks))).alias("_chunk")).agg(
-        F.collect_list(F.struct("id", "name")).alias("_names")
+    equal = entries.groupBy(F.col("name").alias("_label")).agg(F.min("id").alias("_equal_id"))
+    chunks = (
+        entries.groupBy(F.pmod(F.hash("id", "name"), F.lit(CHUNKS)).alias("_chunk"))
+        .agg(F.collect_list(F.struct("id", "name")).alias("_names"))
+        .withColumn("_group", F.explode(F.sequence(F.lit(0), F.lit(LABEL_GROUPS - 1))))
+    )
+    every_chunk = F.sequence(F.lit(0), F.lit(CHUNKS - 1))
+    spread = distinct_labels.join(equal, "_label", "left").select(
+        "_label",
+        "_equal_id",
+        F.pmod(F.hash("_label"), F.lit(LABEL_GROUPS)).alias("_group"),
+        F.explode(F.when(F.col("_equal_id").isNull(), every_chunk).otherwise(F.array(F.lit(-1)))).alias("_chunk"),
     )
-    if n_entries <= BROADCAST_ROWS:
-        chunks = F.broadcast(chunks)
-    spread = distinct_labels.withColumn("_chunk", F.explode(F.sequence(F.lit(0), F.lit(n_chunks - 1))))
-    best = F.array_min(
+    nearest = F.array_min(
         F.transform(
             "_names",
             lambda d: F.struct(
@@ -53,9 +56,13 @@ def nearest_names(
             ),
         )
     )
-    scored = spread.join(chunks, "_chunk").select("_label", best.alias("_best"))
-    if n_chunks > 1:
-        scored = scored.groupBy("_label").agg(F.min("_best").alias("_best"))
+    exact = F.struct(F.lit(0).alias("distance"), F.col("_equal_id").alias("id"), F.col("_label").alias("name"))
+    scored = (
+        spread.join(chunks, ["_chunk", "_group"], "left")
+        .groupBy("_label")
+        .agg(F.min(F.when(F.col("_equal_id").isNotNull(), exact).otherwise(nearest)).alias("_best"))
+        .where(F.col("_best").isNotNull())
+    )
     keep = F.lit(True) if max_distance is None else F.col("_best.distance") <= F.lit(max_distance)
     return scored.select(
         F.col("_label").alias(label_col),

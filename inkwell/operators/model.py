@@ -18,12 +18,12 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from inkwell.functions.text import tokens
-from inkwell.operators.vocabulary import VOCAB_SIZE, Vocabulary
+from inkwell.operators.vocabulary import UNKNOWN_ID, Vocabulary
 
 EPS = 1e-7
 
 
-def _id_features(size: int = VOCAB_SIZE) -> CountVectorizerModel:
+def _id_features(size: int) -> CountVectorizerModel:
     return CountVectorizerModel.from_vocabulary(
         [str(i) for i in range(size)], inputCol="_id_text", outputCol="features"
     )
@@ -71,7 +71,7 @@ def fit(train: DataFrame, ids_col: str, label_col: str, vocabulary: Vocabulary,
     )
     rows = train.where(F.col(ids_col).isNotNull() & F.col(label_col).isNotNull())
     data = _with_id_text(rows, ids_col).withColumn("_y", F.col(label_col).cast("double"))
-    pipeline = Pipeline(stages=[_id_features(), lr]).fit(data)
+    pipeline = Pipeline(stages=[_id_features(max(vocabulary.ids, default=UNKNOWN_ID) + 1), lr]).fit(data)
     return HeadlineModel(vocabulary, pipeline)
 
 

@@ -13,7 +13,6 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from inkwell.functions import full_name, title_case
-from inkwell.operators.sizing import broadcast_if_small
 
 SCORE = "headline_sentiment_score"
 LOCATION_SUBJECT_ID = 3
@@ -31,7 +30,7 @@ def state_mentions(subject_others: DataFrame, regions: DataFrame, case_insensiti
     spelled with 'of'; ``case_insensitive`` compares lower-cased names instead
     and reports the region's own spelling.
     """
-    names = broadcast_if_small(regions.select(F.col("region_name").alias("state")).distinct())
+    names = regions.select(F.col("region_name").alias("state")).distinct()
     locations = subject_others.where(F.col("subject_id") == LOCATION_SUBJECT_ID).select(
         "fact_id", title_case(F.col("subject")).alias("_title")
     )
@@ -83,7 +82,7 @@ def sentiment_by_desk(
         .agg(F.count(F.lit(1)).alias("mention_rows"), F.avg(SCORE).alias("mean_score"))
         .where(F.col("mention_rows") >= min_rows)
     )
-    names = broadcast_if_small(desks.select(F.col("news_desk_id").cast("int").alias("news_desk_id"), "news_desk"))
+    names = desks.select(F.col("news_desk_id").cast("int").alias("news_desk_id"), "news_desk")
     return per_desk.join(names, "news_desk_id").select("news_desk", "mention_rows", "mean_score")
 
 
@@ -129,9 +128,7 @@ def sentiment_by_top_people(subject_people: DataFrame, facts: DataFrame, k: int
 
 def state_map_data(by_state: DataFrame, regions: DataFrame) -> DataFrame:
     """State means joined to region attributes, without the off-map regions."""
-    attrs = broadcast_if_small(
-        regions.select(F.col("region_name").alias("state"), "postal_code", "region_fips", "division", "land_area_km2")
-    )
+    attrs = regions.select(F.col("region_name").alias("state"), "postal_code", "region_fips", "division", "land_area_km2")
     return (
         by_state.where(~F.col("state").isin(*OFF_MAP))
         .join(attrs, "state")
@@ -156,7 +153,7 @@ def newest_articles(facts: DataFrame, texts: DataFrame, desks: DataFrame, k: int
     order = [F.col("publication_date").desc(), F.col("fact_id").desc()]
     top = facts.where(F.col("publication_date").isNotNull()).select("fact_id", "publication_date", "news_desk_id")
     top = top.orderBy(*order).limit(k)
-    names = broadcast_if_small(desks.select(F.col("news_desk_id").cast("int").alias("news_desk_id"), "news_desk"))
+    names = desks.select(F.col("news_desk_id").cast("int").alias("news_desk_id"), "news_desk")
     heads = texts.select("fact_id", "headline")
     joined = top.join(heads, "fact_id", "left").join(names, "news_desk_id", "left")
     w = Window.orderBy(*order)
@@ -171,7 +168,7 @@ def location_name_matches(subject_others: DataFrame, regions: DataFrame) -> Data
         .agg(F.count(F.lit(1)).alias("mentions"))
         .withColumn("title_cased", title_case(F.col("stored_value")))
     )
-    names = broadcast_if_small(regions.select(F.col("region_name").alias("title_cased")).distinct()).withColumn(
+    names = regions.select(F.col("region_name").alias("title_cased")).distinct().withColumn(
         "region_name", F.col("title_cased")
     )
     return values.join(names, "title_cased", "left").select("stored_value", "title_cased", "region_name", "mentions")
@@ -193,7 +190,5 @@ def sentiment_by_section(facts: DataFrame, sections: DataFrame) -> DataFrame:
         .groupBy("section_name_id")
         .agg(F.count(F.lit(1)).alias("facts"), F.count(SCORE).alias("scored_facts"), F.avg(SCORE).alias("mean_score"))
     )
-    names = broadcast_if_small(
-        sections.select(F.col("section_name_id").cast("int").alias("section_name_id"), "section_name")
-    )
+    names = sections.select(F.col("section_name_id").cast("int").alias("section_name_id"), "section_name")
     return per_section.join(names, "section_name_id").select("section_name", "facts", "scored_facts", "mean_score")

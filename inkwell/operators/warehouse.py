@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from inkwell.functions import (
     blank_to_null,
     clean_page_number,
+    full_name,
     person_name_parts,
     publication_date,
     try_int,
@@ -160,6 +161,13 @@ def subject_people_table(keyed: DataFrame) -> DataFrame:
     )
 
 
+def person_names(articles: DataFrame) -> DataFrame:
+    """``full_name`` of each persons keyword of ``articles``, which need no fact ids."""
+    people = articles.select(F.explode(F.filter("a.keywords", lambda k: k["name"] == F.lit(PERSON_KIND))).alias("k"))
+    parts = person_name_parts(F.col("k.value"))
+    return people.select(full_name(*[parts[p] for p in ("first_name", "middle", "last_name", "qualifier")]).alias("full_name"))
+
+
 def subject_id_of(kind: Column) -> Column:
     """subject_id of a keyword kind (2 organizations, 3 glocations, 4 subject)."""
     expr = None

@@ -10,8 +10,6 @@ from pyspark.sql import functions as F
 
 from inkwell.functions import publication_date, publication_timestamp
 from inkwell.operators.articles import first_seen_articles
-from inkwell.operators.heavy_hitters import frequent_items
-from inkwell.operators.sizing import broadcast_if_small
 from inkwell.session import scratch_dir
 from inkwell.sources import search_pages as sp
 from inkwell.sources.tables import Tables
@@ -123,7 +121,7 @@ def search_hits(pages: DataFrame, regions: DataFrame) -> DataFrame:
         publication_timestamp(a["pub_date"]).alias("pub_ts"),
         F.explode(F.filter(a["keywords"], lambda k: k["name"] == "glocations")).alias("k"),
     ).select("article_id", "pub_ts", F.upper(F.trim(F.col("k.value"))).alias("state"))
-    states = broadcast_if_small(searched_states(regions))
+    states = searched_states(regions)
     return locations.join(states, "state", "left_semi").select("state", "article_id", "pub_ts").distinct()
 
 
@@ -178,12 +176,6 @@ def approx_distinct_articles_by_state(spark: SparkSession, folder: str) -> DataF
     )
 
 
-def top_frequent(values: DataFrame, col: str, k: int = 10, capacity: int = 2000) -> DataFrame:
-    """The ``k`` values with the largest estimated counts (ties by value)."""
-    est = frequent_items(values, col, capacity)
-    return est.orderBy(F.col("approx_count").desc(), F.col("value").asc()).limit(k)
-
-
 REVISED_FIELDS = ["word_count", "headline", "news_desk", "section_name", "type_of_material"]
 
 

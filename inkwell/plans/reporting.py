@@ -8,8 +8,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from inkwell.operators import reports as rp
-from inkwell.operators.heavy_hitters import frequent_items
+from inkwell.operators.articles import first_seen_articles
+from inkwell.operators.warehouse import person_names
 from inkwell.plans.scoring import ScoredTables, scored_tables
+from inkwell.sources import search_pages as sp
 from inkwell.sources.tables import Tables
 
 
@@ -83,12 +85,13 @@ def score_quantiles_by_state(spark: SparkSession, folder: str) -> DataFrame:
     return rp.score_quantiles_by_state(_mentions(spark, folder, s), s.scores)
 
 
-def approx_top_people(spark: SparkSession, folder: str, k: int = 10, capacity: int = 2000) -> DataFrame:
-    """Ten most mentioned people estimated in one pass with mergeable frequent-item summaries."""
-    names = rp.people_names(scored_tables(spark, folder).subject_people)
-    est = frequent_items(names, "full_name", capacity)
-    top = est.orderBy(F.col("approx_count").desc(), F.col("value").asc()).limit(k)
-    return top.select(F.col("value").alias("full_name"), "approx_count")
+def approx_top_people(spark: SparkSession, folder: str, k: int = 10, tracked: int = 20_000) -> DataFrame:
+    """Ten most mentioned people with estimated counts, from a sketch that tracks up to ``tracked`` names."""
+    pages = Tables(spark, folder).search_pages
+    documents = sp.usable_documents(pages, sp.article_fields("keywords"), print_keys=False)
+    names = person_names(first_seen_articles(documents)).where("full_name IS NOT NULL")
+    top = names.agg(F.call_function("approx_top_k", F.col("full_name"), F.lit(k), F.lit(tracked)).alias("top"))
+    return top.select(F.inline("top").alias("full_name", "n")).select("full_name", F.col("n").cast("double").alias("approx_count"))
 
 
 def all_reports(s: ScoredTables, regions: DataFrame, desks: DataFrame) -> dict[str, DataFrame]:

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from inkwell.functions.text import tokens
 from inkwell.operators import model as mdl
-from inkwell.operators.lexicon import Lexicon, distinct_lines, label_corpus, score_corpus, weak_label
+from inkwell.operators.lexicon import distinct_lines, label_corpus, score_corpus, weak_label, with_lexicon_score
 from inkwell.operators import sampling
 from inkwell.operators import vocabulary as vocab_ops
 from inkwell.operators.sampling import TRAIN, VALIDATION, balanced_sample
@@ -30,13 +30,13 @@ TEXT_FIELDS = ["headline", "abstract", "lead_paragraph"]
 def labelled_corpus(spark: SparkSession, folder: str) -> DataFrame:
     """Lexicon score and weak label of every distinct corpus line."""
     t = Tables(spark, folder)
-    return label_corpus(t.headline_corpus, Lexicon.from_table(t.lexicon))
+    return label_corpus(t.headline_corpus, t.lexicon)
 
 
 def lexicon_score_corpus(spark: SparkSession, folder: str) -> DataFrame:
     """Lexicon score of every distinct corpus line."""
     t = Tables(spark, folder)
-    return score_corpus(t.headline_corpus, Lexicon.from_table(t.lexicon))
+    return score_corpus(t.headline_corpus, t.lexicon)
 
 
 def weak_label_corpus(spark: SparkSession, folder: str) -> DataFrame:
@@ -51,9 +51,9 @@ def sentiment_by_outlet_year(spark: SparkSession, folder: str) -> DataFrame:
     """
     t = Tables(spark, folder)
     lines = t.headline_corpus.select("line_no", "publish_day", "outlet", "headline_text").distinct()
-    label = weak_label(Lexicon.from_table(t.lexicon).score(F.col("headline_text")))
+    label = weak_label(F.col("lexicon_score"))
     return (
-        lines.select("outlet", F.expr("publish_day div 10000").cast("int").alias("publication_year"), label.alias("label"))
+        with_lexicon_score(lines, t.lexicon).select("outlet", F.expr("publish_day div 10000").cast("int").alias("publication_year"), label.alias("label"))
         .groupBy("outlet", "publication_year")
         .agg(
             F.count(F.lit(1)).alias("headlines"),

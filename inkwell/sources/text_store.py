@@ -1,36 +1,27 @@
 """Keyed JSON text store: {article_id: {headline, abstract, lead_paragraph, web_url}}.
 
-Rows are grouped into buckets of bounded size and each bucket is written as
-one JSON object on one line, so no single object (or task) has to hold the
-whole store. Reading takes either that layout (one object per line) or files
-that each hold a single, possibly pretty-printed, object (``whole_files``).
+Each line of the written files is a JSON object with one key, so articles are
+written where they are and any number of tasks can read a file. Reading takes
+lines with any number of keys, or files that each hold a single, possibly
+pretty-printed, object (``whole_files``).
 """
 
 from __future__ import annotations
 
-import math
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 TEXT_FIELDS = ["headline", "abstract", "lead_paragraph", "web_url"]
-ROWS_PER_OBJECT = 50_000
 
 ENTRY = T.StructType([T.StructField(f, T.StringType()) for f in TEXT_FIELDS])
 STORE_SCHEMA = T.MapType(T.StringType(), ENTRY)
 
 
 def write_text_store(texts: DataFrame, path: str, key: str = "article_id") -> None:
-    """Write ``texts`` as keyed JSON objects (one per line, at most ROWS_PER_OBJECT keys each)."""
-    n = texts.count()
-    buckets = max(1, math.ceil(n / ROWS_PER_OBJECT))
-    entries = texts.select(
-        F.pmod(F.xxhash64(key), F.lit(buckets)).alias("_bucket"),
-        F.struct(F.col(key).alias("key"), F.struct(*[F.col(f) for f in TEXT_FIELDS]).alias("value")).alias("e"),
-    )
-    objects = entries.groupBy("_bucket").agg(F.to_json(F.map_from_entries(F.collect_list("e"))).alias("value"))
-    objects.select("value").write.mode("overwrite").text(path)
+    """Write each row of ``texts`` as a keyed JSON object on a line of its own."""
+    entry = F.create_map(F.col(key), F.struct(*TEXT_FIELDS))
+    texts.select(F.to_json(entry).alias("value")).write.mode("overwrite").text(path)
 
 
 def read_text_store(spark: SparkSession, path: str, key: str = "article_id", whole_files: bool = False) -> DataFrame:

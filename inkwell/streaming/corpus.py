@@ -1,24 +1,24 @@
 """Streaming weak labelling of corpus lines as they are delivered.
 
-Lines delivered twice are dropped by the stream's deduplication state on
-line_no; labelled lines go to an exactly-once Parquet sink, so a restart from
-the checkpoint neither loses nor repeats a line.
+Lines delivered twice are dropped by the stream's deduplication state on line_no.
+Each micro-batch writes its labelled lines to a folder of its own, which a repeated
+batch overwrites, so a restart from the checkpoint neither loses nor repeats a line.
 """
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
-from inkwell.operators.lexicon import Lexicon, weak_label
-from inkwell.streaming.common import run_available, use_rocksdb_state
+from inkwell.operators.lexicon import label_corpus
+from inkwell.streaming.common import batch_path, run_available, use_rocksdb_state
 
 
-def start_labelling(corpus_stream: DataFrame, lexicon: Lexicon, sink: str, checkpoint: str):
-    """Label what has arrived, dropping lines already labelled; exactly-once to ``sink``."""
+def start_labelling(corpus_stream: DataFrame, lexicon: DataFrame, sink: str, checkpoint: str):
+    """Label what has arrived, dropping lines already labelled; one folder in ``sink`` for each micro-batch."""
     use_rocksdb_state(corpus_stream.sparkSession)
     lines = corpus_stream.select("line_no", "headline_text").dropDuplicates(["line_no"])
-    scored = lines.withColumn("lexicon_score", lexicon.score(F.col("headline_text")))
-    labelled = scored.withColumn("label", weak_label(F.col("lexicon_score")).cast("int"))
-    writer = labelled.writeStream.format("parquet").option("path", sink).outputMode("append")
-    return run_available(writer, checkpoint)
+
+    def label(batch: DataFrame, batch_id: int) -> None:
+        label_corpus(batch, lexicon).write.mode("overwrite").parquet(batch_path(sink, batch_id))
+
+    return run_available(lines.writeStream.foreachBatch(label), checkpoint)

@@ -142,17 +142,6 @@ def test_approx_top_people_bounds(spark, folder):
             assert name in got
 
 
-def test_frequent_items_bound_with_small_capacity(spark):
-    from inkwell.operators.heavy_hitters import frequent_items
-
-    values = ["hot"] * 300 + ["warm"] * 120 + [f"v{i}" for i in range(600)]
-    df = spark.createDataFrame([(v,) for v in values], "x string").repartition(6)
-    est = {r.value: r.approx_count for r in frequent_items(df, "x", capacity=20).collect()}
-    bound = len(values) / 21
-    assert 300 - bound <= est["hot"] <= 300
-    assert 120 - bound <= est["warm"] <= 120
-
-
 def test_quantile_ranks_within_tolerance(spark, folder):
     s = scoring.scored_tables(spark, folder)
     mentions = reporting.rp.state_mentions(s.subject_others, Tables(spark, folder).regions)

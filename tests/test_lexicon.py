@@ -7,7 +7,7 @@ import regex
 from pyspark.sql import functions as F
 
 from inkwell.functions.text import tokens
-from inkwell.operators.lexicon import Lexicon, weak_label
+from inkwell.operators.lexicon import weak_label, with_lexicon_score
 from inkwell.sources.tables import read_table
 from tests.conftest import data_dir
 
@@ -38,9 +38,9 @@ def python_score(text, lexicon):
 
 
 def score_all(spark, texts, lexicon):
-    lex = Lexicon(list(lexicon), list(lexicon.values()))
+    terms = spark.createDataFrame(list(lexicon.items()), "term string, valence int")
     df = spark.createDataFrame([(i, t) for i, t in enumerate(texts)], "i int, t string")
-    return [r.s for r in df.select("i", lex.score(F.col("t")).alias("s")).orderBy("i").collect()]
+    return [r.s for r in with_lexicon_score(df, terms, "t").select("i", F.col("lexicon_score").alias("s")).orderBy("i").collect()]
 
 
 def test_longest_term_wins_and_resumes_after(spark):

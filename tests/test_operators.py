@@ -19,8 +19,7 @@ def test_nearest_name_ties_to_lowest_id(spark):
 def test_nearest_name_across_chunks(spark, monkeypatch):
     import inkwell.operators.matching as m
 
-    monkeypatch.setattr(m, "CHUNK_ROWS", 2)
-    monkeypatch.setattr(m, "BROADCAST_ROWS", 2)
+    monkeypatch.setattr(m, "CHUNKS", 3)
     dim = spark.createDataFrame([(i, n) for i, n in enumerate(["Apple", "Apply", "Maple", "Ample", "Pale"])], "id int, name string")
     labels = spark.createDataFrame([("Appl",), ("Mapl",), ("pale",)], "l string")
     got = {r.l: r.dimension_name for r in m.nearest_names(labels, "l", dim, "id", "name").collect()}

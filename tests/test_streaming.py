@@ -2,7 +2,6 @@
 
 import pytest
 
-from inkwell.operators.lexicon import Lexicon
 from inkwell.session import scratch_dir
 from inkwell.sources.warehouse import Warehouse
 from inkwell.streaming.common import landed_stream
@@ -19,7 +18,7 @@ def land(spark, path, rows, schema):
 
 def test_labelling_stream_drops_repeated_lines_across_restarts(spark):
     landing, sink, ckpt = (scratch_dir(spark, n) for n in ("t-land", "t-sink", "t-ckpt"))
-    lexicon = Lexicon(["good", "bad"], [2, -3])
+    lexicon = spark.createDataFrame([("good", 2), ("bad", -3)], "term string, valence int")
     # Made-up corpus lines; line 2 is delivered again in the second file.
     land(spark, landing, [(1, 20200101, "x", "Good day"), (2, 20200101, "x", "bad")], CORPUS)
     start_labelling(landed_stream(spark, "headline_corpus", landing, 1), lexicon, sink, ckpt)
