@@ -13,6 +13,8 @@ import numpy as np
 
 MAX_LENGTH = 20
 BLOCK = 256
+#: Ids packed at once, which bounds the memory that packing takes beside the longest text.
+_PACK_IDS = 1 << 20
 
 
 def code_lengths(counts: Mapping[int, int], limit: int = MAX_LENGTH) -> dict[int, int]:
@@ -55,6 +57,16 @@ class Code:
 
     def encode(self, texts: Sequence[np.ndarray]) -> list[tuple[bytes, np.ndarray]]:
         """For the ids of each text: their bits in whole 32-bit words, first bit highest, and the bit offset of each block."""
+        packed, part, size = [], [], 0
+        for ids in texts:
+            part.append(ids)
+            size += len(ids)
+            if size >= _PACK_IDS:
+                packed += self._pack(part)
+                part, size = [], 0
+        return packed + self._pack(part)
+
+    def _pack(self, texts: Sequence[np.ndarray]) -> list[tuple[bytes, np.ndarray]]:
         counts = np.array([len(ids) for ids in texts], np.int64)
         if not counts.sum():
             return [(b"", np.empty(0, np.int64)) for _ in texts]
