@@ -9,7 +9,7 @@ by partial aggregation, and only fixed-size tables are broadcast.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from inkwell.functions import full_name, title_case
@@ -136,6 +136,36 @@ def state_map_data(by_state: DataFrame, regions: DataFrame) -> DataFrame:
     )
 
 
+def state_sentiment_difference(mentions: DataFrame, facts: DataFrame) -> DataFrame:
+    """Welch's t value per state: scored articles that mention it against all other scored articles.
+
+    Sums are exact, in billionths of a score, so the others' sums are the totals less the state's.
+    """
+    units = F.round(F.col(SCORE) * 1e9).cast("decimal(10,0)")
+    scored = fact_scores(facts).where(F.col(SCORE).isNotNull()).select("fact_id", units.alias("_u"))
+    sums = [F.count(F.lit(1)).alias("n"), F.sum("_u").alias("s"), F.sum(F.col("_u") * F.col("_u")).alias("q")]
+    total = scored.agg(*sums).first()
+    own = mentions.select("fact_id", "state").distinct().join(scored, "fact_id").groupBy("state").agg(*sums)
+    others = own.withColumns({f"other_{c}": F.lit(total[c]) - F.col(c) for c in ("n", "s", "q")})
+
+    def error(n: Column, s: Column, q: Column) -> Column:
+        """Variance of a group's mean; null for fewer than two articles."""
+        squares = (n.cast("decimal(12,0)") * q - s * s).cast("double") / 1e18
+        return F.when(n > 1, squares / (n.cast("double") * n * (n - 1)))
+
+    columns = ["n", "s", "q"]
+    errors = error(*map(F.col, columns)) + error(*[F.col(f"other_{c}") for c in columns])
+    mean, other_mean = (F.try_divide(F.col(f"{p}s").cast("double"), F.col(f"{p}n")) / 1e9 for p in ("", "other_"))
+    return others.select(
+        "state",
+        F.col("n").alias("articles"),
+        mean.alias("mean_score"),
+        F.col("other_n").alias("other_articles"),
+        other_mean.alias("other_mean"),
+        F.when(errors > 0, (mean - other_mean) / F.sqrt(errors)).alias("t_value"),
+    )
+
+
 def sentiment_by_year(facts: DataFrame) -> DataFrame:
     """Facts, scored facts and mean score per publication year."""
     return facts.groupBy(F.year("publication_date").alias("publication_year")).agg(

@@ -85,6 +85,12 @@ def score_quantiles_by_state(spark: SparkSession, folder: str) -> DataFrame:
     return rp.score_quantiles_by_state(_mentions(spark, folder, s), s.scores)
 
 
+def state_sentiment_difference(spark: SparkSession, folder: str) -> DataFrame:
+    """Whether headlines of articles about a state differ in sentiment from all others, per state."""
+    s = scored_tables(spark, folder)
+    return rp.state_sentiment_difference(_mentions(spark, folder, s), s.scores)
+
+
 def approx_top_people(spark: SparkSession, folder: str, k: int = 10, tracked: int = 20_000) -> DataFrame:
     """Ten most mentioned people with estimated counts, from a sketch that tracks up to ``tracked`` names."""
     pages = Tables(spark, folder).search_pages

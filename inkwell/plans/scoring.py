@@ -9,7 +9,8 @@ from inkwell.operators.merge import merge_update
 from inkwell.plans import ingest
 from inkwell.session import scratch_dir
 from inkwell.sources import scores as sc
-from inkwell.sources.tables import Tables
+from inkwell.operators.score_runs import run_changes
+from inkwell.sources.tables import Tables, read_table
 from inkwell.sources.warehouse import (
     ARTICLE_IDS,
     ARTICLE_TEXT,
@@ -38,6 +39,11 @@ def read_score_exports(spark: SparkSession, folder: str) -> DataFrame:
     return sc.resolve_scores(valid)
 
 
+def score_run_changes(spark: SparkSession, folder: str) -> DataFrame:
+    """How each scoring run moved the scores of articles that an earlier run had scored."""
+    return run_changes(read_table(spark, folder, "score_runs"))
+
+
 def scores_by_fact(scores: DataFrame, article_ids: DataFrame) -> DataFrame:
     """Resolved scores keyed by fact_id; scores of unknown articles drop out."""
     return scores.join(article_ids.select("fact_id", "article_id"), "article_id").select(
