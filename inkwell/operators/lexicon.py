@@ -21,7 +21,7 @@ def _parts(text: Column) -> Column:
 
 
 def _touches(a: Column, b: Column) -> Column:
-    """Whether two neighbouring parts both are, or both aren't, one at a word's edge: only then may a term end between them."""
+    """Whether ``a`` is a run of word characters right beside ``b``, which is none; ``b`` can't be the edge of a term then."""
     return a.rlike(f"^{WORD_CHAR}") & ~b.rlike(f"^{WORD_CHAR}")
 
 
