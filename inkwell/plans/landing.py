@@ -1,6 +1,6 @@
 """Reports over the landed search pages: parsing, rejects, crawl health, search hits.
 
-Every function takes (spark, folder of landed tables) and returns a lazy DataFrame.
+Every function takes (spark, folder of landed tables) and returns a DataFrame.
 """
 
 from __future__ import annotations
@@ -10,9 +10,11 @@ from pyspark.sql import functions as F
 
 from inkwell.functions import publication_date, publication_timestamp
 from inkwell.operators.articles import first_seen_articles
+from inkwell.plans import ingest
 from inkwell.session import scratch_dir
 from inkwell.sources import search_pages as sp
 from inkwell.sources.tables import Tables
+from inkwell.sources.warehouse import Warehouse
 
 HOUSE_SOURCE = "The Morning Ledger"
 SINCE = "2000-01-01"
@@ -27,8 +29,11 @@ def read_search_pages(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def reject_bad_pages(spark: SparkSession, folder: str) -> DataFrame:
-    """Every landed fetch that cannot be loaded, with its reason."""
-    return sp.rejected_fetches(Tables(spark, folder).search_pages)
+    """Every landed fetch that cannot be loaded, with its reason, as stored in a fresh quarantine table."""
+    warehouse = Warehouse(spark, scratch_dir(spark, "warehouse"))
+    ingest.write_quarantine(Tables(spark, folder).search_pages, warehouse)
+    fetches = warehouse.read(ingest.QUARANTINE).where(F.col("position").isNull())  # the others are single documents
+    return fetches.drop("position")
 
 
 def fetch_summary(pages: DataFrame) -> DataFrame:

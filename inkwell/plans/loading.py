@@ -1,8 +1,9 @@
 """Warehouse tables and load checks, as (spark, folder of landed tables) functions.
 
-The table functions return the rows a load would write; the load itself
-(``ingest_search_pages``) writes them into a fresh warehouse folder under the
-session's shared checkpoint folder.
+``build_facts``, ``build_subject_others``, ``build_article_text`` and
+``build_article_ids`` write their table into a fresh warehouse folder under the
+session's shared checkpoint folder and return what is stored, as does the whole
+load (``ingest_search_pages``).
 """
 
 from __future__ import annotations
@@ -26,11 +27,13 @@ from inkwell.sources.tables import Tables
 from inkwell.sources.text_store import read_text_store, write_text_store
 from inkwell.sources.warehouse import (
     ARTICLE_IDS,
+    ARTICLE_TEXT,
     AUTHORS,
     FACTS,
     SUBJECT_OTHERS,
     SUBJECT_PEOPLE,
     Warehouse,
+    conform,
 )
 
 
@@ -48,14 +51,21 @@ def extract_articles(spark: SparkSession, folder: str) -> DataFrame:
     return extract(sp.usable_documents(Tables(spark, folder).search_pages, sp.ID_SCHEMA, print_keys=False))
 
 
+def _stored(spark: SparkSession, folder: str, table: str, written: list[str] | None = None) -> DataFrame:
+    """Write the ``written`` tables (default: all) into a fresh warehouse; the rows stored in ``table``."""
+    warehouse = new_warehouse(spark)
+    ingest.write(_batch(spark, folder), warehouse, written)
+    return conform(warehouse.read_declared(table), table)
+
+
 def build_article_ids(spark: SparkSession, folder: str) -> DataFrame:
-    """Warehouse rows linking each fact id to its article id."""
-    return _batch(spark, folder).tables[ARTICLE_IDS]
+    """Stored rows linking each fact id to its article id, written after all other tables."""
+    return _stored(spark, folder, ARTICLE_IDS)
 
 
 def build_facts(spark: SparkSession, folder: str) -> DataFrame:
-    """Warehouse fact rows: cleaned counts, date, print placement and dimension ids per article."""
-    return _batch(spark, folder).tables[FACTS]
+    """Stored fact rows, partitioned by year: cleaned counts, date, print placement and dimension ids per article."""
+    return _stored(spark, folder, FACTS, [FACTS])
 
 
 def build_authors(spark: SparkSession, folder: str) -> DataFrame:
@@ -69,13 +79,15 @@ def build_subject_people(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def build_subject_others(spark: SparkSession, folder: str) -> DataFrame:
-    """Warehouse rows of subject, organization and location keywords."""
-    return _batch(spark, folder).tables[SUBJECT_OTHERS]
+    """Stored rows of subject, organization and location keywords, partitioned by subject_id."""
+    return _stored(spark, folder, SUBJECT_OTHERS, [SUBJECT_OTHERS])
 
 
 def build_article_text(spark: SparkSession, folder: str) -> DataFrame:
-    """Text fields of each article, kept for scoring."""
-    return article_text_table(_keyed(spark, folder))
+    """Stored text fields of each article, kept for scoring."""
+    warehouse = new_warehouse(spark)
+    warehouse.append(ARTICLE_TEXT, article_text_table(_keyed(spark, folder)))
+    return warehouse.read(ARTICLE_TEXT)
 
 
 def quality_gate(spark: SparkSession, folder: str) -> DataFrame:

@@ -1,6 +1,7 @@
 """Whole jobs on the smallest landed tables: reruns, merges, round trips, estimates."""
 
 import math
+import os
 from collections import Counter
 
 import pytest
@@ -12,7 +13,7 @@ from inkwell.plans.scoring import apply_scores, stored_scores
 from inkwell.session import scratch_dir
 from inkwell.sources import scores as sc
 from inkwell.sources.tables import Tables
-from inkwell.sources.warehouse import ARTICLE_IDS, FACTS, Warehouse
+from inkwell.sources.warehouse import ARTICLE_IDS, FACTS, LOAD_ORDER, Warehouse
 from tests.conftest import data_dir
 
 SMALL = "sf0.001"
@@ -40,6 +41,20 @@ def test_load_twice_adds_nothing(spark, folder):
     assert stored == ids
 
 
+def test_built_tables_are_stored(spark, folder):
+    def files(rows):
+        assert rows.count() > 0
+        return rows.inputFiles()
+
+    assert all("/facts/publication_year=" in f for f in files(loading.build_facts(spark, folder)))
+    assert all("/subject_others/subject_id=" in f for f in files(loading.build_subject_others(spark, folder)))
+    assert all("/article_text/" in f for f in files(loading.build_article_text(spark, folder)))
+    assert all("/quarantine/" in f for f in files(landing.reject_bad_pages(spark, folder)))
+    root = files(loading.build_article_ids(spark, folder))[0].removeprefix("file://").rsplit("/", 2)[0]
+    done = {table: os.path.getmtime(f"{root}/{table}/_SUCCESS") for table in LOAD_ORDER}
+    assert max(done, key=done.get) == ARTICLE_IDS
+
+
 def test_incremental_ids_continue_after_stored_maximum(spark, folder):
     out = loading.incremental_ingest(spark, folder).collect()
     ids = sorted(r.fact_id for r in out)
