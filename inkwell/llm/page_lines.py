@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import re
+from collections import Counter
 from html.parser import HTMLParser
 
 ARTICLE, OTHER, FURNITURE = "article", "other", "furniture"
@@ -27,16 +28,28 @@ _NAMES = frozenset(
 )
 
 
+#: Place of lines in an article inside furniture: how many elements of furniture are around it, and its number.
+_Wrapped = tuple[int, int]
+
+
+def _is_furniture(tag: str, attributes: dict[str, str | None]) -> bool:
+    if tag in ("html", "body"):
+        return False
+    names = re.split(r"[^a-z]+", f"{attributes.get('class') or ''} {attributes.get('id') or ''}".lower())
+    return tag in _FURNITURE or attributes.get("role") in _ROLES or not _NAMES.isdisjoint(names)
+
+
 class _Reader(HTMLParser):
-    """Collects lines. ``open`` holds the open elements with the place outside each of them."""
+    """Collects lines. ``open`` holds the open elements with their attributes and the place outside each of them."""
 
     def __init__(self) -> None:
         super().__init__(convert_charrefs=True)
-        self.lines: list[tuple[str, str]] = []
+        self.lines: list[tuple[str | _Wrapped, str]] = []
         self.text: list[str] = []
-        self.place = OTHER
+        self.place: str | _Wrapped = OTHER
+        self.wrapped = 0
         self.silent = 0
-        self.open: list[tuple[str, str]] = []
+        self.open: list[tuple[str, dict[str, str | None], str | _Wrapped]] = []
         self.counts: dict[str, int] = {}
 
     def end_line(self) -> None:
@@ -44,21 +57,25 @@ class _Reader(HTMLParser):
             self.lines.append((self.place, line))
         self.text.clear()
 
-    def move_to(self, place: str) -> None:
+    def move_to(self, place: str | _Wrapped) -> None:
         if place != self.place:
             self.end_line()
             self.place = place
 
-    def place_in(self, tag: str, attributes: dict[str, str | None]) -> str:
-        if tag in ("article", "main") or attributes.get("role") in ("article", "main"):
-            return ARTICLE if self.place != FURNITURE or tag == "main" or not self.counts.get("article") else self.place
-        if tag in ("html", "body") or self.place == FURNITURE:
+    def place_in(self, tag: str, attributes: dict[str, str | None]) -> str | _Wrapped:
+        in_article = self.place not in (OTHER, FURNITURE)
+        if tag == "main" or attributes.get("role") == "main":
+            return ARTICLE
+        if tag == "article" or attributes.get("role") == "article":
+            if self.place != FURNITURE:
+                return self.place if in_article else ARTICLE
+            if any(outside not in (OTHER, FURNITURE) for _, _, outside in self.open):
+                return FURNITURE  # such as a reader's comment below an article
+            self.wrapped += 1
+            return sum(_is_furniture(outer, given) for outer, given, _ in self.open), self.wrapped
+        if self.place == FURNITURE or (tag == "header" and in_article):  # an article's own heading
             return self.place
-        names = re.split(r"[^a-z]+", f"{attributes.get('class') or ''} {attributes.get('id') or ''}".lower())
-        heading = tag == "header" and self.place == ARTICLE  # an article's own heading
-        if (tag in _FURNITURE and not heading) or attributes.get("role") in _ROLES or not _NAMES.isdisjoint(names):
-            return FURNITURE
-        return self.place
+        return FURNITURE if _is_furniture(tag, attributes) else self.place
 
     def handle_starttag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
         if tag in _BLOCKS:
@@ -68,10 +85,12 @@ class _Reader(HTMLParser):
             self.text.append(" ")
         if tag in _VOID:
             return
-        self.open.append((tag, self.place))
+        attributes = dict(attrs)
+        place = self.place_in(tag, attributes)
+        self.open.append((tag, attributes, self.place))
         self.counts[tag] = self.counts.get(tag, 0) + 1
         self.silent += tag in _SILENT
-        self.move_to(self.place_in(tag, dict(attrs)))
+        self.move_to(place)
 
     def handle_endtag(self, tag: str) -> None:
         if tag in _BLOCKS:
@@ -81,7 +100,7 @@ class _Reader(HTMLParser):
     def leave(self, tag: str) -> None:
         """Close the innermost open ``tag`` and what was left open inside it; a stray end tag does nothing."""
         while self.counts.get(tag):
-            inner, outside = self.open.pop()
+            inner, _, outside = self.open.pop()
             self.counts[inner] -= 1
             self.silent -= inner in _SILENT
             self.move_to(outside)
@@ -93,6 +112,23 @@ class _Reader(HTMLParser):
             self.text.append(data)
 
 
+def _wrapped_articles(lines: list[tuple[str | _Wrapped, str]]) -> int | None:
+    """How deep in furniture the page's own articles stand; None if those in furniture are teasers or comments.
+
+    A name such as "with-sidebar" can belong to a wrapper around the whole page. So
+    a page without any other article has its own in furniture if one of them is
+    longer than all loose text; those with the least furniture around them count.
+    """
+    if any(place == ARTICLE for place, _ in lines):
+        return None
+    sizes: Counter[str | _Wrapped] = Counter()
+    for place, text in lines:
+        sizes[place] += len(text)
+    depth = min((place[0] for place in sizes if isinstance(place, tuple)), default=None)
+    longest = max((n for place, n in sizes.items() if isinstance(place, tuple) and place[0] == depth), default=0)
+    return depth if longest > sizes[OTHER] else None
+
+
 def page_lines(html: str | None) -> list[tuple[str, str]]:
     """(place, text) of every block of text, white space collapsed, in page order.
 
@@ -104,4 +140,10 @@ def page_lines(html: str | None) -> list[tuple[str, str]]:
     reader.feed(html or "")
     reader.close()
     reader.end_line()
-    return reader.lines
+    if not reader.wrapped:
+        return reader.lines
+    own = _wrapped_articles(reader.lines)
+    return [
+        ((ARTICLE if place[0] == own else FURNITURE) if isinstance(place, tuple) else place, text)
+        for place, text in reader.lines
+    ]

@@ -77,6 +77,17 @@ def test_page_lines_of_broken_html():
     assert page_lines(None) == page_lines("") == []
 
 
+def test_article_in_a_wrapper_named_like_furniture():
+    story = "<article><header><h1>Title</h1></header><p>A long story</p><div id=comments><article>Reader</article></div></article>"
+    teaser = "<aside><article>Another story, told at length</article></aside>"
+    lines = [(ARTICLE, "Title"), (ARTICLE, "A long story"), (FURNITURE, "Reader")]
+    other = (FURNITURE, "Another story, told at length")
+    assert page_lines(f"<p>Skip</p><div class='layout with-sidebar'>{teaser}{story}</div>") == [(OTHER, "Skip"), other, *lines]
+    assert page_lines(story + teaser) == [*lines, other]
+    comments = "<div id=comments><article>Nice</article><article>Thanks</article></div>"
+    assert page_lines(f"<p>Loose story</p>{comments}") == [(OTHER, "Loose story"), (FURNITURE, "Nice"), (FURNITURE, "Thanks")]
+
+
 @pytest.mark.parametrize(("n", "symbols"), [(0, 1), (1, 1), (700, 3), (20_000, 49_000)])
 def test_huffman_round_trip(n, symbols):
     ids = (np.random.default_rng(1).zipf(1.3, n) % symbols).astype(np.uint32)
