@@ -1,25 +1,34 @@
 """Main text of web pages by differencing each page with its nearest neighbours on the same host.
 
-Pages of a host are ordered by URL path, and each is aligned with the page before
-and after it by the longest common subsequence of their lines. Lines they share
-are the site's template and go. Menus, adverts and footers count as shared when
+Pages of a host are ordered by URL path, and each is aligned with the nearest page
+before and after it that has another article, by the longest common subsequence of
+their lines. Copies and revisions of a page are passed over, however many there are.
+Lines the others share are the site's template and go. Menus, adverts and footers count as shared when
 both pages have one in that place, whatever its words. Lines of a declared
 article are never template: two copies of an article share them rightly.
 """
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Iterable, Sequence
+from itertools import zip_longest
 
 import pandas as pd
 import xxhash
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from inkwell.llm.page_lines import ARTICLE, FURNITURE, OTHER, page_lines
 from inkwell.operators.ranking import consecutive_ids
+from inkwell.session import scratch_dir
 
 _ANY_FURNITURE = -1
+#: A line's number has its length in the low bits.
+_LENGTH = 0xFFFF
+#: Pages without a declared article are copies if they share this part of the shorter one's text.
+COPY_SHARE = 0.7
+#: Rows of one task when runs of copies are looked for.
+_STRETCH = 100_000
 _HOST = "^[A-Za-z][A-Za-z0-9+.-]*://([^/?#]*)([^?#]*)"
 
 
@@ -47,17 +56,30 @@ def common_subsequence(a: Sequence, b: Sequence) -> list[tuple[int, int]]:
     return pairs[::-1]
 
 
-def template_lines(lines: Sequence[int], neighbours: Sequence[Sequence[int] | None], declared: bool) -> list[int]:
+def _size(lines: Iterable[int]) -> int:
+    """Characters of the ordinary lines among ``lines``."""
+    return sum(line & _LENGTH for line in lines if line != _ANY_FURNITURE)
+
+
+def is_copy(lines: Sequence[int], other: Sequence[int], shared: Sequence[int] | None = None) -> bool:
+    """Whether two pages have the same article, up to some changed lines. ``shared`` has the places they share, if known."""
+    if shared is None:
+        shared = [i for i, _ in common_subsequence(lines, other)]
+    return _size(lines[i] for i in shared) >= max(COPY_SHARE * min(_size(lines), _size(other)), 1)
+
+
+def template_lines(
+    lines: Sequence[int], neighbours: Sequence[Sequence[int] | None], declared: bool, others_declared: Sequence[bool | None] = ()
+) -> list[int]:
     """Places of ``lines`` that a neighbour shares.
 
-    Without a declared article, a neighbour that shares every ordinary line is a
-    copy of the page, which shows nothing about the template.
+    If neither page declares its article, a neighbour that is a copy of the page
+    shows nothing about the template.
     """
-    ordinary = sum(line != _ANY_FURNITURE for line in lines)
     found: set[int] = set()
-    for other in neighbours:
+    for other, other_declared in zip_longest(neighbours, others_declared):
         shared = [i for i, _ in common_subsequence(lines, other)] if other is not None else []
-        if declared or sum(lines[i] != _ANY_FURNITURE for i in shared) < max(ordinary, 1):
+        if declared or other_declared or (shared and not is_copy(lines, other, shared)):
             found.update(shared)
     return sorted(found)
 
@@ -66,7 +88,7 @@ def _signature(html: str | None) -> tuple[list[int], bool]:
     """One number for each line outside a declared article, and whether there is one."""
     lines = page_lines(html)
     keys = [
-        _ANY_FURNITURE if place == FURNITURE else xxhash.xxh64_intdigest(text) >> 1
+        _ANY_FURNITURE if place == FURNITURE else xxhash.xxh64_intdigest(text) >> 1 & ~_LENGTH | min(len(text), _LENGTH)
         for place, text in lines
         if place != ARTICLE
     ]
@@ -88,6 +110,37 @@ def _article(html: str | None, template: Sequence[int] | None) -> str:
     return "\n\n".join(text for i, (place, text) in enumerate(lines) if i not in shared and place == wanted)
 
 
+def _beyond_copies(placed: DataFrame) -> DataFrame:
+    """place, and the places ``left`` and ``right`` of the run of copies that it stands in.
+
+    Runs are followed in stretches of places, so one of any length is spread over
+    tasks; only one row for each stretch is then put in order.
+    """
+
+    @F.pandas_udf("boolean")
+    def copy(lines: pd.Series, other: pd.Series) -> pd.Series:
+        return pd.Series([is_copy(a, b) for a, b in zip(lines, other, strict=True)], dtype=bool)
+
+    loose = placed.where(~F.col("declared"))
+    last = loose.select((F.col("place") + 1).alias("place"), F.col("host").alias("_host"), F.col("lines").alias("_lines"))
+    again = loose.join(last, "place").where(F.col("host") == F.col("_host")).where(copy("lines", "_lines"))
+    path = scratch_dir(placed.sparkSession, "page-runs")
+    starts = placed.select("place").join(again.select("place", F.lit(True).alias("again")), "place", "left")
+    starts.select("place", F.when(F.col("again").isNull(), F.col("place")).alias("start")).write.parquet(path)
+    stored = placed.sparkSession.read.parquet(path).withColumn("stretch", F.floor(F.col("place") / _STRETCH))
+
+    so_far = Window.partitionBy("stretch").orderBy("place").rowsBetween(Window.unboundedPreceding, 0)
+    to_come = Window.partitionBy("stretch").orderBy(F.desc("place")).rowsBetween(Window.unboundedPreceding, -1)
+    earlier = Window.orderBy("stretch").rowsBetween(Window.unboundedPreceding, -1)
+    later = Window.orderBy(F.desc("stretch")).rowsBetween(Window.unboundedPreceding, -1)
+    ends = stored.groupBy("stretch").agg(F.max("start").alias("last"), F.min("start").alias("first"))
+    ends = ends.select("stretch", F.max("last").over(earlier).alias("earlier"), F.min("first").over(later).alias("later"))
+    found = stored.select("place", "stretch", F.max("start").over(so_far).alias("start"), F.min("start").over(to_come).alias("next"))
+    return found.join(F.broadcast(ends), "stretch").select(
+        "place", (F.coalesce("start", "earlier") - 1).alias("left"), F.coalesce("next", "later").alias("right")
+    )
+
+
 def extract_main_text(pages: DataFrame) -> DataFrame:
     """page_id, url and text (the main text, paragraphs joined by empty lines), one row for each input row.
 
@@ -108,24 +161,28 @@ def extract_main_text(pages: DataFrame) -> DataFrame:
         .select("page", "host", "path", "s.*")
     )
     placed = consecutive_ids(signed, ["host", "path", "page"], "place")
-    beside = placed.select("place", F.struct("page", "host", "lines").alias("beside"))
+    beside = placed.select("place", F.struct("page", "host", "lines", "declared").alias("beside"))
     near = (
-        placed.join(beside.select((F.col("place") + 1).alias("place"), F.col("beside").alias("before")), "place", "left")
-        .join(beside.select((F.col("place") - 1).alias("place"), F.col("beside").alias("after")), "place", "left")
+        placed.join(_beyond_copies(placed), "place")
+        .join(beside.select(F.col("place").alias("left"), F.col("beside").alias("before")), "left", "left")
+        .join(beside.select(F.col("place").alias("right"), F.col("beside").alias("after")), "right", "left")
     )
 
-    def lines_of(side: str) -> Column:
+    def of(side: str, what: str) -> Column:
         other = F.col(side)
-        return F.when((other["host"] == F.col("host")) & (other["page"] != F.col("page")), other["lines"])
+        return F.when((other["host"] == F.col("host")) & (other["page"] != F.col("page")), other[what])
 
     @F.pandas_udf("array<int>")
-    def template(lines: pd.Series, before: pd.Series, after: pd.Series, declared: pd.Series) -> pd.Series:
-        rows = zip(lines, before, after, declared, strict=True)
-        return pd.Series([template_lines(x, (b, a), d) for x, b, a, d in rows], dtype=object)
-
-    templates = near.select(
-        F.col("page").alias("_page"), template("lines", lines_of("before"), lines_of("after"), "declared").alias("_template")
-    ).dropDuplicates(["_page"])
+    def template(
+        lines: pd.Series, declared: pd.Series, before: pd.Series, after: pd.Series, first: pd.Series, second: pd.Series
+    ) -> pd.Series:
+        rows = zip(lines, declared, before, after, first, second, strict=True)
+        return pd.Series([template_lines(x, (b, a), d, (f is True, s is True)) for x, d, b, a, f, s in rows], dtype=object)
+
+    sides = [of(side, what) for what in ("lines", "declared") for side in ("before", "after")]
+    templates = near.select(F.col("page").alias("_page"), template("lines", "declared", *sides).alias("_template")).dropDuplicates(
+        ["_page"]
+    )
 
     @F.pandas_udf("string")
     def article(html: pd.Series, gone: pd.Series) -> pd.Series:

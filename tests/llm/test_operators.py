@@ -184,6 +184,20 @@ def test_main_text(spark):
     ]
 
 
+@pytest.mark.parametrize("stretch", [2, 100_000])
+def test_revisions_show_no_template(spark, monkeypatch, stretch):
+    monkeypatch.setattr(main_text, "_STRETCH", stretch)
+    story = [f"Paragraph {i} of a story that was revised" for i in range(9)]
+    texts = [[*story[:i], f"Changed line {i}", *story[i + 1 :]] for i in range(6)] + [["Quite another story"]]
+    rows = [
+        (i, f"http://a.example/{i}", "".join(f"<p>{line}</p>" for line in ["Site name", *text, "Contact us"]))
+        for i, text in enumerate(texts)
+    ]
+    pages = spark.createDataFrame(rows, "page_id long, url string, html string")
+    found = {r.page_id: r.text for r in main_text.extract_main_text(pages).collect()}
+    assert found == {i: "\n\n".join(text) for i, text in enumerate(texts)}
+
+
 def test_pipeline(spark):
     folder = os.path.join(os.environ["TEST_DATA_DIR"], "sf0.001")
     done = corpus_pipeline.run(spark, folder)
