@@ -8,6 +8,7 @@ and Myers' bit-parallel edit distance decides there.
 from __future__ import annotations
 
 import re
+from bisect import bisect_right
 from collections.abc import Callable, Iterator
 
 import ahocorasick
@@ -72,16 +73,18 @@ class ItemFinder:
     def find(self, text: str) -> list[tuple[int | None, int]]:
         """(item id, distance) of every item within its edits of some part of ``text``."""
         found: dict[int, int] = {}
-        tried: dict[int, int] = {}
+        tried: dict[int, list[int]] = {}
         for at, places in self.pieces.iter(text):
             for number, end in places:
                 _, item, edits = self.items[number]
                 start = max(0, at + 1 - end - edits)
                 # Pieces of one occurrence point to starts at most 2 * edits apart; one look covers them all.
-                if found.get(number) == 0 or start <= tried.get(number, -1):
+                looks = tried.setdefault(number, [])
+                after = bisect_right(looks, start)
+                if found.get(number) == 0 or (after and start <= looks[after - 1] + 2 * edits):
                     continue
+                looks.insert(after, start)
                 window = text[start : start + len(item) + 4 * edits]
-                tried[number] = start + 2 * edits if edits else start
                 distance = 0 if item in window else best_match(item, window)[0]
                 if distance <= edits:
                     found[number] = min(distance, found.get(number, distance))

@@ -45,6 +45,13 @@ def test_items_are_found_up_to_their_edits_and_no_further():
         assert {key for key, _ in ItemFinder(items, 0.06).find(text)} == expected
 
 
+def test_an_item_that_repeats_a_phrase_is_found():
+    phrase, rest = "the quick brown fox ", "jumped over the dogs"
+    edited = phrase.replace("quick", "quack")
+    finder = ItemFinder([(1, phrase + phrase + rest)], 0.04)
+    assert finder.find("z" * 50 + edited + phrase + rest + "z" * 50) == [(1, 1)]
+
+
 def test_common_subsequence_is_longest():
     rng = random.Random(6)
     for _ in range(500):
