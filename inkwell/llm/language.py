@@ -150,17 +150,17 @@ class LanguageModel:
 
 
 def _word_counts(labelled: DataFrame, limit: int) -> DataFrame:
-    """lang, word, n over about ``limit`` documents of each language, chosen by a hash of the text."""
-    sizes = labelled.groupBy("lang").agg(F.count(F.lit(1)).alias("_n"))
+    """lang, word, n over about ``limit`` distinct texts of each language, chosen by their hash."""
+    sizes = labelled.groupBy("lang").agg(F.count_distinct(F.xxhash64("text")).alias("_n"))
     chance = F.shiftrightunsigned(F.xxhash64("text"), 11) / F.lit(float(1 << 53))
-    chosen = labelled.join(sizes, "lang").where(chance * F.col("_n") < limit)
+    chosen = labelled.join(sizes, "lang").where(chance * F.col("_n") < limit).select("lang", "text").distinct()
 
     def words(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
             found = batch.assign(word=[words_of(t) for t in batch["text"]])[["lang", "word"]].explode("word").dropna()
             yield found.groupby(["lang", "word"], as_index=False).size().rename(columns={"size": "n"})
 
-    return chosen.select("lang", "text").mapInPandas(words, "lang string, word string, n long").groupBy("lang", "word").agg(
+    return chosen.mapInPandas(words, "lang string, word string, n long").groupBy("lang", "word").agg(
         F.sum("n").alias("n")
     )
 

@@ -155,6 +155,12 @@ def test_language(spark, docs, nothing):
     assert {r.lang_pred for r in language.identify(docs, None).collect()} == {"und"}
 
 
+def test_languages_learn_from_distinct_texts(spark):
+    copies = [(lang, text) for lang, text in (("en", "the garden"), ("de", "der Garten"), ("fr", "le jardin")) for _ in range(500)]
+    words = language._word_counts(spark.createDataFrame(copies, "lang string, text string"), 1).collect()
+    assert {r.lang for r in words} == {"en", "de", "fr"} and {r.n for r in words} == {1}
+
+
 def test_repeated_lines(spark, nothing):
     base = [f"w{i}" for i in range(70)]
     near = [*base[:30], "other", *base[31:]]
