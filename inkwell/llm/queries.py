@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from inkwell.llm import (
     decontamination,
+    hard_negatives,
     language,
     main_text,
     mixing,
@@ -21,18 +22,22 @@ from inkwell.llm import (
     sharding,
     similar_lines,
     simhash,
+    token_alignment,
     token_counts,
     token_files,
 )
+from inkwell.llm.byte_pairs import BytePairs, token_ids, token_text
 from inkwell.llm.tokenizer import Tokenizer
 from inkwell.session import scratch_dir
 from inkwell.sources.tables import read_table
 
 WORD_TOKENIZER = "word_bpe_49k.json"
 PIECE_TOKENIZER = "piece_bpe_32k.model"
+BYTE_TOKENIZER = "byte_bpe_50k.json"
 END_ID = 1
 CONTEXT_TOKENS = 4096
 SHARDS = 16
+VECTOR_SCALE = 256
 
 
 def _tokenizer(name: str, **options: bool) -> Tokenizer:
@@ -108,3 +113,30 @@ def document_near_duplicates(spark: SparkSession, folder: str) -> DataFrame:
 def document_repeated_lines(spark: SparkSession, folder: str) -> DataFrame:
     """Lines of every document that repeat or resemble an earlier line of the corpus; one row for each doc_id."""
     return similar_lines.repeated_lines(read_table(spark, folder, "documents"))
+
+
+def document_token_links(spark: SparkSession, folder: str) -> DataFrame:
+    """How the tokens of two tokenizers meet in every document, and how common their links are in the corpus."""
+    first = BytePairs(os.path.join(os.environ["TOKENIZER_DIR"], BYTE_TOKENIZER), special_as_text=True)
+    aligned = token_alignment.align(read_table(spark, folder, "documents"), first, _tokenizer(PIECE_TOKENIZER))
+    digest = F.when(F.col("groups") == "", "").otherwise(F.sha2("groups", 256))
+    return token_alignment.link_counts(aligned.withColumn("groups_sha256", digest).drop("groups"))
+
+
+def document_byte_pairs(spark: SparkSession, folder: str) -> DataFrame:
+    """Byte-level BPE ids of every document, and the text that they decode to, as checksums."""
+    tokenizer = BytePairs(os.path.join(os.environ["TOKENIZER_DIR"], BYTE_TOKENIZER))
+    encoded = read_table(spark, folder, "documents").select("doc_id", token_ids(F.col("text"), tokenizer).alias("ids"))
+    return encoded.select(
+        "doc_id",
+        (F.octet_length("ids") / 4).cast("long").alias("n_tokens"),
+        F.sha2("ids", 256).alias("ids_sha256"),
+        F.sha2(F.encode(token_text(F.col("ids"), tokenizer), "UTF-8"), 256).alias("decoded_sha256"),
+    )
+
+
+def embedding_hard_negatives(spark: SparkSession, folder: str) -> DataFrame:
+    """Hard negatives of every hundredth vector. Each seventh vector has a wrong label, as mined data would."""
+    label = F.when(F.col("vec_id") % 7 == 0, (F.col("label") + 1) % 10).otherwise(F.col("label"))
+    vectors = read_table(spark, folder, "embeddings").select("vec_id", label.alias("label"), F.col("embedding").alias("vector"))
+    return hard_negatives.mine(hard_negatives.whole_vectors(vectors, VECTOR_SCALE), F.col("vec_id") % 100 == 0)

@@ -33,13 +33,13 @@ _CALL_WORDS = 2000
 _LOADED: dict[tuple[str, bool], dict] = {}
 
 
-def _parts(texts: Iterable[str | None]) -> Iterator[list[str]]:
-    """Lists of consecutive texts with about _CALL_CHARS characters; null texts become empty."""
+def parts(texts: Iterable[str | None], chars: int = _CALL_CHARS) -> Iterator[list[str]]:
+    """Lists of consecutive texts with about ``chars`` characters; null texts become empty."""
     part, size = [], 0
     for text in texts:
         part.append(text or "")
         size += len(part[-1])
-        if size >= _CALL_CHARS:
+        if size >= chars:
             yield part
             part, size = [], 0
     if part:
@@ -105,7 +105,7 @@ class Tokenizer:
         return [np.array(ids, "<u4").tobytes() for ids in found]
 
     def _whole(self, texts: Iterable[str]) -> Iterator[bytes]:
-        for part in _parts(texts):
+        for part in parts(texts):
             yield from self._call(part)
 
     def _learn(self, words: set[str]) -> None:
@@ -133,10 +133,20 @@ class Tokenizer:
         """The ids of each text as little-endian unsigned 32-bit integers; a null text is empty."""
         if not hasattr(self, "_library"):
             self._load()
-        for part in _parts(texts):
+        for part in parts(texts):
             split = [self._words(text) for text in part]
             if len(self._known) > REMEMBERED_WORDS:
                 self._known.clear()
             self._learn(set().union(*filter(None, split)).difference(self._known))
             for text, words in zip(part, split, strict=True):
                 yield from self._whole([text]) if words is None else [b"".join(map(self._known.__getitem__, words))]
+
+    def token_bytes(self) -> dict[int, bytes]:
+        """The bytes that each id of a ``.model`` file stands for; its space mark is a space."""
+        if not hasattr(self, "_library"):
+            self._load()
+        pieces = {i: self._library.id_to_piece(i) for i in range(self._library.get_piece_size())}
+        return {
+            i: bytes([int(piece[3:-1], 16)]) if self._library.is_byte(i) else piece.replace("▁", " ").encode()
+            for i, piece in pieces.items()
+        }
