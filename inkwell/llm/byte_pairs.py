@@ -32,9 +32,9 @@ PIECES = re.compile(
     rf"'(?:[stmd]|re|ve|ll)| ?(?:[^\W\d_]+|\d+|(?:[^\w{_SPACE}]|_)+)|[{_SPACE}]+(?![^{_SPACE}])|[{_SPACE}]+"
 )
 #: Characters of the texts whose new pieces are merged together.
-PART_CHARS = 1 << 25
+PART_CHARS = 1 << 22
 #: Characters of the pieces after which a Python process forgets those it remembers.
-REMEMBERED_CHARS = 1 << 25
+REMEMBERED_CHARS = 1 << 21
 _APART, _GONE = -1, -2
 #: The last loaded tokenizer; a Python worker serves many tasks, which then share the pieces it remembers.
 _LOADED: dict[str, dict] = {}
@@ -113,7 +113,7 @@ class BytePairs:
         tokens[np.arange(sizes.sum()) + np.repeat(np.arange(sizes.size), sizes)] = self._of_byte[np.frombuffer(b"".join(pieces), "u1")]
         last = tokens.size - 1
         before, after = np.arange(-1, last), np.minimum(np.arange(1, last + 2), last)
-        places: dict[int, list[int]] = {}
+        places: dict[int, list[np.ndarray]] = {}
         active: list[int] = []
 
         def note(changed: np.ndarray) -> None:
@@ -121,17 +121,21 @@ class BytePairs:
             pairs = tokens[changed] << 32 | tokens[after[changed]]
             found = np.minimum(np.searchsorted(self._pairs, pairs), self._pairs.size - 1)
             known = self._pairs[found] == pairs
-            for rank, place in zip(self._ranks[found[known]].tolist(), changed[known].tolist(), strict=True):
+            ranks, changed = self._ranks[found[known]], changed[known]
+            order = np.argsort(ranks, kind="stable")
+            ranks, changed = ranks[order], changed[order]
+            starts = np.flatnonzero(np.diff(ranks, prepend=-1))
+            for rank, start, end in zip(ranks[starts].tolist(), starts.tolist(), [*starts[1:].tolist(), None], strict=False):
                 if rank not in places:
                     places[rank] = []
                     heapq.heappush(active, rank)
-                places[rank].append(place)
+                places[rank].append(changed[start:end])
 
         note(np.arange(last))
         while active:
             rank = heapq.heappop(active)
             first, second, made = self._merges[rank]
-            place = np.unique(places.pop(rank))
+            place = np.unique(np.concatenate(places.pop(rank)))
             gone = after[place]
             still = (tokens[place] == first) & (tokens[gone] == second)  # no earlier merge has taken one of the two
             place, gone = place[still], gone[still]

@@ -40,7 +40,7 @@ SHARDS = 16
 VECTOR_SCALE = 256
 
 
-def _tokenizer(name: str, **options: bool) -> Tokenizer:
+def _tokenizer(name: str, **options: int) -> Tokenizer:
     return Tokenizer(os.path.join(os.environ["TOKENIZER_DIR"], name), **options)
 
 
@@ -118,7 +118,8 @@ def document_repeated_lines(spark: SparkSession, folder: str) -> DataFrame:
 def document_token_links(spark: SparkSession, folder: str) -> DataFrame:
     """How the tokens of two tokenizers meet in every document, and how common their links are in the corpus."""
     first = BytePairs(os.path.join(os.environ["TOKENIZER_DIR"], BYTE_TOKENIZER), special_as_text=True)
-    aligned = token_alignment.align(read_table(spark, folder, "documents"), first, _tokenizer(PIECE_TOKENIZER))
+    second = _tokenizer(PIECE_TOKENIZER, remembered_words=200_000)  # two tokenizers share each process's memory
+    aligned = token_alignment.align(read_table(spark, folder, "documents"), first, second)
     digest = F.when(F.col("groups") == "", "").otherwise(F.sha2("groups", 256))
     return token_alignment.link_counts(aligned.withColumn("groups_sha256", digest).drop("groups"))
 

@@ -26,6 +26,9 @@ ID_BITS = 21
 #: Every so many-th end is searched first, from the one before; the ends between then have a short way to go.
 _STRIDE = 8
 
+#: Characters of the texts aligned in one step.
+PART_CHARS = 1 << 18
+
 ALIGNED_SCHEMA = "doc_id long, n_a long, n_b long, n_groups long, groups string, pairs array<long>, times array<long>"
 
 
@@ -137,7 +140,7 @@ def align(documents: DataFrame, first: BytePairs, second: Tokenizer) -> DataFram
         numbers = [b"%d%s" % (i, end) for i in ids for end in (b",", b"|", b";")]
         for batch in batches:
             at = 0
-            for part in parts(batch["text"].to_pylist()):
+            for part in parts(batch["text"].to_pylist(), PART_CHARS):
                 yield pa.RecordBatch.from_pydict(
                     {"doc_id": batch["doc_id"].slice(at, len(part)), **_aligned_part(part, first, second, voc_a, voc_b, numbers)}
                 )

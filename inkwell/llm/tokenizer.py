@@ -14,7 +14,7 @@ from pathlib import Path
 
 import numpy as np
 
-#: Words after which a Python process forgets those it remembers.
+#: Words after which a Python process forgets those it remembers, unless told otherwise.
 REMEMBERED_WORDS = 1_000_000
 #: Characters given to the tokenizer library at once.
 _CALL_CHARS = 1 << 20
@@ -55,10 +55,11 @@ class Tokenizer:
     ``digest`` names the exact file content.
     """
 
-    def __init__(self, path: str, drops_spaces: bool = False):
+    def __init__(self, path: str, drops_spaces: bool = False, remembered_words: int = REMEMBERED_WORDS):
         self.content = Path(path).read_bytes()
         self.is_model = path.endswith(".model")
         self.drops_spaces = drops_spaces
+        self.remembered_words = remembered_words
         self.digest = hashlib.sha256(self.content).hexdigest()
 
     def __getstate__(self) -> dict:
@@ -135,7 +136,7 @@ class Tokenizer:
             self._load()
         for part in parts(texts):
             split = [self._words(text) for text in part]
-            if len(self._known) > REMEMBERED_WORDS:
+            if len(self._known) > self.remembered_words:
                 self._known.clear()
             self._learn(set().union(*filter(None, split)).difference(self._known))
             for text, words in zip(part, split, strict=True):
