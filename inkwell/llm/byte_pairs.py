@@ -20,8 +20,8 @@ from itertools import islice
 from pathlib import Path
 
 import numpy as np
-import pandas as pd
-from pyspark.sql import Column
+import pyarrow as pa
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from inkwell.llm.tokenizer import parts
@@ -199,23 +199,20 @@ class BytePairs:
             yield b"".join(map(known.__getitem__, np.frombuffer(row, "<u4").tolist())).decode("utf-8", "replace")
 
 
-def token_ids(text: Column, tokenizer: BytePairs) -> Column:
-    """Token ids of each text as little-endian unsigned 32-bit integers; none for a null text."""
+def encode_documents(documents: DataFrame, tokenizer: BytePairs) -> DataFrame:
+    """doc_id, ids (as ``encode`` gives them) and decoded, the text that the ids stand for.
 
-    @F.pandas_udf("binary")
-    def encode(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
-        for batch in batches:
-            yield pd.Series(list(tokenizer.encode(batch)), dtype=object)
-
-    return encode(text)
-
-
-def token_text(ids: Column, tokenizer: BytePairs) -> Column:
-    """The text that token ids stand for."""
+    One row for each row of ``documents``, in any order and number of repeats.
+    Null and empty texts have no ids and an empty ``decoded``. Extra columns are left out.
+    """
 
-    @F.pandas_udf("string")
-    def decode(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
+    def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            yield pd.Series(list(tokenizer.decode(batch)), dtype=object)
-
-    return decode(ids)
+            at = 0
+            for part in parts(batch["text"].to_pylist(), PART_CHARS):
+                ids = list(tokenizer.encode(part))
+                columns = {"ids": pa.array(ids, pa.binary()), "decoded": pa.array(tokenizer.decode(ids), pa.string())}
+                yield pa.RecordBatch.from_pydict({"doc_id": batch["doc_id"].slice(at, len(part)), **columns})
+                at += len(part)
+
+    return documents.select(F.col("doc_id").cast("long"), "text").mapInArrow(encode, "doc_id long, ids binary, decoded string")

@@ -26,7 +26,7 @@ from inkwell.llm import (
     token_counts,
     token_files,
 )
-from inkwell.llm.byte_pairs import BytePairs, token_ids, token_text
+from inkwell.llm.byte_pairs import BytePairs, encode_documents
 from inkwell.llm.tokenizer import Tokenizer
 from inkwell.session import scratch_dir
 from inkwell.sources.tables import read_table
@@ -127,12 +127,11 @@ def document_token_links(spark: SparkSession, folder: str) -> DataFrame:
 def document_byte_pairs(spark: SparkSession, folder: str) -> DataFrame:
     """Byte-level BPE ids of every document, and the text that they decode to, as checksums."""
     tokenizer = BytePairs(os.path.join(os.environ["TOKENIZER_DIR"], BYTE_TOKENIZER))
-    encoded = read_table(spark, folder, "documents").select("doc_id", token_ids(F.col("text"), tokenizer).alias("ids"))
-    return encoded.select(
+    return encode_documents(read_table(spark, folder, "documents"), tokenizer).select(
         "doc_id",
         (F.octet_length("ids") / 4).cast("long").alias("n_tokens"),
         F.sha2("ids", 256).alias("ids_sha256"),
-        F.sha2(F.encode(token_text(F.col("ids"), tokenizer), "UTF-8"), 256).alias("decoded_sha256"),
+        F.sha2(F.encode("decoded", "UTF-8"), 256).alias("decoded_sha256"),
     )
 
 

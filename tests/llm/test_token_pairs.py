@@ -13,7 +13,7 @@ import tokenizers
 from pyspark.sql import functions as F
 
 from inkwell.llm import hard_negatives, queries, token_alignment
-from inkwell.llm.byte_pairs import BytePairs, byte_letters, token_ids, token_text
+from inkwell.llm.byte_pairs import BytePairs, byte_letters, encode_documents
 from inkwell.llm.tokenizer import Tokenizer
 
 BYTE_FILE, PIECE_FILE = (os.path.join(os.environ["TOKENIZER_DIR"], f) for f in ("byte_bpe_50k.json", "piece_bpe_32k.model"))
@@ -52,11 +52,13 @@ def texts():
 def test_ids_and_decoded_texts_equal_the_library(spark, texts):
     library = tokenizers.Tokenizer.from_file(BYTE_FILE)
     tokenizer = BytePairs(BYTE_FILE)
-    rows = documents(spark, texts).withColumn("ids", token_ids(F.col("text"), tokenizer))
-    for row in rows.withColumn("decoded", token_text(F.col("ids"), tokenizer)).collect():
-        ids = library.encode(row.text or "", add_special_tokens=False).ids
-        assert np.frombuffer(row.ids, "<u4").tolist() == ids, row.text
-        assert row.decoded == library.decode(ids, skip_special_tokens=False) == (row.text or "")
+    rows = encode_documents(documents(spark, texts).withColumn("ids", F.lit(1)), tokenizer).collect()
+    assert len(rows) == len(texts)
+    for row in rows:
+        text = texts[row.doc_id] or ""
+        ids = library.encode(text, add_special_tokens=False).ids
+        assert np.frombuffer(row.ids, "<u4").tolist() == ids, text
+        assert row.decoded == library.decode(ids, skip_special_tokens=False) == text
 
 
 def test_pieces_of_earlier_texts_are_forgotten_safely(texts, monkeypatch):
