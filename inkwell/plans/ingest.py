@@ -4,8 +4,8 @@ Order of work: parse pages with a fixed schema (map-side), set aside unusable
 fetches and documents in a quarantine table, keep the first-seen copy of each
 article not yet stored, give new articles fact ids after the stored maximum,
 checkpoint those keyed articles once, derive the tables from them, run the
-quality gate, and only then write — ``article_ids`` last, so a stopped load is
-detectable and a rerun completes it without duplicating any key.
+quality gate, and only then write, ``article_ids`` last. All tables change
+together, so a load that stops leaves none of its rows behind.
 """
 
 from __future__ import annotations
@@ -13,7 +13,7 @@ from __future__ import annotations
 from dataclasses import dataclass
 
 from pyspark import StorageLevel
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from inkwell.operators import quality
@@ -26,7 +26,6 @@ from inkwell.operators.warehouse import (
     subject_others_table,
     subject_people_table,
 )
-from inkwell.session import scratch_dir
 from inkwell.sources import search_pages as sp
 from inkwell.sources.warehouse import (
     ARTICLE_IDS,
@@ -202,7 +201,7 @@ def unfinished_tables(warehouse: Warehouse) -> list[str]:
     """Tables holding rows of articles missing from article_ids (a load that stopped early)."""
     ids = warehouse.read_declared(ARTICLE_IDS).select("fact_id")
     stopped = []
-    for table in [FACTS, AUTHORS, SUBJECT_PEOPLE, SUBJECT_OTHERS]:
+    for table in [FACTS, AUTHORS, SUBJECT_PEOPLE, SUBJECT_OTHERS, ARTICLE_TEXT]:
         if warehouse.exists(table):
             orphans = warehouse.read(table).select("fact_id").join(ids, "fact_id", "left_anti")
             if not orphans.isEmpty():
@@ -211,17 +210,15 @@ def unfinished_tables(warehouse: Warehouse) -> list[str]:
 
 
 def clear_unfinished(warehouse: Warehouse) -> list[str]:
-    """Take out what a stopped load left: rows whose fact_id isn't in article_ids, which is written last.
+    """Take out rows whose fact_id isn't in article_ids, left by a job that wrote table after table and stopped.
 
     Their ids are free again, and another article may get them. Returns the tables concerned.
     """
     stopped = unfinished_tables(warehouse)
     ids = warehouse.read_declared(ARTICLE_IDS).select("fact_id")
-    for table in stopped:
-        stage = scratch_dir(warehouse.spark, f"finished-{table}")
-        warehouse.read(table).join(ids, "fact_id", "left_semi").write.parquet(stage)
-        kept = warehouse.spark.read.parquet(stage)
-        warehouse.overwrite(table, kept, PARTITIONS.get(table))
+    with warehouse.together():
+        for table in stopped:
+            warehouse.overwrite(table, warehouse.read(table).join(ids, "fact_id", "left_semi"), PARTITIONS.get(table))
     return stopped
 
 
@@ -244,14 +241,10 @@ def load(
     try:
         batch = Batch(batch.keyed, kept, batch.article_text)
         check(batch)
-        write_quarantine(pages, warehouse)
-        write(batch, warehouse, names)
+        with warehouse.together():
+            write_quarantine(pages, warehouse)
+            write(batch, warehouse, names)
     finally:
         for rows in kept.values():
             rows.unpersist()
     return summary(warehouse)
-
-
-def open_warehouse(spark: SparkSession, root: str) -> Warehouse:
-    """A warehouse of Parquet tables under ``root``."""
-    return Warehouse(spark, root)

@@ -2,8 +2,11 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from functools import reduce
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from inkwell.operators.merge import merge_update
 from inkwell.plans import ingest
@@ -22,6 +25,7 @@ from inkwell.sources.warehouse import (
 )
 
 SCORE = "headline_sentiment_score"
+UNSCORED = "unscored_facts"
 
 
 def read_score_exports(spark: SparkSession, folder: str) -> DataFrame:
@@ -52,30 +56,25 @@ def scores_by_fact(scores: DataFrame, article_ids: DataFrame) -> DataFrame:
 
 
 def apply_scores(warehouse: Warehouse, scores: DataFrame) -> None:
-    """Add the score column to facts if absent and update matched facts only.
-
-    The merged rows of the publication-year partitions that hold at least one
-    matched fact are staged under the shared checkpoint folder, then those
-    partitions alone are overwritten from the stage (dynamic partition
-    overwrite). Unmatched facts keep their stored value, so a second run with
-    the same scores leaves the table unchanged. Not atomic across partitions:
-    rerun the same merge to finish one that stopped.
+    """Add the score column to facts if absent and update matched facts only (see ``update_scores``)."""
+    update_scores(warehouse, scores_by_fact(scores, warehouse.read(ARTICLE_IDS)))
+
+
+def update_scores(warehouse: Warehouse, updates: DataFrame) -> None:
+    """Put new scores (fact_id, headline_sentiment_score) into facts; other facts and columns stay.
+
+    Only the publication years with a matched fact are written again, once, and
+    they all change together. A second run with the same scores changes no value.
     """
-    spark = warehouse.spark
     part = PARTITIONS[FACTS]
-    facts = warehouse.read(FACTS)
-    updates = scores_by_fact(scores, warehouse.read(ARTICLE_IDS))
-    merged = merge_update(facts, updates, "fact_id", SCORE)
-    touched = merged.where("_matched").select(F.col(part).alias("_p")).distinct()
-    if touched.isEmpty():
-        return
-    rows = merged.join(touched, merged[part].eqNullSafe(touched["_p"]), "left_semi").drop("_matched")
-    stage = scratch_dir(spark, "facts-merge")
-    rows.write.mode("overwrite").partitionBy(part).parquet(stage)
-    staged = spark.read.parquet(stage)
-    staged.write.mode("overwrite").option(
-        "partitionOverwriteMode", "dynamic"
-    ).partitionBy(part).parquet(warehouse.path(FACTS))
+    with warehouse.together():
+        warehouse.add_column(FACTS, SCORE, T.DoubleType())
+        facts = warehouse.read(FACTS)
+        years = [row[0] for row in facts.select("fact_id", part).join(updates, "fact_id").select(part).distinct().collect()]
+        if years:
+            touched = reduce(Column.__or__, [F.col(part).eqNullSafe(F.lit(year)) for year in years])
+            merged = merge_update(facts.where(touched), updates, "fact_id", SCORE).drop("_matched")
+            warehouse.replace_partitions(FACTS, merged, years)
 
 
 def stored_scores(warehouse: Warehouse) -> DataFrame:
@@ -92,6 +91,11 @@ def unscored_facts(warehouse: Warehouse) -> DataFrame:
     return missing.join(warehouse.read(ARTICLE_IDS).select("fact_id", "article_id"), "fact_id")
 
 
+def write_audit(warehouse: Warehouse) -> None:
+    """Store the facts without a score as table ``unscored_facts``, in place of the last audit."""
+    warehouse.overwrite(UNSCORED, unscored_facts(warehouse))
+
+
 def load_facts(spark: SparkSession, folder: str) -> Warehouse:
     """A fresh warehouse holding the facts and article ids of the landed pages (what a merge needs)."""
     t = Tables(spark, folder)
@@ -104,6 +108,7 @@ def merge_headline_scores(spark: SparkSession, folder: str) -> DataFrame:
     """Load, then merge the exported scores into facts; fact_id and score per fact."""
     warehouse = load_facts(spark, folder)
     apply_scores(warehouse, sc.read_score_exports(Tables(spark, folder).score_exports))
+    write_audit(warehouse)
     return stored_scores(warehouse)
 
 
@@ -111,7 +116,8 @@ def unscored_facts_audit(spark: SparkSession, folder: str) -> DataFrame:
     """Facts left without a score after merging the exports into a fresh load."""
     warehouse = load_facts(spark, folder)
     apply_scores(warehouse, sc.read_score_exports(Tables(spark, folder).score_exports))
-    return unscored_facts(warehouse)
+    write_audit(warehouse)
+    return warehouse.read(UNSCORED)
 
 
 class ScoredTables:

@@ -1,11 +1,20 @@
-"""Path-based warehouse of Parquet tables (one folder per table under a root).
+"""Path-based warehouse of Parquet tables, changed together by one small version file.
 
-Tables are written with Spark's file sink; partitioned tables use dynamic
-partition overwrite so a rewrite replaces only the partitions it carries.
+Every write goes to a new folder ``<root>/<table>/<write>``. The newest file in
+``<root>/_versions`` lists the folders and columns of all tables. A job that
+stops before its version file is complete leaves every table as it was, and
+readers of the old version can finish. Old folders stay until they are removed
+by whoever owns the storage.
 """
 
 from __future__ import annotations
 
+import json
+import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -98,38 +107,92 @@ def conform(df: DataFrame, table: str) -> DataFrame:
 
 
 class Warehouse:
-    """Parquet tables under ``root``: ``root/<table>``."""
+    """Parquet tables under ``root``; see the module for how they change."""
 
     def __init__(self, spark: SparkSession, root: str):
         self.spark = spark
         self.root = root.rstrip("/")
+        self._changing: dict[str, dict] | None = None
 
     def path(self, table: str) -> str:
         return f"{self.root}/{table}"
 
+    def _versions(self):
+        folder = self.spark._jvm.org.apache.hadoop.fs.Path(f"{self.root}/_versions")
+        return folder, folder.getFileSystem(self.spark._jsc.hadoopConfiguration())
+
+    def _newest(self) -> tuple[int, dict[str, dict]]:
+        """Number of the last version file, complete or not, and the tables of the last complete one."""
+        folder, files = self._versions()
+        names = sorted((f.getPath().getName() for f in files.listStatus(folder)), reverse=True) if files.exists(folder) else []
+        last = int(names[0].removesuffix(".json")) if names else 0
+        for name in names:
+            stream = files.open(self.spark._jvm.org.apache.hadoop.fs.Path(folder, name))
+            content = self.spark._jvm.org.apache.commons.io.IOUtils.toString(stream, "UTF-8")
+            stream.close()
+            try:
+                return last, json.loads(content)
+            except json.JSONDecodeError:
+                continue  # its writer stopped midway
+        return last, {}
+
+    def _tables(self) -> dict[str, dict]:
+        return self._newest()[1] if self._changing is None else self._changing
+
+    @contextmanager
+    def together(self) -> Iterator[None]:
+        """All changes made inside become visible at once at the end, or never if the block fails."""
+        if self._changing is not None:  # part of a larger change
+            yield
+            return
+        number, self._changing = self._newest()
+        try:
+            yield
+            changed = self._changing
+        finally:
+            self._changing = None
+        folder, files = self._versions()
+        # Fails if another job has made this version since: its changes aren't in ours.
+        stream = files.create(self.spark._jvm.org.apache.hadoop.fs.Path(folder, f"{number + 1:012d}.json"), False)
+        stream.write(json.dumps(changed).encode())
+        stream.close()
+
     def exists(self, table: str) -> bool:
-        jvm = self.spark._jvm
-        jpath = jvm.org.apache.hadoop.fs.Path(self.path(table))
-        fs = jpath.getFileSystem(self.spark._jsc.hadoopConfiguration())
-        return fs.exists(jpath) and len(fs.listStatus(jpath)) > 0
+        return table in self._tables()
 
     def read(self, table: str, schema: T.StructType | None = None) -> DataFrame:
-        """Read a table; a missing or empty table reads as empty with ``schema`` (or its declared one)."""
-        fallback = schema if schema is not None else (declared_schema(table) if table in SCHEMAS else None)
-        if self.exists(table):
-            try:
-                return self.spark.read.option("mergeSchema", "true").parquet(self.path(table))
-            except Exception as err:
-                if "UNABLE_TO_INFER_SCHEMA" not in str(err) or fallback is None:
-                    raise
-        if fallback is None:
-            raise FileNotFoundError(self.path(table))
-        return self.spark.createDataFrame([], fallback)
+        """Read a table; a missing one reads as empty with ``schema`` (or its declared one)."""
+        known = self._tables().get(table)
+        if known is None:
+            fallback = schema if schema is not None else (declared_schema(table) if table in SCHEMAS else None)
+            if fallback is None:
+                raise FileNotFoundError(self.path(table))
+            return self.spark.createDataFrame([], fallback)
+        columns = T.StructType.fromJson(known["schema"])
+        parts = []
+        for written in known["folders"]:
+            rows = self.spark.read.schema(columns).parquet(f"{self.path(table)}/{written['name']}")
+            for value in written["replaced"]:
+                rows = rows.where(~F.col(known["partition"]).eqNullSafe(F.lit(value)))
+            parts.append(rows)
+        return reduce(DataFrame.unionByName, parts) if parts else self.spark.createDataFrame([], columns)
 
     def read_declared(self, table: str) -> DataFrame:
         """Read one of the five keyed tables (empty with its schema if not yet written)."""
         return self.read(table, declared_schema(table))
 
+    def _write(self, table: str, df: DataFrame, partition: str | None, kept: list[dict], values: list | None = None) -> None:
+        """Write ``df`` beside the folders ``kept``; ``values`` are its partition values, if known."""
+        name = uuid.uuid4().hex[:12]
+        writer = df.write.partitionBy(partition) if partition else df.write
+        writer.parquet(f"{self.path(table)}/{name}")
+        with self.together():
+            before = T.StructType.fromJson(self._changing[table]["schema"]).fields if kept else []
+            names = {f.name for f in before}
+            schema = T.StructType([*before, *(f for f in df.schema.fields if f.name not in names)])
+            folders = [*kept, {"name": name, "replaced": [], "values": values}]
+            self._changing[table] = {"schema": schema.jsonValue(), "partition": partition, "folders": folders}
+
     def append(self, table: str, df: DataFrame, cluster_key: str | None = None) -> None:
         """Append rows; partitioned tables are clustered by their partition column first.
 
@@ -138,33 +201,38 @@ class Warehouse:
         while each task writes few partition folders, sorted within each file.
         """
         part = PARTITIONS.get(table)
-        writer_df = df
         if part:
             order = [part] + ([cluster_key] if cluster_key else [])
             n = int(self.spark.conf.get("spark.sql.shuffle.partitions"))
-            writer_df = df.repartitionByRange(n, *order).sortWithinPartitions(*order)
-        writer = writer_df.write.mode("append")
-        if part:
-            writer = writer.partitionBy(part)
-        writer.parquet(self.path(table))
+            df = df.repartitionByRange(n, *order).sortWithinPartitions(*order)
+        self._write(table, df, part, self._tables().get(table, {}).get("folders", []))
+
+    def overwrite(self, table: str, df: DataFrame, partition_by: str | None = None) -> None:
+        """Replace the whole table, whose old rows ``df`` may be made of."""
+        self._write(table, df, partition_by, [])
+
+    def replace_partitions(self, table: str, df: DataFrame, values: list) -> None:
+        """Replace the rows of these partition ``values`` by ``df``, which holds all their rows; others aren't touched."""
+        known = self._tables()[table]
+        kept = []
+        for written in known["folders"]:
+            replaced = written["replaced"] + [v for v in values if v not in written["replaced"]]
+            if written["values"] is None or not set(written["values"]) <= set(replaced):
+                kept.append({**written, "replaced": replaced})
+        self._write(table, df, known["partition"], kept, values) if kept else self.overwrite(table, df, known["partition"])
+
+    def add_column(self, table: str, name: str, kind: T.DataType) -> None:
+        """Give a table a column that is null in all its rows; no data is rewritten. An existing column stays."""
+        with self.together():
+            schema = T.StructType.fromJson(self._changing[table]["schema"])
+            if name not in schema.fieldNames():
+                self._changing[table] = {**self._changing[table], "schema": schema.add(name, kind).jsonValue()}
 
     def create_tables(self) -> list[str]:
         """Create the five keyed tables empty, with their declared schemas; existing ones are kept."""
-        created = []
-        for table in SCHEMAS:
-            if not self.exists(table):
-                empty = self.read_declared(table)
-                part = PARTITIONS.get(table)
-                writer = empty.write.mode("append")
-                if part:
-                    writer = writer.partitionBy(part)
-                writer.parquet(self.path(table))
-                created.append(table)
+        with self.together():
+            created = [table for table in SCHEMAS if not self.exists(table)]
+            for table in created:
+                schema = declared_schema(table).jsonValue()
+                self._changing[table] = {"schema": schema, "partition": PARTITIONS.get(table), "folders": []}
         return created
-
-    def overwrite(self, table: str, df: DataFrame, partition_by: str | None = None) -> None:
-        # Static, whatever the session says: no partition of the old table stays.
-        writer = df.write.mode("overwrite").option("partitionOverwriteMode", "static")
-        if partition_by:
-            writer = writer.partitionBy(partition_by)
-        writer.parquet(self.path(table))

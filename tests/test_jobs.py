@@ -3,6 +3,7 @@
 import math
 import os
 from collections import Counter
+from glob import glob
 
 import pytest
 from pyspark.sql import functions as F
@@ -46,12 +47,12 @@ def test_built_tables_are_stored(spark, folder):
         assert rows.count() > 0
         return rows.inputFiles()
 
-    assert all("/facts/publication_year=" in f for f in files(loading.build_facts(spark, folder)))
-    assert all("/subject_others/subject_id=" in f for f in files(loading.build_subject_others(spark, folder)))
+    assert all("/facts/" in f and "/publication_year=" in f for f in files(loading.build_facts(spark, folder)))
+    assert all("/subject_others/" in f and "/subject_id=" in f for f in files(loading.build_subject_others(spark, folder)))
     assert all("/article_text/" in f for f in files(loading.build_article_text(spark, folder)))
     assert all("/quarantine/" in f for f in files(landing.reject_bad_pages(spark, folder)))
-    root = files(loading.build_article_ids(spark, folder))[0].removeprefix("file://").rsplit("/", 2)[0]
-    done = {table: os.path.getmtime(f"{root}/{table}/_SUCCESS") for table in LOAD_ORDER}
+    root = files(loading.build_article_ids(spark, folder))[0].removeprefix("file://").rsplit("/", 3)[0]
+    done = {table: os.path.getmtime(glob(f"{root}/{table}/*/_SUCCESS")[0]) for table in LOAD_ORDER}
     assert max(done, key=done.get) == ARTICLE_IDS
 
 
