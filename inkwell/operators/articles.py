@@ -43,6 +43,14 @@ def first_seen_articles(documents: DataFrame) -> DataFrame:
     return picked.select("article_id", "seen", "p.*")
 
 
+def latest_articles(documents: DataFrame) -> DataFrame:
+    """Usable documents' latest copy per ``article_id``: article_id, seen, a and in_print."""
+    picked = documents.groupBy("article_id").agg(
+        F.max(first_seen_key()).alias("seen"), F.max_by(F.struct("a", "in_print"), first_seen_key()).alias("p")
+    )
+    return picked.select("article_id", "seen", "p.*")
+
+
 def first_seen_keys(documents: DataFrame) -> DataFrame:
     """Narrow form: article_id, seen, occurrences (document rows, each (page_id, position) once).
 

@@ -26,6 +26,8 @@ from inkwell.sources.warehouse import (
 
 SCORE = "headline_sentiment_score"
 UNSCORED = "unscored_facts"
+RUN_SCORES = "run_scores"
+UNUSABLE = "unusable_scores"
 
 
 def read_score_exports(spark: SparkSession, folder: str) -> DataFrame:
@@ -112,6 +114,40 @@ def merge_headline_scores(spark: SparkSession, folder: str) -> DataFrame:
     return stored_scores(warehouse)
 
 
+def merge_runs(warehouse: Warehouse, score_rows: DataFrame) -> DataFrame:
+    """Merge the scores of repeated scoring runs; each article keeps its newest usable score.
+
+    Table ``run_scores`` holds the score taken for each fact, with its run and
+    time. Merging runs in any order, or again, ends in the same table. Facts
+    whose score has changed are updated once; unusable scores are kept in
+    ``unusable_scores``, facts without a score in ``unscored_facts``. Returns
+    fact_id, headline_sentiment_score, run_id and scored_at of every fact.
+    """
+    rows = score_rows.select("score_row", "run_id", "scored_at", "article_id", "score").distinct()
+    value = sc.score_value(F.trim("score"))
+    with warehouse.together():
+        unusable = rows.where(value.isNull())
+        known = warehouse.read(UNUSABLE, unusable.schema).select("score_row")
+        warehouse.append(UNUSABLE, unusable.join(known, "score_row", "left_anti"))
+        new = (
+            rows.where(value.isNotNull())
+            .join(warehouse.read(ARTICLE_IDS), "article_id")
+            .select("fact_id", value.alias(SCORE), "run_id", "scored_at", "score_row")
+        )
+        before = warehouse.read(RUN_SCORES, new.schema)
+        newest = F.max_by(F.struct(SCORE, "run_id", "scored_at", "score_row"), F.struct("scored_at", "score_row"))
+        warehouse.overwrite(RUN_SCORES, before.unionByName(new).groupBy("fact_id").agg(newest.alias("s")).select("fact_id", "s.*"))
+        taken = warehouse.read(RUN_SCORES)
+        update_scores(warehouse, taken.join(before, ["fact_id", "score_row"], "left_anti").select("fact_id", SCORE))
+        write_audit(warehouse)
+    return stored_scores(warehouse).join(taken.select("fact_id", "run_id", "scored_at"), "fact_id", "left")
+
+
+def merge_score_runs(spark: SparkSession, folder: str) -> DataFrame:
+    """Load, then merge all scoring runs into facts; the score, run and time taken for each fact."""
+    return merge_runs(load_facts(spark, folder), read_table(spark, folder, "score_runs"))
+
+
 def unscored_facts_audit(spark: SparkSession, folder: str) -> DataFrame:
     """Facts left without a score after merging the exports into a fresh load."""
     warehouse = load_facts(spark, folder)

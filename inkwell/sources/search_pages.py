@@ -80,12 +80,23 @@ REASON_JSON = "invalid_json"
 REASON_DOCS = "no_docs"
 
 
+def _is_json(text: Column) -> Column:
+    """Whether the text is exactly one JSON value; repeated keys are allowed.
+
+    The first test allows single quotes, raw line breaks and text that closes the brackets around it; the
+    second takes empty text for a missing value.
+    """
+    one_value = F.json_array_length(F.concat(F.lit("["), text, F.lit("]"))).eqNullSafe(1)
+    return one_value & F.try_parse_json(F.concat(F.lit('{"v": '), text, F.lit("}"))).isNotNull()
+
+
 def _envelope(pages: DataFrame, *columns: str) -> DataFrame:
     """``columns`` with ``valid`` (body is one JSON value), ``docs_json`` (text of response.docs) and ``hits``."""
+    pages.sparkSession.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
     inner = F.from_json(F.from_json("body", "response string", STRICT)["response"], "docs string, meta string", STRICT)
     return (
         pages.withColumn("_response", inner)
-        .withColumn("valid", F.json_array_length(F.concat(F.lit("["), "body", F.lit("]"))).eqNullSafe(1))
+        .withColumn("valid", _is_json(F.col("body")))
         .withColumn("docs_json", F.col("_response.docs"))
         .withColumn("hits", F.from_json("_response.meta", "hits string", STRICT)["hits"].try_cast("int"))
         .select(*columns, "valid", "docs_json", "hits")
@@ -171,16 +182,6 @@ def usable_documents(pages: DataFrame, schema: T.StructType = ARTICLE_SCHEMA, pr
     return document_occurrences(pages, schema, print_keys).where(F.col("article_id").isNotNull())
 
 
-def rejected_documents(pages: DataFrame) -> DataFrame:
-    """Documents of usable fetches whose ``_id`` is null, lacks '/' or ends in '/'."""
-    return (
-        document_occurrences(pages, ID_SCHEMA, print_keys=False)
-        .where(F.col("article_id").isNull())
-        .select("page_id", "position", "query_state", "fetched_at", "raw_id")
-        .distinct()
-    )
-
-
 def read_search_pages(pages: DataFrame) -> DataFrame:
     """One row per (page_id, position) of usable fetches, with the article id and headline."""
     return (

@@ -201,15 +201,18 @@ class Warehouse:
         while each task writes few partition folders, sorted within each file.
         """
         part = PARTITIONS.get(table)
-        if part:
-            order = [part] + ([cluster_key] if cluster_key else [])
-            n = int(self.spark.conf.get("spark.sql.shuffle.partitions"))
-            df = df.repartitionByRange(n, *order).sortWithinPartitions(*order)
-        self._write(table, df, part, self._tables().get(table, {}).get("folders", []))
-
-    def overwrite(self, table: str, df: DataFrame, partition_by: str | None = None) -> None:
-        """Replace the whole table, whose old rows ``df`` may be made of."""
-        self._write(table, df, partition_by, [])
+        self._write(table, self._clustered(df, part, cluster_key), part, self._tables().get(table, {}).get("folders", []))
+
+    def _clustered(self, df: DataFrame, partition: str | None, key: str | None) -> DataFrame:
+        if not partition:
+            return df
+        order = [partition, key] if key else [partition]
+        n = int(self.spark.conf.get("spark.sql.shuffle.partitions"))
+        return df.repartitionByRange(n, *order).sortWithinPartitions(*order)
+
+    def overwrite(self, table: str, df: DataFrame, partition_by: str | None = None, cluster_key: str | None = None) -> None:
+        """Replace the whole table, whose old rows ``df`` may be made of; with ``cluster_key``, clustered as by ``append``."""
+        self._write(table, self._clustered(df, partition_by if cluster_key else None, cluster_key), partition_by, [])
 
     def replace_partitions(self, table: str, df: DataFrame, values: list) -> None:
         """Replace the rows of these partition ``values`` by ``df``, which holds all their rows; others aren't touched."""

@@ -133,6 +133,10 @@ def test_failed_gate_writes_nothing(spark, monkeypatch):
         ("", "invalid_json"),
         ("  ", "invalid_json"),
         ('{"response": {"docs": []}} tail', "invalid_json"),
+        ("{'response': {'docs': []}}", "invalid_json"),
+        ('{"response": {"docs": ["a\nb"]}}', "invalid_json"),
+        ('{"response": {"docs": []}}], [1', "invalid_json"),
+        ('{"response": {"docs": [], "docs": []}, "a": 1, "a": 2}', None),
         ("null", "no_docs"),
         ("7", "no_docs"),
         ('"text"', "no_docs"),
