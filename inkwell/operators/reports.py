@@ -16,6 +16,8 @@ from inkwell.functions import full_name, title_case
 
 SCORE = "headline_sentiment_score"
 LOCATION_SUBJECT_ID = 3
+TOPIC_SUBJECT_ID = 4
+TOP_SUBJECTS = 10
 MIN_DESK_ROWS = 25
 TOP_PEOPLE = 10
 EXTREME_DESKS = 5
@@ -222,3 +224,26 @@ def sentiment_by_section(facts: DataFrame, sections: DataFrame) -> DataFrame:
     )
     names = sections.select(F.col("section_name_id").cast("int").alias("section_name_id"), "section_name")
     return per_section.join(names, "section_name_id").select("section_name", "facts", "scored_facts", "mean_score")
+
+
+def distinctive_subjects(mentions: DataFrame, subject_others: DataFrame, articles: int, k: int = TOP_SUBJECTS) -> DataFrame:
+    """The ``k`` subjects per state that its articles carry most often beyond expectation, ranked 1..k.
+
+    Of ``articles`` in all, s name the state and t carry the subject; s * t / articles
+    are expected to do both. The excess is compared in whole numbers, ties by subject.
+    Only pairs that occur together are counted.
+    """
+    states = mentions.select("fact_id", "state").distinct()
+    topics = subject_others.where((F.col("subject_id") == TOPIC_SUBJECT_ID) & F.col("subject").isNotNull())
+    subjects = topics.select("fact_id", "subject").distinct()
+    counted = states.join(subjects, "fact_id").groupBy("state", "subject").agg(F.count(F.lit(1)).alias("articles"))
+    of_state = states.groupBy("state").agg(F.count(F.lit(1)).alias("_s"))
+    of_subject = subjects.groupBy("subject").agg(F.count(F.lit(1)).alias("_t"))
+    wide = "decimal(18,0)"
+    expected = F.col("_s").cast(wide) * F.col("_t").cast(wide)
+    excess = F.col("articles").cast(wide) * F.lit(articles).cast(wide) - expected
+    w = Window.partitionBy("state").orderBy(F.desc("_excess"), "subject")
+    ranked = counted.join(of_state, "state").join(of_subject, "subject").withColumn("_excess", excess)
+    return ranked.withColumn("rank", F.row_number().over(w)).where(F.col("rank") <= k).select(
+        "state", "rank", "subject", "articles", (expected.cast("double") / F.lit(articles)).alias("expected_articles")
+    )

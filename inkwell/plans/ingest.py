@@ -10,6 +10,7 @@ together, so a load that stops leaves none of its rows behind.
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from dataclasses import dataclass
 
 from pyspark import StorageLevel
@@ -229,22 +230,27 @@ def load(
 
     ``tables`` limits the load to some of the five tables (article_ids is
     still written last); by default all five and the article texts are loaded.
+    """
+    clear_unfinished(warehouse)
+    store(prepare(pages, seeds, warehouse), warehouse, lambda: write_quarantine(pages, warehouse), tables)
+    return summary(warehouse)
+
+
+def store(batch: Batch, warehouse: Warehouse, set_aside: Callable[[], None], tables: list[str] | None = None) -> None:
+    """Check a batch, then write it together with what ``set_aside`` writes.
 
     The five tables are persisted (memory, spilling to disk; lost blocks are
     recomputed from the checkpointed articles) between the gate and the
     writes, and released when the load ends.
     """
-    clear_unfinished(warehouse)
-    batch = prepare(pages, seeds, warehouse)
     names = [t for t in batch.tables if tables is None or t in tables]
     kept = {name: batch.tables[name].persist(StorageLevel.MEMORY_AND_DISK) for name in names}
     try:
         batch = Batch(batch.keyed, kept, batch.article_text)
         check(batch)
         with warehouse.together():
-            write_quarantine(pages, warehouse)
+            set_aside()
             write(batch, warehouse, names)
     finally:
         for rows in kept.values():
             rows.unpersist()
-    return summary(warehouse)

@@ -23,6 +23,7 @@ from inkwell.plans import ingest
 from inkwell.session import scratch_dir
 from inkwell.sources import search_pages as sp
 from inkwell.sources.dimensions import SEEDS, keyword_kinds
+from inkwell.sources.page_files import in_file_order, read_page_files
 from inkwell.sources.tables import Tables
 from inkwell.sources.text_store import read_text_store, write_text_store
 from inkwell.sources.warehouse import (
@@ -36,6 +37,8 @@ from inkwell.sources.warehouse import (
     conform,
 )
 
+UNUSABLE_FILES = "unusable_files"
+
 
 def _keyed(spark: SparkSession, folder: str) -> DataFrame:
     return keyed_articles(sp.usable_documents(Tables(spark, folder).search_pages))
@@ -111,6 +114,29 @@ def ingest_search_pages(spark: SparkSession, folder: str) -> DataFrame:
     return ingest.load(t.search_pages, ingest.seed_tables(t), new_warehouse(spark))
 
 
+def load_page_folder(spark: SparkSession, path: str, seeds: dict[str, DataFrame], warehouse: Warehouse) -> DataFrame:
+    """Load a folder of crawled page files into an empty warehouse.
+
+    Of each article the copy in the first file counts, by state, then page.
+    Files that hold no usable page are listed with their path and the reason in
+    table ``unusable_files``. Returns fact_id, article_id, query_state, page_id,
+    position and headline of every article.
+    """
+    files = in_file_order(read_page_files(spark, path))
+    batch = ingest.prepare(files, seeds, warehouse)
+    unusable = sp.classify_fetches(files).where(F.col("reason").isNotNull()).select("path", "reason")
+    ingest.store(batch, warehouse, lambda: warehouse.append(UNUSABLE_FILES, unusable))
+    numbers = files.select(F.col("page_id").alias("_number"), F.col("file_page_id").alias("page_id"))
+    return batch.keyed.join(numbers, F.col("seen.page_id") == F.col("_number")).select(
+        "fact_id",
+        "article_id",
+        F.col("first_query_state").alias("query_state"),
+        "page_id",
+        F.col("seen.position").alias("position"),
+        F.col("a.headline.main").alias("headline"),
+    )
+
+
 def resume_partial_load(spark: SparkSession, folder: str, warehouse: Warehouse) -> DataFrame:
     """Rerun the load into a warehouse that a stopped load left behind.
 
@@ -263,10 +289,16 @@ def _seed_for_field(t: Tables) -> dict[str, tuple[DataFrame, str, str]]:
     return {field: by_dim[dim] for dim, field in LABEL_FIELDS.items()}
 
 
-def standardize_desk_labels(spark: SparkSession, folder: str) -> DataFrame:
-    """Each distinct raw desk, section and type label with its nearest dimension name."""
-    t = Tables(spark, folder)
-    labels = document_labels(t.search_pages).select("field", "raw_label").distinct()
+def label_counts(spark: SparkSession, folder: str) -> DataFrame:
+    """field, raw_label and documents: each distinct label with its document rows, stored so that pages are parsed once."""
+    path = scratch_dir(spark, "labels")
+    labels = document_labels(Tables(spark, folder).search_pages)
+    labels.groupBy("field", "raw_label").agg(F.count(F.lit(1)).alias("documents")).write.parquet(path)
+    return spark.read.parquet(path)
+
+
+def matched_labels(labels: DataFrame, t: Tables) -> DataFrame:
+    """Each distinct label with its nearest dimension name, over all fields."""
     parts = []
     for field, (seed, id_col, name_col) in _seed_for_field(t).items():
         matched = nearest_names(labels.where(F.col("field") == field), "raw_label", seed, id_col, name_col)
@@ -274,12 +306,51 @@ def standardize_desk_labels(spark: SparkSession, folder: str) -> DataFrame:
     return reduce(DataFrame.unionByName, parts)
 
 
+def standardize_desk_labels(spark: SparkSession, folder: str) -> DataFrame:
+    """Each distinct raw desk, section and type label with its nearest dimension name."""
+    return matched_labels(label_counts(spark, folder), Tables(spark, folder))
+
+
+def desk_label_variants(spark: SparkSession, folder: str) -> DataFrame:
+    """Per dimension name, used or not, the labels that resolve to it without being equal to it.
+
+    Variants come with their document rows and edit distances, the most frequent first.
+    """
+    t = Tables(spark, folder)
+    counts = label_counts(spark, folder)
+    variant = F.when(F.col("distance") > 0, F.struct((-F.col("documents")).alias("n"), F.col("raw_label").alias("label"), "distance"))
+    resolved = (
+        matched_labels(counts, t)
+        .join(counts, ["field", "raw_label"])
+        .groupBy("field", "dimension_id", "dimension_name")
+        .agg(
+            F.sum(F.when(F.col("distance") == 0, F.col("documents")).otherwise(0)).alias("exact_documents"),
+            F.sort_array(F.collect_list(variant)).alias("v"),
+        )
+    )
+    names = [
+        seed.select(F.lit(field).alias("field"), F.col(id_col).cast("int").alias("dimension_id"), F.col(name_col).alias("dimension_name"))
+        for field, (seed, id_col, name_col) in _seed_for_field(t).items()
+    ]
+    lists = {
+        "variants": (F.col("v.label"), "array<string>"),
+        "variant_documents": (F.transform("v.n", lambda n: -n), "array<bigint>"),
+        "distances": (F.col("v.distance"), "array<int>"),
+    }
+    return reduce(DataFrame.unionByName, names).join(resolved, ["field", "dimension_id", "dimension_name"], "left").select(
+        "field",
+        "dimension_id",
+        "dimension_name",
+        F.coalesce("exact_documents", F.lit(0)).cast("long").alias("exact_documents"),
+        *[F.coalesce(values, F.array().cast(kind)).alias(name) for name, (values, kind) in lists.items()],
+    )
+
+
 def unmatched_dimension_values(spark: SparkSession, folder: str) -> DataFrame:
     """Raw labels equal to no dimension name, with the document rows carrying them."""
-    t = Tables(spark, folder)
-    counts = document_labels(t.search_pages).groupBy("field", "raw_label").agg(F.count(F.lit(1)).alias("documents"))
+    counts = label_counts(spark, folder)
     parts = []
-    for field, (seed, _, name_col) in _seed_for_field(t).items():
+    for field, (seed, _, name_col) in _seed_for_field(Tables(spark, folder)).items():
         parts.append(unmatched_labels(counts.where(F.col("field") == field), "raw_label", seed, name_col))
     return reduce(DataFrame.unionByName, parts).select("field", "raw_label", "documents")
 

@@ -149,3 +149,9 @@ def write_reports(reports: dict[str, DataFrame], path: str) -> None:
 def sentiment_by_section(spark: SparkSession, folder: str) -> DataFrame:
     """Facts and mean headline sentiment per section name."""
     return rp.sentiment_by_section(scored_tables(spark, folder).facts, Tables(spark, folder).section_names)
+
+
+def distinctive_subjects_by_state(spark: SparkSession, folder: str) -> DataFrame:
+    """The ten subjects per state that its articles carry most often beyond their overall frequency."""
+    s = scored_tables(spark, folder)
+    return rp.distinctive_subjects(_mentions(spark, folder, s), s.subject_others, s.article_ids.count())

@@ -594,6 +594,52 @@ def _schema_checks() -> str:
     return "\nUNION ALL ".join(parts)
 
 
+DISTINCTIVE_SUBJECTS_BY_STATE = _with(STATES, """,
+s AS (SELECT DISTINCT fact_id, state FROM mentions),
+t AS (SELECT DISTINCT fact_id, subject FROM others WHERE subject_id = 4 AND subject IS NOT NULL),
+together AS (
+  SELECT state, subject, count(*) AS articles, (SELECT count(*) FROM articles) AS total,
+    (SELECT count(*) FROM s AS x WHERE x.state = s.state) AS of_state,
+    (SELECT count(*) FROM t AS x WHERE x.subject = t.subject) AS of_subject
+  FROM s JOIN t USING (fact_id) GROUP BY state, subject
+)
+SELECT state, CAST(rank AS INTEGER) AS rank, subject, articles, of_state * of_subject / total AS expected_articles FROM (
+  SELECT *, row_number() OVER (PARTITION BY state ORDER BY articles * total - of_state * of_subject DESC, subject) AS rank FROM together
+) WHERE rank <= 10""")
+
+DESK_LABEL_VARIANTS = _with(DOCS + ", articles AS (SELECT *, page_id * 1000 + position AS fact_id FROM docs)," + LABELS_PART, """,
+counted AS (SELECT field, raw_label, count(*) AS n FROM labelled GROUP BY field, raw_label),
+matched AS (SELECT * FROM nearest JOIN counted USING (field, raw_label))
+SELECT s.field, s.id AS dimension_id, s.name AS dimension_name,
+  CAST(coalesce(sum(n) FILTER (distance = 0), 0) AS BIGINT) AS exact_documents,
+  coalesce(list(raw_label ORDER BY n DESC, raw_label) FILTER (distance > 0), []) AS variants,
+  coalesce(list(n ORDER BY n DESC, raw_label) FILTER (distance > 0), []) AS variant_documents,
+  coalesce(list(distance ORDER BY n DESC, raw_label) FILTER (distance > 0), []) AS distances
+FROM seeds s LEFT JOIN matched m ON m.field = s.field AND m.dimension_id = s.id
+GROUP BY s.field, s.id, s.name""")
+
+MERGE_SCORE_RUNS = _with(ARTICLES, """,
+usable AS (
+  SELECT DISTINCT score_row, run_id, scored_at, article_id, TRY_CAST(trim(score) AS DOUBLE) AS s FROM score_runs
+  WHERE isfinite(TRY_CAST(trim(score) AS DOUBLE)) AND TRY_CAST(trim(score) AS DOUBLE) BETWEEN 0 AND 1
+),
+newest AS (
+  SELECT * FROM (SELECT *, row_number() OVER (PARTITION BY article_id ORDER BY scored_at DESC, score_row DESC) AS rn FROM usable) WHERE rn = 1
+)
+SELECT a.fact_id, s AS headline_sentiment_score, run_id, scored_at FROM articles a LEFT JOIN newest USING (article_id)""")
+
+PUBLISH_FLAT_ARTICLES = _with(
+    SCORED + "," + KEYWORDS_PART + "," + OTHERS_PART + "," + STATES_PART + "," + PEOPLE_TABLE_PART + "," + AUTHORS_PART, """
+SELECT f.fact_id, json_extract_string(a.doc, '$.headline.main') AS headline, publication_date, word_count,
+  (SELECT article_type FROM article_types d WHERE d.article_type_id = f.article_type_id) AS article_type,
+  (SELECT news_desk FROM news_desks d WHERE d.news_desk_id = f.news_desk_id) AS news_desk,
+  (SELECT section_name FROM section_names d WHERE d.section_name_id = f.section_name_id) AS section_name,
+  headline_sentiment_score,
+  coalesce((SELECT list(concat_ws(' ', first_name, middle, last_name, qualifier) ORDER BY table_id) FROM authors_t x WHERE x.fact_id = f.fact_id), []) AS authors,
+  coalesce((SELECT list(concat_ws(' ', first_name, middle, last_name, qualifier) ORDER BY table_id) FROM people_t x WHERE x.fact_id = f.fact_id), []) AS people,
+  coalesce((SELECT list(DISTINCT state ORDER BY state) FROM mentions x WHERE x.fact_id = f.fact_id), []) AS states
+FROM scored f JOIN articles a USING (fact_id)""")
+
 ENFORCE_SCHEMA = _with(
     FACTS + "," + KEYWORDS_PART + "," + OTHERS_PART + "," + PEOPLE_TABLE_PART + "," + AUTHORS_PART, _schema_checks()
 )
@@ -647,4 +693,8 @@ def reference_sql() -> dict[str, str]:
         "build_vocabulary": BUILD_VOCABULARY,
         "encode_sequences": ENCODE_SEQUENCES,
         "enforce_schema": ENFORCE_SCHEMA,
+        "distinctive_subjects_by_state": DISTINCTIVE_SUBJECTS_BY_STATE,
+        "desk_label_variants": DESK_LABEL_VARIANTS,
+        "merge_score_runs": MERGE_SCORE_RUNS,
+        "publish_flat_articles": PUBLISH_FLAT_ARTICLES,
     }

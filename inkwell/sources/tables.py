@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 TABLE_COLUMNS = {
     "search_pages": ["page_id", "crawl_id", "query_state", "page_number", "fetched_at", "http_status", "body"],
     "score_exports": ["export_row", "article_id", "headline", "score"],
+    "score_runs": ["score_row", "run_id", "scored_at", "article_id", "score"],
     "headline_corpus": ["line_no", "publish_day", "outlet", "headline_text"],
     "lexicon": ["term", "valence"],
     "article_types": ["article_type_id", "article_type"],

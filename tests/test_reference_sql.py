@@ -7,7 +7,7 @@ import math
 import duckdb
 import pytest
 
-from inkwell.plans import landing, loading, reporting, scoring, training
+from inkwell.plans import landing, loading, publishing, reporting, scoring, training
 from inkwell.plans.sql import reference_sql
 from inkwell.sources.tables import TABLE_COLUMNS
 from tests.conftest import data_dir
@@ -55,6 +55,10 @@ QUERIES = {
     "build_vocabulary": training.build_vocabulary,
     "encode_sequences": training.encode_sequences,
     "enforce_schema": loading.enforce_schema,
+    "distinctive_subjects_by_state": reporting.distinctive_subjects_by_state,
+    "desk_label_variants": loading.desk_label_variants,
+    "merge_score_runs": scoring.merge_score_runs,
+    "publish_flat_articles": publishing.publish_flat_articles,
 }
 
 # Registered from set-ups outside the library; compared where those live.
