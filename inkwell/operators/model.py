@@ -84,3 +84,12 @@ def evaluate(scored: DataFrame, label_col: str, p_col: str = "p", group: str = "
     return scored.groupBy(group).agg(
         F.count(F.lit(1)).alias("rows"), F.avg(loss).alias("log_loss"), F.avg(hit).alias("accuracy")
     )
+
+
+def token_effects(model: HeadlineModel) -> DataFrame:
+    """token and effect: p(positive) of a headline of that word alone, less that of an empty headline."""
+    spark = SparkSession.getActiveSession()
+    words = spark.createDataFrame([(token,) for token in ["", *model.vocabulary.tokens]], "token string")
+    scored = model.probability(words, "token")
+    empty = scored.where("token = ''").first().p
+    return scored.where("token <> ''").select("token", (F.col("p") - F.lit(empty)).alias("effect"))

@@ -113,7 +113,12 @@ def people_names(subject_people: DataFrame) -> DataFrame:
 
 def most_mentioned_people(subject_people: DataFrame, k: int = TOP_PEOPLE) -> DataFrame:
     """The ``k`` most frequent full names (ties by name), ranked 1..k."""
-    counts = people_names(subject_people).groupBy("full_name").agg(F.count(F.lit(1)).alias("article_count"))
+    return top_names(people_names(subject_people), k)
+
+
+def top_names(names: DataFrame, k: int = TOP_PEOPLE) -> DataFrame:
+    """The ``k`` most frequent values of ``full_name``, ranked 1..k, ties by name."""
+    counts = names.groupBy("full_name").agg(F.count(F.lit(1)).alias("article_count"))
     top = counts.orderBy(F.col("article_count").desc(), F.col("full_name").asc()).limit(k)
     w = Window.orderBy(F.col("article_count").desc(), F.col("full_name").asc())
     return top.select(F.row_number().over(w).alias("rank"), "full_name", "article_count")

@@ -169,8 +169,9 @@ def paginate_search_results(spark: SparkSession, folder: str) -> DataFrame:
     """Rebuild the per-state result pages (newest hundred hits, ten per page) and land them."""
     t = Tables(spark, folder)
     pages = paginate(search_hits(t.search_pages, t.regions))
-    land_result_pages(pages, scratch_dir(spark, "result-pages"))
-    return pages
+    path = scratch_dir(spark, "result-pages")
+    land_result_pages(pages, path)
+    return spark.read.schema("article_id string, position int, state string, page int").json(path).select(*pages.columns)
 
 
 def approx_distinct_articles_by_state(spark: SparkSession, folder: str) -> DataFrame:

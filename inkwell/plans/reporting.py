@@ -47,9 +47,15 @@ def extreme_desks(spark: SparkSession, folder: str) -> DataFrame:
     return rp.extreme_desks(sentiment_by_desk(spark, folder))
 
 
+def _article_people(spark: SparkSession, folder: str) -> DataFrame:
+    """full_name of every person that an article names; needs no fact ids."""
+    pages = Tables(spark, folder).search_pages
+    return person_names(first_seen_articles(sp.usable_documents(pages, sp.article_fields("keywords"), print_keys=False)))
+
+
 def most_mentioned_people(spark: SparkSession, folder: str) -> DataFrame:
     """The ten people most often named in article keywords, ranked."""
-    return rp.most_mentioned_people(scored_tables(spark, folder).subject_people)
+    return rp.top_names(_article_people(spark, folder))
 
 
 def sentiment_by_top_people(spark: SparkSession, folder: str) -> DataFrame:
@@ -93,9 +99,7 @@ def state_sentiment_difference(spark: SparkSession, folder: str) -> DataFrame:
 
 def approx_top_people(spark: SparkSession, folder: str, k: int = 10, tracked: int = 20_000) -> DataFrame:
     """Ten most mentioned people with estimated counts, from a sketch that tracks up to ``tracked`` names."""
-    pages = Tables(spark, folder).search_pages
-    documents = sp.usable_documents(pages, sp.article_fields("keywords"), print_keys=False)
-    names = person_names(first_seen_articles(documents)).where("full_name IS NOT NULL")
+    names = _article_people(spark, folder).where("full_name IS NOT NULL")
     top = names.agg(F.call_function("approx_top_k", F.col("full_name"), F.lit(k), F.lit(tracked)).alias("top"))
     return top.select(F.inline("top").alias("full_name", "n")).select("full_name", F.col("n").cast("double").alias("approx_count"))
 

@@ -14,8 +14,7 @@ from inkwell.operators import sampling
 from inkwell.operators import vocabulary as vocab_ops
 from inkwell.operators.sampling import TRAIN, VALIDATION, balanced_sample
 from inkwell.operators.vocabulary import Vocabulary
-from inkwell.operators.warehouse import article_text_table
-from inkwell.operators.articles import keyed_articles
+from inkwell.operators.articles import first_seen_articles
 from inkwell.session import checkpoint_root, scratch_dir
 from inkwell.sources import search_pages as sp
 from inkwell.sources.tables import Tables
@@ -105,13 +104,15 @@ def build_training_set(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def label_distribution(spark: SparkSession, folder: str) -> DataFrame:
-    """Lines per weak label in the corpus, and per class in the balanced sample."""
-    labelled = labelled_corpus(spark, folder)
-    corpus = labelled.groupBy("label").agg(F.count(F.lit(1)).alias("rows")).withColumn("stage", F.lit("corpus"))
-    balanced = (
-        training_sample(labelled).groupBy("label").agg(F.count(F.lit(1)).alias("rows")).withColumn("stage", F.lit("balanced"))
-    )
-    return corpus.unionByName(balanced).select("stage", F.col("label").cast("int").alias("label"), "rows")
+    """Lines per weak label in the corpus, and per class in the balanced sample.
+
+    The sample holds PER_CLASS lines of each class, or all of a smaller one, so it needn't be drawn to be counted.
+    """
+    counts = labelled_corpus(spark, folder).groupBy("label").agg(F.count(F.lit(1)).alias("n"))
+    corpus = F.struct(F.lit("corpus").alias("stage"), F.col("n").alias("rows"))
+    balanced = F.struct(F.lit("balanced").alias("stage"), F.least("n", F.lit(PER_CLASS)).alias("rows"))
+    stages = F.when(F.col("label").isin(0, 1), F.array(corpus, balanced)).otherwise(F.array(corpus))
+    return counts.select(F.col("label").cast("int").alias("label"), F.inline(stages)).select("stage", "label", "rows")
 
 
 def splits_of(sample: DataFrame, seed: int = SPLIT_SEED) -> DataFrame:
@@ -206,17 +207,33 @@ def export_scores(scores: DataFrame, path: str) -> None:
     ).json(path)
 
 
+def read_exported_scores(spark: SparkSession, path: str) -> DataFrame:
+    """article_id, headline and score as ``export_scores`` wrote them."""
+    stored = spark.read.schema("article_id string, headline string, score string").json(path)
+    return stored.withColumn("score", F.col("score").cast("double"))
+
+
+def classifier_token_effects(spark: SparkSession, folder: str) -> DataFrame:
+    """How far each vocabulary word alone moves the score of a freshly trained and saved classifier."""
+    path = scratch_dir(spark, "headline-model")
+    trained_model(spark, folder).model.save(path)
+    return mdl.token_effects(mdl.HeadlineModel.load(spark, path))
+
+
 def article_texts(spark: SparkSession, folder: str) -> DataFrame:
-    """Text fields of every first-seen article in ``folder``."""
-    return article_text_table(keyed_articles(sp.usable_documents(Tables(spark, folder).search_pages)))
+    """article_id and the scored text fields of every first-seen article in ``folder``."""
+    fields = sp.article_fields("headline", "abstract", "lead_paragraph")
+    articles = first_seen_articles(sp.usable_documents(Tables(spark, folder).search_pages, fields, print_keys=False))
+    return articles.select("article_id", F.col("a.headline.main").alias("headline"), "a.abstract", "a.lead_paragraph")
 
 
 def score_headlines(spark: SparkSession, folder: str) -> DataFrame:
     """Score every landed article headline with a freshly trained classifier and export the scores."""
     model = trained_model(spark, folder).model
     scored = score_text(model, article_texts(spark, folder).select("article_id", "headline"), "headline")
-    export_scores(scored, scratch_dir(spark, "score-export"))
-    return scored.select("article_id", "headline", "score")
+    path = scratch_dir(spark, "score-export")
+    export_scores(scored, path)
+    return read_exported_scores(spark, path)
 
 
 def score_article_text_fields(spark: SparkSession, folder: str) -> DataFrame:

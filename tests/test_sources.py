@@ -30,6 +30,23 @@ def test_corpus_csv_numbers_lines_in_file_order(spark, tmp_path):
     assert got == [(1, "first one"), (2, "second, with\nnewline"), (3, "third")]
 
 
+def test_lines_of_several_files_are_numbered_in_name_order(spark, tmp_path):
+    # Made-up headlines. Spark reads the largest file first and packs small ones into one task.
+    expected = []
+    for name, size in (("a", 3), ("b", 400), ("c", 1), ("d", 50)):
+        lines = [f"headline {name} {i}" for i in range(size)]
+        (tmp_path / f"{name}.csv").write_text("\n".join(["headline_text", *lines]) + "\n", encoding="utf-8")
+        expected += lines
+    block = spark.conf.get("spark.sql.files.maxPartitionBytes")
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "1000")
+    try:
+        for multi_line in (True, False):
+            got = read_corpus_csv(spark, str(tmp_path), multi_line=multi_line).orderBy("line_no").collect()
+            assert [(r.line_no, r.headline_text) for r in got] == list(enumerate(expected, start=1))
+    finally:
+        spark.conf.set("spark.sql.files.maxPartitionBytes", block)
+
+
 def test_score_store_object_layout(spark, tmp_path):
     # Made-up export in the single-object layout.
     store = {"0": [{"article_id": "a", "headline": "h1", "score": "0.12345"}], "1": [{"article_id": "b", "headline": "h2", "score": "0.5"}]}

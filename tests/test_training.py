@@ -5,6 +5,7 @@ import pytest
 from inkwell.operators import model as mdl
 from inkwell.plans import training
 from inkwell.session import scratch_dir
+from inkwell.sources.tables import Tables
 from tests.conftest import data_dir
 
 
@@ -78,11 +79,28 @@ def test_equal_headlines_get_equal_scores(spark, trained):
     assert set(got) == {1, 2} and got[1] == got[2] and 0 <= got[1] <= 1
 
 
-def test_sentiment_by_outlet_year_counts_every_line(spark):
-    from inkwell.plans import training
-    from inkwell.sources.tables import Tables
-    from tests.conftest import data_dir
+def test_exported_scores_read_back(spark, trained):
+    # Made-up headlines with marks that JSON escapes.
+    df = spark.createDataFrame([("a", 'He said "up"\n'), ("b", "é \\ down"), ("c", "")], "article_id string, headline string")
+    scored = training.score_text(trained.model, df, "headline").select("article_id", "headline", "score")
+    path = scratch_dir(spark, "exported")
+    training.export_scores(scored, path)
+    assert sorted(map(tuple, training.read_exported_scores(spark, path).collect())) == sorted(map(tuple, scored.collect()))
+
+
+def test_token_effects_explain_one_word_headlines(spark, trained, folder):
+    effects = {r.token: r.effect for r in mdl.token_effects(trained.model).collect()}
+    assert set(effects) == set(trained.model.vocabulary.tokens)
+    words = sorted(effects)[:50]
+    df = spark.createDataFrame([(w,) for w in ["", *words]], "headline string")
+    p = {r.headline: r.p for r in trained.model.probability(df, "headline").collect()}
+    assert all(abs(p[w] - p[""] - effects[w]) < 1e-12 for w in words)
+    valence = {r.term: r.valence for r in Tables(spark, folder).lexicon.collect()}
+    kinds = [[effects[w] for w in effects if valence.get(w, 0) * sign > 0] for sign in (1, -1)]
+    assert sum(kinds[0]) / len(kinds[0]) > sum(kinds[1]) / len(kinds[1])
 
+
+def test_sentiment_by_outlet_year_counts_every_line(spark):
     folder = data_dir("sf0.001")
     labels = {r.line_no: r.label for r in training.weak_label_corpus(spark, folder).collect()}
     expected = {}
