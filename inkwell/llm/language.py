@@ -43,7 +43,10 @@ def vocabulary(tokenizer: Tokenizer) -> list[str]:
 
 def words_of(text: str | None) -> list[str]:
     """Lower-case runs of letters, each marked as a word start and cut to LONGEST_WORD letters."""
-    found = [_START + w for w in _LETTERS.findall((text or "").lower())]
+    runs = _LETTERS.findall((text or "").lower())
+    # Numerals such as ½ and ² pass the pattern but are no letters.
+    letters = (run if run.isalpha() else "".join(c if c.isalpha() else " " for c in run) for run in runs)
+    found = [_START + word for run in letters for word in run.split()]
     if max(map(len, found), default=0) <= LONGEST_WORD:
         return found
     return [w[i : i + LONGEST_WORD] for w in found for i in range(0, len(w), LONGEST_WORD)]

@@ -82,9 +82,9 @@ def write_token_files(documents: DataFrame, tokenizer: Tokenizer, end_id: int, p
     firsts = sizes.select("_range", F.coalesce(F.sum("_size").over(earlier), F.lit(0)).alias("_first"))
     (
         encoded.join(F.broadcast(firsts), F.col("range") == F.col("_range"))  # one row for each range
-        .select("doc_id", (F.col("_first") + F.col("before")).alias("start"), n_tokens, "ids")
+        .select("range", "doc_id", (F.col("_first") + F.col("before")).alias("start"), n_tokens, compress("ids").alias("code"))
+        .repartitionById(ranges, "range")  # files were read back in any order
         .sortWithinPartitions("start")
-        .select("doc_id", "start", "n_tokens", compress("ids").alias("code"))
         .select("doc_id", "start", "n_tokens", "code.*")
         .write.option("compression", "none")
         .parquet(f"{path}/tokens")

@@ -10,9 +10,10 @@ import numpy as np
 import pytest
 import sentencepiece
 import tokenizers
+from pyarrow import parquet
 from pyspark.sql import functions as F
 
-from inkwell.llm import hard_negatives, queries, token_alignment
+from inkwell.llm import hard_negatives, language, queries, token_alignment, token_files
 from inkwell.llm.byte_pairs import BytePairs, byte_letters, encode_documents
 from inkwell.llm.tokenizer import Tokenizer
 
@@ -192,3 +193,17 @@ def test_queries_return_digests_of_what_the_operators_find(spark, tmp_path):
     assert links[0].groups_sha256 == links[2].groups_sha256 == hashlib.sha256(written.encode()).hexdigest()
     assert links[0].count_sum == 2 * links[0].n_links
     assert (links[1].n_a, links[1].n_links, links[1].count_sum, links[1].groups_sha256) == (0, 0, 0, "")
+
+
+def test_token_files_hold_documents_in_order(spark, tmp_path):
+    rows = documents(spark, [f"text {i} " * (i % 40) for i in range(500)]).repartition(7)
+    tokenizer = Tokenizer(os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json"), drops_spaces=True)
+    token_files.write_token_files(rows, tokenizer, 1, str(tmp_path / "store"))
+    stored = [row for file in sorted((tmp_path / "store" / "tokens").glob("*.parquet")) for row in parquet.read_table(file).to_pylist()]
+    assert [row["doc_id"] for row in stored] == list(range(500))
+    assert [row["start"] for row in stored] == np.cumsum([0, *(row["n_tokens"] for row in stored)])[:-1].tolist()
+
+
+def test_numerals_are_no_letters():
+    assert language.words_of("½ ² ③ 7 _") == []
+    assert language.words_of("Ein m² Ⅷa") == ["▁ein", "▁m", "▁a"]
