@@ -13,6 +13,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from inkwell.functions import full_name, title_case
+from inkwell.operators.lexicon import with_lexicon_score
 
 SCORE = "headline_sentiment_score"
 LOCATION_SUBJECT_ID = 3
@@ -22,6 +23,8 @@ MIN_DESK_ROWS = 25
 TOP_PEOPLE = 10
 EXTREME_DESKS = 5
 PREVIEW_ROWS = 20
+#: Slopes and errors closer to 0 than this are rounding noise.
+TREND_NOISE = 1e-9
 OFF_MAP = ["Puerto Rico", "Alaska", "Hawaii"]
 
 
@@ -104,9 +107,9 @@ def extreme_desks(desk_means: DataFrame, k: int = EXTREME_DESKS) -> DataFrame:
     return ranked(pos, "positive", False).unionByName(ranked(neg, "negative", True))
 
 
-def people_names(subject_people: DataFrame) -> DataFrame:
-    """fact_id and full name of each people row."""
-    return subject_people.select(
+def people_names(people: DataFrame) -> DataFrame:
+    """fact_id and full name of each row of the people or author table."""
+    return people.select(
         "fact_id", full_name(F.col("first_name"), F.col("middle"), F.col("last_name"), F.col("qualifier")).alias("full_name")
     )
 
@@ -173,6 +176,88 @@ def state_sentiment_difference(mentions: DataFrame, facts: DataFrame) -> DataFra
     )
 
 
+def state_sentiment_trends(mentions: DataFrame, facts: DataFrame) -> DataFrame:
+    """Least-squares slope of score over publication year per state, with its standard error.
+
+    An article counts once per state. Articles are summed up per state and year
+    first; squared differences from the line are those within a year plus those
+    of the year's mean, so nothing cancels out and one pass over the facts is enough.
+    """
+    points = facts.select("fact_id", F.year("publication_date").alias("_year"), F.col(SCORE).cast("double").alias("_score")).dropna()
+    of_state = Window.partitionBy("state")
+    x, y, n = F.col("_year") - F.col("_mean_year"), F.col("_mean") - F.col("_mean_score"), F.col("_n")
+    years = (
+        mentions.select("fact_id", "state")
+        .distinct()
+        .join(points, "fact_id")
+        .groupBy("state", "_year")
+        .agg(F.count(F.lit(1)).alias("_n"), F.avg("_score").alias("_mean"), F.var_pop("_score").alias("_variance"))
+        .withColumn("_articles", F.sum("_n").over(of_state))
+        .withColumn("_mean_year", F.sum(n * F.col("_year")).over(of_state) / F.col("_articles"))
+        .withColumn("_mean_score", F.sum(n * F.col("_mean")).over(of_state) / F.col("_articles"))
+        .withColumn("_spread", F.sum(n * x * x).over(of_state))
+        .withColumn("_slope", F.try_divide(F.sum(n * x * y).over(of_state), F.col("_spread")))
+    )
+    off_line = y - F.col("_slope") * x
+    fitted = years.groupBy("state", F.col("_articles").alias("articles"), "_spread", "_slope").agg(
+        F.min("_year").alias("first_year"),
+        F.max("_year").alias("last_year"),
+        F.sum(n * (F.col("_variance") + off_line * off_line)).alias("_squares"),
+    )
+    error = F.when(F.col("articles") > 2, F.sqrt(F.try_divide(F.try_divide("_squares", F.col("articles") - 2), F.col("_spread"))))
+
+    def without_noise(value: Column) -> Column:
+        return F.when(F.abs(value) < TREND_NOISE, F.lit(0.0)).otherwise(value)
+
+    return fitted.select(
+        "state", "articles", "first_year", "last_year",
+        without_noise(F.col("_slope")).alias("slope_per_year"), without_noise(error).alias("standard_error"),
+    )
+
+
+def author_profiles(authors: DataFrame, facts: DataFrame, desks: DataFrame) -> DataFrame:
+    """Articles, active period, most frequent desk (ties by lowest id) and mean score per byline name.
+
+    An article counts once for a name, however often its byline lists it.
+    """
+    per_desk = (
+        people_names(authors)
+        .distinct()
+        .join(facts.select("fact_id", "publication_date", "news_desk_id", F.col(SCORE).cast("double").alias("_score")), "fact_id")
+        .groupBy("full_name", "news_desk_id")
+        .agg(
+            F.count(F.lit(1)).alias("_n"),
+            F.min("publication_date").alias("_first"),
+            F.max("publication_date").alias("_last"),
+            F.count("_score").alias("_scored"),
+            F.sum("_score").alias("_sum"),
+        )
+    )
+    desk = F.when(F.col("news_desk_id").isNotNull(), F.struct("_n", (-F.col("news_desk_id")).alias("minus_id")))
+    profiles = per_desk.groupBy("full_name").agg(
+        F.sum("_n").alias("articles"),
+        F.min("_first").alias("first_published"),
+        F.max("_last").alias("last_published"),
+        (-F.max(desk)["minus_id"]).alias("_desk"),
+        F.sum("_scored").alias("scored_articles"),
+        F.try_divide(F.sum("_sum"), F.sum("_scored")).alias("mean_score"),
+    )
+    names = desks.select(F.col("news_desk_id").cast("int").alias("_desk"), F.col("news_desk").alias("main_desk"))
+    return profiles.join(names, "_desk", "left").select(
+        "full_name", "articles", "first_published", "last_published", "main_desk", "scored_articles", "mean_score"
+    )
+
+
+def scores_by_lexicon_score(headlines: DataFrame, lexicon: DataFrame) -> DataFrame:
+    """Model scores of the headlines at each lexicon score; ``headlines`` has fact_id, headline and the model's score."""
+    known = headlines.select("fact_id", "headline", F.col(SCORE).cast("double").alias(SCORE)).dropna()
+    return (
+        with_lexicon_score(known, lexicon, "headline")
+        .groupBy("lexicon_score")
+        .agg(F.count(F.lit(1)).alias("articles"), F.avg(SCORE).alias("mean_score"), F.count_if(F.col(SCORE) > 0.5).alias("positive_articles"))
+    )
+
+
 def sentiment_by_year(facts: DataFrame) -> DataFrame:
     """Facts, scored facts and mean score per publication year."""
     return facts.groupBy(F.year("publication_date").alias("publication_year")).agg(

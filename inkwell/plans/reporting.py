@@ -159,3 +159,22 @@ def distinctive_subjects_by_state(spark: SparkSession, folder: str) -> DataFrame
     """The ten subjects per state that its articles carry most often beyond their overall frequency."""
     s = scored_tables(spark, folder)
     return rp.distinctive_subjects(_mentions(spark, folder, s), s.subject_others, s.article_ids.count())
+
+
+def state_sentiment_trends(spark: SparkSession, folder: str) -> DataFrame:
+    """Whether headlines of articles about a state have become more positive or more negative over the years."""
+    s = scored_tables(spark, folder)
+    return rp.state_sentiment_trends(_mentions(spark, folder, s), s.facts)
+
+
+def author_profiles(spark: SparkSession, folder: str) -> DataFrame:
+    """Articles, active period, main news desk and mean headline sentiment of every byline author."""
+    s = scored_tables(spark, folder)
+    return rp.author_profiles(s.authors, s.facts, Tables(spark, folder).news_desks)
+
+
+def model_scores_by_lexicon_score(spark: SparkSession, folder: str) -> DataFrame:
+    """Scores that the headline model gave landed articles, per lexicon score of the same headlines."""
+    s = scored_tables(spark, folder)
+    headlines = s.article_text.select("fact_id", "headline").join(s.scores, "fact_id")
+    return rp.scores_by_lexicon_score(headlines, Tables(spark, folder).lexicon)

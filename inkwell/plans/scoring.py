@@ -17,6 +17,7 @@ from inkwell.sources.tables import Tables, read_table
 from inkwell.sources.warehouse import (
     ARTICLE_IDS,
     ARTICLE_TEXT,
+    AUTHORS,
     FACTS,
     PARTITIONS,
     SUBJECT_OTHERS,
@@ -189,6 +190,10 @@ class ScoredTables:
     def subject_people(self) -> DataFrame:
         return self._get("subject_people")
 
+    @property
+    def authors(self) -> DataFrame:
+        return self._get("authors")
+
     @property
     def article_text(self) -> DataFrame:
         return self._get("article_text")
@@ -217,6 +222,7 @@ def scored_tables(spark: SparkSession, folder: str) -> ScoredTables:
             ).drop("_matched"),
             "subject_others": lambda: batch.tables[SUBJECT_OTHERS],
             "subject_people": lambda: batch.tables[SUBJECT_PEOPLE],
+            "authors": lambda: batch.tables[AUTHORS],
             "article_text": lambda: batch.article_text,
             "article_ids": lambda: batch.tables[ARTICLE_IDS],
         }
@@ -238,6 +244,7 @@ def stored_tables(warehouse: Warehouse) -> ScoredTables:
             "scores": lambda: facts().select("fact_id", F.col(SCORE).cast("double").alias(SCORE)),
             "subject_others": lambda: warehouse.read(SUBJECT_OTHERS),
             "subject_people": lambda: warehouse.read(SUBJECT_PEOPLE),
+            "authors": lambda: warehouse.read(AUTHORS),
             "article_text": lambda: warehouse.read(ARTICLE_TEXT),
             "article_ids": lambda: warehouse.read(ARTICLE_IDS),
         }

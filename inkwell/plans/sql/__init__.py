@@ -640,6 +640,37 @@ SELECT f.fact_id, json_extract_string(a.doc, '$.headline.main') AS headline, pub
   coalesce((SELECT list(DISTINCT state ORDER BY state) FROM mentions x WHERE x.fact_id = f.fact_id), []) AS states
 FROM scored f JOIN articles a USING (fact_id)""")
 
+AUTHOR_PROFILES = _with(SCORED + "," + AUTHORS_PART, """,
+listed AS (
+  SELECT s.*, full_name FROM scored s
+  JOIN (SELECT DISTINCT fact_id, concat_ws(' ', first_name, middle, last_name, qualifier) AS full_name FROM authors_t) USING (fact_id)
+),
+desks AS (
+  SELECT full_name, news_desk_id, row_number() OVER (PARTITION BY full_name ORDER BY count(*) DESC, news_desk_id) AS place
+  FROM listed WHERE news_desk_id IS NOT NULL GROUP BY full_name, news_desk_id
+)
+SELECT full_name, count(*) AS articles, min(publication_date) AS first_published, max(publication_date) AS last_published,
+  (SELECT d.news_desk FROM desks JOIN news_desks d USING (news_desk_id) WHERE place = 1 AND desks.full_name = listed.full_name) AS main_desk,
+  count(headline_sentiment_score) AS scored_articles, avg(headline_sentiment_score) AS mean_score
+FROM listed GROUP BY full_name""")
+
+STATE_SENTIMENT_TRENDS = _with(SCORED + "," + KEYWORDS_PART + "," + OTHERS_PART + "," + STATES_PART, """,
+points AS (
+  SELECT state, year(publication_date) AS x, headline_sentiment_score AS y
+  FROM (SELECT DISTINCT fact_id, state FROM mentions) JOIN scored USING (fact_id)
+  WHERE publication_date IS NOT NULL AND headline_sentiment_score IS NOT NULL
+),
+means AS (SELECT state, avg(x) AS mx, avg(y) AS my FROM points GROUP BY state),
+spreads AS (SELECT state, mx, my, sum((x - mx) ** 2) AS sxx, sum((x - mx) * (y - my)) AS sxy FROM points JOIN means USING (state) GROUP BY state, mx, my),
+fits AS (
+  SELECT state, count(*) AS articles, CAST(min(x) AS INTEGER) AS first_year, CAST(max(x) AS INTEGER) AS last_year,
+    CASE WHEN sxx > 0 THEN sxy / sxx END AS slope,
+    CASE WHEN sxx > 0 AND count(*) > 2 THEN sqrt(sum((y - my - sxy / sxx * (x - mx)) ** 2) / (count(*) - 2) / sxx) END AS error
+  FROM points JOIN spreads USING (state) GROUP BY state, sxx, sxy
+)
+SELECT state, articles, first_year, last_year, CASE WHEN abs(slope) < 1e-9 THEN 0 ELSE slope END AS slope_per_year,
+  CASE WHEN error < 1e-9 THEN 0 ELSE error END AS standard_error FROM fits""")
+
 ENFORCE_SCHEMA = _with(
     FACTS + "," + KEYWORDS_PART + "," + OTHERS_PART + "," + PEOPLE_TABLE_PART + "," + AUTHORS_PART, _schema_checks()
 )
@@ -697,4 +728,6 @@ def reference_sql() -> dict[str, str]:
         "desk_label_variants": DESK_LABEL_VARIANTS,
         "merge_score_runs": MERGE_SCORE_RUNS,
         "publish_flat_articles": PUBLISH_FLAT_ARTICLES,
+        "author_profiles": AUTHOR_PROFILES,
+        "state_sentiment_trends": STATE_SENTIMENT_TRENDS,
     }

@@ -32,3 +32,13 @@ def spark():
     session.sparkContext.setLogLevel("ERROR")
     yield session
     session.stop()
+
+
+@pytest.fixture(scope="session")
+def seeds(spark):
+    """Small made-up dimension seeds."""
+    return {
+        "article_type": spark.createDataFrame([(1, "News")], "article_type_id int, article_type string"),
+        "news_desk": spark.createDataFrame([(1, "City"), (2, "World")], "news_desk_id int, news_desk string"),
+        "section_name": spark.createDataFrame([(1, "Arts")], "section_name_id int, section_name string"),
+    }

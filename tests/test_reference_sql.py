@@ -59,6 +59,8 @@ QUERIES = {
     "desk_label_variants": loading.desk_label_variants,
     "merge_score_runs": scoring.merge_score_runs,
     "publish_flat_articles": publishing.publish_flat_articles,
+    "author_profiles": reporting.author_profiles,
+    "state_sentiment_trends": reporting.state_sentiment_trends,
 }
 
 # Registered from set-ups outside the library; compared where those live.

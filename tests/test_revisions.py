@@ -17,15 +17,6 @@ from tests.pages import article, page, pages_df
 RUNS = "score_row long, run_id string, scored_at timestamp, article_id string, score string"
 
 
-@pytest.fixture(scope="module")
-def seeds(spark):
-    return {
-        "article_type": spark.createDataFrame([(1, "News")], "article_type_id int, article_type string"),
-        "news_desk": spark.createDataFrame([(1, "City"), (2, "World")], "news_desk_id int, news_desk string"),
-        "section_name": spark.createDataFrame([(1, "Arts")], "section_name_id int, section_name string"),
-    }
-
-
 def rows(df):
     return sorted(map(repr, df.select(*sorted(df.columns)).collect()))
 
