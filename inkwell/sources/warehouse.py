@@ -225,17 +225,24 @@ class Warehouse:
         self._write(table, df, known["partition"], kept, values) if kept else self.overwrite(table, df, known["partition"])
 
     def add_column(self, table: str, name: str, kind: T.DataType) -> None:
-        """Give a table a column that is null in all its rows; no data is rewritten. An existing column stays."""
+        """Give a table a column that is null in all its rows; no data is rewritten. An existing column stays.
+
+        A declared table that isn't stored yet is created empty.
+        """
         with self.together():
-            schema = T.StructType.fromJson(self._changing[table]["schema"])
+            known = self._changing.get(table) or self._empty(table)
+            schema = T.StructType.fromJson(known["schema"])
             if name not in schema.fieldNames():
-                self._changing[table] = {**self._changing[table], "schema": schema.add(name, kind).jsonValue()}
+                self._changing[table] = {**known, "schema": schema.add(name, kind).jsonValue()}
+
+    @staticmethod
+    def _empty(table: str) -> dict:
+        return {"schema": declared_schema(table).jsonValue(), "partition": PARTITIONS.get(table), "folders": []}
 
     def create_tables(self) -> list[str]:
         """Create the five keyed tables empty, with their declared schemas; existing ones are kept."""
         with self.together():
             created = [table for table in SCHEMAS if not self.exists(table)]
             for table in created:
-                schema = declared_schema(table).jsonValue()
-                self._changing[table] = {"schema": schema, "partition": PARTITIONS.get(table), "folders": []}
+                self._changing[table] = self._empty(table)
         return created
