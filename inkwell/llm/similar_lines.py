@@ -71,10 +71,19 @@ def _may_be_similar(n: Column, at: Column, other_n: Column, other_at: Column) ->
     return sizes & (1 + F.least(n - at, other_n - other_at) - 1 >= needed)
 
 
-def _verified(pairs: DataFrame, lines: DataFrame) -> DataFrame:
-    """``id`` of each pair (id, other) that is similar indeed."""
-    own = lines.select("id", F.col("shingles").alias("a"))
-    others = lines.select(F.col("id").alias("other"), F.col("shingles").alias("b"))
+def _verified(pairs: DataFrame, lines: DataFrame, folder: str) -> DataFrame:
+    """``id`` of each pair (id, other) that is similar indeed.
+
+    Pairs are stored first, so that Spark knows their size; only lines that occur in one are made into sets and moved.
+    """
+    spark = pairs.sparkSession
+    pairs.write.parquet(f"{folder}/pairs")
+    pairs = spark.read.parquet(f"{folder}/pairs")
+    paired = pairs.select(F.explode(F.array("id", "other")).alias("id")).distinct()
+    lines.join(paired, "id", "left_semi").select("id", shingles(F.col("line")).alias("shingles")).write.parquet(f"{folder}/sets")
+    sets = spark.read.parquet(f"{folder}/sets")
+    own = sets.select("id", F.col("shingles").alias("a"))
+    others = sets.select(F.col("id").alias("other"), F.col("shingles").alias("b"))
     common = F.size(F.array_intersect("a", "b"))
     similar = common >= F.lit(SIMILARITY) * (F.size("a") + F.size("b") - common) - 1e-9
     return pairs.join(own, "id").join(others, "other").where(similar).select("id").distinct()
@@ -117,7 +126,7 @@ def repeated_lines(documents: DataFrame) -> DataFrame:
     led = shared.where(F.col("first.id") != F.col("id")).where(
         _may_be_similar(F.col("n"), F.col("at"), F.col("first.n"), F.col("first.at"))
     )
-    _verified(led.select("id", F.col("first.id").alias("other")).distinct(), sets).write.parquet(f"{folder}/matched")
+    _verified(led.select("id", F.col("first.id").alias("other")).distinct(), distinct, f"{folder}/led").write.parquet(f"{folder}/matched")
     matched = spark.read.parquet(f"{folder}/matched")
     earlier = shared.select("token", *[F.col(c).alias(f"other_{c}") for c in ("id", "place", "n", "at")])
     open_pairs = (
@@ -129,7 +138,7 @@ def repeated_lines(documents: DataFrame) -> DataFrame:
         .select("id", F.col("other_id").alias("other"))
         .distinct()
     )
-    _verified(open_pairs, sets).write.mode("append").parquet(f"{folder}/matched")
+    _verified(open_pairs, distinct, f"{folder}/open").write.mode("append").parquet(f"{folder}/matched")
 
     # A line's digest stands for its text here, so texts aren't moved again.
     resembling = spark.read.parquet(f"{folder}/matched").withColumn("resembles", F.lit(True))
