@@ -62,6 +62,15 @@ def test_matches_python_scan_on_corpus(spark):
     assert score_all(spark, texts, lexicon) == [python_score(t, lexicon) for t in texts]
 
 
+def test_lines_are_put_together_from_found_terms_only(spark):
+    lines = spark.createDataFrame([(1, "a bad day"), (2, "nothing here")], "i int, t string")
+    scored = with_lexicon_score(lines, spark.createDataFrame([("bad", -2)], "term string, valence int"), "t")
+    plan = scored._jdf.queryExecution().optimizedPlan().toString().splitlines()
+    grouping = [line for line in plan if "collect_list" in line]
+    assert grouping and not any("_window" in line for line in grouping)
+    assert {(r.i, r.lexicon_score) for r in scored.collect()} == {(1, -2.0), (2, 0.0)}
+
+
 def test_weak_label(spark):
     df = spark.createDataFrame([(2.0,), (0.0,), (-3.0,), (None,)], "s double")
     assert [r.l for r in df.select(weak_label(F.col("s")).alias("l")).collect()] == [1, 0, 0, -1]
