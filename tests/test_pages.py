@@ -6,6 +6,7 @@ import pytest
 
 from inkwell.operators.articles import extract_articles, keyed_articles
 from inkwell.operators.warehouse import authors_table, fact_rows, subject_others_table, subject_people_table
+from inkwell.plans import ingest, loading
 from inkwell.sources import search_pages as sp
 from tests.pages import article, body, page, pages_df
 
@@ -185,3 +186,16 @@ def test_overwriting_a_table_leaves_no_old_partition(spark):
     finally:
         spark.conf.unset("spark.sql.sources.partitionOverwriteMode")
     assert [r.year for r in warehouse.read("t").collect()] == [2002]
+
+
+def test_many_crawl_runs_take_few_loads(spark, seeds, tmp_path, monkeypatch):
+    """Each article belongs to its first run, whenever that was fetched, and ids go on from run to run."""
+    runs = [page(i, [article(f"a{i}"), article(f"a{i + 1}")], crawl=f"c{i}", hour=9 - i) for i in range(9)]
+    pages_df(spark, runs).write.parquet(f"{tmp_path}/search_pages.parquet")
+    for dimension, name in {"article_type": "article_types", "news_desk": "news_desks", "section_name": "section_names"}.items():
+        seeds[dimension].write.parquet(f"{tmp_path}/{name}.parquet")
+    loads, store = [], ingest.store
+    monkeypatch.setattr(ingest, "store", lambda *args, **kwargs: loads.append(1) or store(*args, **kwargs))
+    got = {(r.article_id, r.fact_id, r.crawl_id) for r in loading.incremental_ingest(spark, str(tmp_path)).collect()}
+    assert got == {("a0", 1000, "c0")} | {(f"a{i + 1}", 1001 + i, f"c{i}") for i in range(9)}
+    assert len(loads) <= loading.MAX_LOADS
