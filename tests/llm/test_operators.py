@@ -1,6 +1,7 @@
 """Each operator over a few made-up rows: nulls, empty and repeated rows, ties, clashing columns, empty tables."""
 
 import os
+import random
 import re
 
 import numpy as np
@@ -174,6 +175,33 @@ def test_repeated_lines(spark, nothing):
     assert similar_lines.repeated_lines(nothing).count() == 0
 
 
+def _sets(line):
+    words = line.split()
+    return {tuple(words[i : i + 5]) for i in range(max(len(words) - 4, 1))}
+
+
+def test_repeated_lines_match_a_comparison_of_all_pairs(spark):
+    chance = random.Random(5)
+    texts = [[f"w{chance.randrange(400)}" for _ in range(chance.randrange(1, 70))] for _ in range(25)]
+    lines = []
+    for words in texts * 5:
+        for _ in range(chance.randrange(3)):
+            at = chance.randrange(len(words))
+            words = [*words[:at], "new", *words[at + chance.randrange(2) :]]
+        lines.append(chance.choice([" ", " ", "  ", "\t"]).join(words))
+    sets = [_sets(line) for line in lines]
+    expected = {i for i, a in enumerate(sets) if any(5 * len(a & b) >= 4 * len(a | b) for b in sets[:i])}
+    found = similar_lines.repeated_lines(spark.createDataFrame([*enumerate(lines)], "doc_id long, text string")).collect()
+    assert {r.doc_id for r in found if r.removed} == expected and 25 < len(expected) < 115
+
+
+def test_few_common_shingles_make_no_candidates(spark):
+    """Two long sets that meet in one shingle of their prefixes can't be similar, so they are never compared."""
+    schema = "id long, n int, at int, other long, other_n int, other_at int"
+    met = [(2, 50, 0, 1, 50, 0), *[(3, 50, i, 1, 50, i) for i in range(8)], (4, 1, 0, 1, 1, 0)]
+    assert {r.id for r in similar_lines._candidates(spark.createDataFrame(met, schema)).collect()} == {3, 4}
+
+
 def test_main_text(spark):
     body = "<p>Site name</p><p>{}</p><p>Contact us</p>"
     article = "<nav>Menu</nav><article><h1>T</h1><p>Same</p></article><div>Loose</div>"
