@@ -46,7 +46,7 @@ def fetch_summary(pages: DataFrame) -> DataFrame:
         "page_number",
         "http_status",
         "reason",
-        F.when(F.col("reason").isNull(), F.json_array_length("docs_json")).alias("n_docs"),
+        F.when(F.col("reason").isNull(), F.size("docs")).alias("n_docs"),
         F.when(F.col("reason").isNull(), F.col("hits")).alias("hits"),
     ).distinct()
 

@@ -143,6 +143,8 @@ def test_failed_gate_writes_nothing(spark, monkeypatch):
         ('"text"', "no_docs"),
         ('{"response": "x"}', "no_docs"),
         ('{"response": []}', "no_docs"),
+        ('{"response": {"docs": "[]"}}', "no_docs"),
+        ('{"response": "{\\"docs\\": []}"}', "no_docs"),
         ('{"response": {"docs": [], "meta": "n/a"}}', None),
         ('{"response": {"docs": [], "meta": []}}', None),
     ],
@@ -152,6 +154,14 @@ def test_each_level_of_a_body_is_judged_by_itself(spark, raw, reason):
     assert [r.reason for r in rows] == [reason]
 
 
+def test_each_document_is_parsed_once(spark, capsys):
+    pages = pages_df(spark, [page(1, [article("a1")])])
+    sp.document_occurrences(pages).explain()
+    assert capsys.readouterr().out.count("jsonObjectKeys") == 1
+    sp.rejected_rows(pages).explain()
+    assert capsys.readouterr().out.count("from_json") == 2  # the body, and each document
+
+
 def test_documents_survive_an_odd_meta(spark):
     raw = body([article("a1")]).replace('"meta": {', '"meta": "n/a", "other": {')
     assert [r.article_id for r in sp.read_search_pages(pages_df(spark, [page(1, raw=raw)])).collect()] == ["a1"]
