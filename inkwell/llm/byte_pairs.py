@@ -33,7 +33,7 @@ PIECES = re.compile(
 )
 #: Characters of the texts whose new pieces are merged together.
 PART_CHARS = 1 << 22
-#: Characters of the pieces after which a Python process forgets those it remembers.
+#: Characters of the pieces after which a Python process forgets those it remembers, unless told otherwise.
 REMEMBERED_CHARS = 1 << 21
 _APART, _GONE = -1, -2
 #: The last loaded tokenizer; a Python worker serves many tasks, which then share the pieces it remembers.
@@ -60,9 +60,10 @@ class BytePairs:
     travels with the tasks.
     """
 
-    def __init__(self, path: str, special_as_text: bool = False):
+    def __init__(self, path: str, special_as_text: bool = False, remembered_chars: int | None = None):
         self.content = Path(path).read_bytes()
         self.special_as_text = special_as_text
+        self.remembered_chars = remembered_chars
         self.digest = hashlib.sha256(self.content).hexdigest()
 
     def __getstate__(self) -> dict:
@@ -75,6 +76,7 @@ class BytePairs:
             _LOADED.clear()
             _LOADED[key] = {k: v for k, v in self.__dict__.items() if k.startswith("_")}
         self.__dict__.update(_LOADED[key])
+        self._chars = sum(map(len, self._numbers))  # earlier tasks' pieces count too
 
     def _open(self) -> None:
         import tokenizers
@@ -101,6 +103,9 @@ class BytePairs:
         self._split = re.compile("(" + "|".join(map(re.escape, self._special)) + ")") if self._special else None
         self._odd = _odd_characters()
         self._library_split = tokenizers.pre_tokenizers.ByteLevel(add_prefix_space=False).pre_tokenize_str
+        self._numbers: defaultdict[str, int] = defaultdict()
+        self._numbers.default_factory = self._numbers.__len__
+        self._ids: list[bytes] = []
         self._forget()
 
     def merge(self, pieces: list[bytes]) -> list[bytes]:
@@ -168,20 +173,20 @@ class BytePairs:
         if not hasattr(self, "_pairs"):
             self._load()
         for part in parts(texts, PART_CHARS):
-            if self._chars > REMEMBERED_CHARS:
+            if self._chars > (self.remembered_chars or REMEMBERED_CHARS):
                 self._forget()
             # Looking up a new piece gives it the next number.
             numbered = [np.fromiter(map(self._numbers.__getitem__, self._pieces(text)), np.int32) for text in part]
             new = list(islice(self._numbers, len(self._ids), None))
             self._chars += sum(map(len, new))
             self._ids += self.merge([piece.encode() for piece in new])
-            for numbers in numbered:
-                yield b"".join(map(self._ids.__getitem__, numbers.tolist()))
+            yield from [b"".join(map(self._ids.__getitem__, numbers.tolist())) for numbers in numbered]
 
     def _forget(self) -> None:
-        self._numbers: defaultdict[str, int] = defaultdict()
-        self._numbers.default_factory = self._numbers.__len__
-        self._ids, self._chars = [], 0
+        # All tasks of a process share these, so they are emptied, not replaced.
+        self._numbers.clear()
+        self._ids.clear()
+        self._chars = 0
         for token, ids in self._special.items():
             self._ids.append(ids)
             self._numbers[token]

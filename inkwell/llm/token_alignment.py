@@ -9,6 +9,7 @@ of ends drives an exponential, then a binary search through the longer one.
 from __future__ import annotations
 
 from collections.abc import Iterator
+from itertools import islice
 
 import numpy as np
 import pyarrow as pa
@@ -26,6 +27,8 @@ ID_BITS = 21
 #: Every so many-th end is searched first, from the one before; the ends between then have a short way to go.
 _STRIDE = 8
 
+#: Characters of the texts that the first tokenizer encodes together: its time grows with the number of calls.
+ENCODED_CHARS = 1 << 20
 #: Characters of the texts aligned in one step.
 PART_CHARS = 1 << 18
 
@@ -140,20 +143,22 @@ def align(documents: DataFrame, first: BytePairs, second: Tokenizer) -> DataFram
         numbers = [b"%d%s" % (i, end) for i in ids for end in (b",", b"|", b";")]
         for batch in batches:
             at = 0
-            for part in parts(batch["text"].to_pylist(), PART_CHARS):
-                yield pa.RecordBatch.from_pydict(
-                    {"doc_id": batch["doc_id"].slice(at, len(part)), **_aligned_part(part, first, second, voc_a, voc_b, numbers)}
-                )
-                at += len(part)
+            # Only these texts are Python strings at a time, not the whole batch.
+            for texts in parts((text.as_py() for text in batch["text"]), ENCODED_CHARS):
+                encoded = first.encode([" " + text for text in texts])
+                for part in parts(texts, PART_CHARS):
+                    columns = _aligned_part(part, list(islice(encoded, len(part))), second, voc_a, voc_b, numbers)
+                    yield pa.RecordBatch.from_pydict({"doc_id": batch["doc_id"].slice(at, len(part)), **columns})
+                    at += len(part)
 
     return documents.select(F.col("doc_id").cast("long"), "text").mapInArrow(aligned, ALIGNED_SCHEMA)
 
 
 def _aligned_part(
-    texts: list[str], first: BytePairs, second: Tokenizer, voc_a: _Vocabulary, voc_b: _Vocabulary, numbers: list[bytes]
+    texts: list[str], encoded: list[bytes], second: Tokenizer, voc_a: _Vocabulary, voc_b: _Vocabulary, numbers: list[bytes]
 ) -> dict[str, pa.Array]:
     spaced = [" " + text for text in texts]
-    rows_a = [np.frombuffer(ids, "<u4").astype(np.int64) for ids in first.encode(spaced)]
+    rows_a = [np.frombuffer(ids, "<u4").astype(np.int64) for ids in encoded]
     rows_b = [np.frombuffer(ids, "<u4").astype(np.int64) for ids in second.encode(texts)]
     none = np.zeros(0, np.int64)
     for i, text in enumerate(spaced):

@@ -69,6 +69,13 @@ def test_pieces_of_earlier_texts_are_forgotten_safely(texts, monkeypatch):
     assert list(BytePairs(BYTE_FILE).encode(texts)) == expected
 
 
+def test_a_tokenizer_remembers_no_more_pieces_than_told(texts):
+    tokenizer = BytePairs(BYTE_FILE, remembered_chars=50)
+    assert list(tokenizer.encode(texts)) == list(BytePairs(BYTE_FILE).encode(texts))
+    list(tokenizer.encode(["a"]))
+    assert tokenizer._chars == 1
+
+
 def test_merges_out_of_order_are_refused(tmp_path):
     vocabulary = {token: i for i, token in enumerate([*byte_letters(), "ab", "abc"])}
     for merges, fits in ((["a b", "ab c"], True), (["ab c", "a b"], False)):
