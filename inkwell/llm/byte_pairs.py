@@ -126,10 +126,12 @@ class BytePairs:
             pairs = tokens[changed] << 32 | tokens[after[changed]]
             found = np.minimum(np.searchsorted(self._pairs, pairs), self._pairs.size - 1)
             known = self._pairs[found] == pairs
+            if not known.any():
+                return
             ranks, changed = self._ranks[found[known]], changed[known]
             order = np.argsort(ranks, kind="stable")
             ranks, changed = ranks[order], changed[order]
-            starts = np.flatnonzero(np.diff(ranks, prepend=-1))
+            starts = np.append(0, np.flatnonzero(ranks[1:] != ranks[:-1]) + 1)
             for rank, start, end in zip(ranks[starts].tolist(), starts.tolist(), [*starts[1:].tolist(), None], strict=False):
                 if rank not in places:
                     places[rank] = []
@@ -140,7 +142,8 @@ class BytePairs:
         while active:
             rank = heapq.heappop(active)
             first, second, made = self._merges[rank]
-            place = np.unique(np.concatenate(places.pop(rank)))
+            place = np.sort(np.concatenate(places.pop(rank)))
+            place = place[np.append(True, place[1:] != place[:-1])]
             gone = after[place]
             still = (tokens[place] == first) & (tokens[gone] == second)  # no earlier merge has taken one of the two
             place, gone = place[still], gone[still]

@@ -28,7 +28,7 @@ ID_BITS = 21
 _STRIDE = 8
 
 #: Characters of the texts that the first tokenizer encodes together: its time grows with the number of calls.
-ENCODED_CHARS = 1 << 20
+ENCODED_CHARS = 1 << 22
 #: Characters of the texts aligned in one step.
 PART_CHARS = 1 << 18
 
@@ -102,27 +102,45 @@ def _linked(group_a: np.ndarray, a: np.ndarray, group_b: np.ndarray, b: np.ndarr
 
 
 class _Vocabulary:
-    """Bytes and decimal text of each id of one tokenizer."""
+    """The bytes of each id of one tokenizer."""
 
     def __init__(self, tokens: dict[int, bytes]):
-        size = max(tokens) + 1
-        self.bytes = [tokens.get(i, b"") for i in range(size)]
-        self.lengths = np.array([len(token) for token in self.bytes], np.int64)
+        self.bytes = pa.array([tokens.get(i, b"") for i in range(max(tokens) + 1)], pa.large_binary())
+        self.lengths = np.diff(_ends(self.bytes))
 
-    def joined(self, ids: np.ndarray) -> bytes:
-        return b"".join(map(self.bytes.__getitem__, ids.tolist()))
 
+def _ends(values: pa.LargeBinaryArray) -> np.ndarray:
+    """Where each value ends in the array's joined bytes, after a zero."""
+    return np.frombuffer(values.buffers()[1], np.int64)[: len(values) + 1]
 
-def _written(numbers: list[bytes], a: np.ndarray, cut_a: np.ndarray, b: np.ndarray, cut_b: np.ndarray) -> bytes:
-    """Groups as text: ``a1,a2|b1;a3|b2,b3``. The cuts are the places of the groups' last tokens."""
-    group_a, group_b = np.searchsorted(cut_a, np.arange(a.size)), np.searchsorted(cut_b, np.arange(b.size))
+
+def _numbers(count: int) -> pa.LargeBinaryArray:
+    """Each number below ``count`` as text, with the four marks that may follow an id in a list of groups."""
+    return pa.array([b"%d%s" % (i, mark) for i in range(count) for mark in (b",", b"|", b";", b"")], pa.large_binary())
+
+
+def _written(
+    numbers: pa.LargeBinaryArray,
+    a: np.ndarray,
+    b: np.ndarray,
+    groups: tuple[np.ndarray, np.ndarray],
+    cuts: tuple[np.ndarray, np.ndarray],
+    last: tuple[np.ndarray, np.ndarray],
+) -> pa.StringArray:
+    """Each document's groups as text: ``a1,a2|b1;a3|b2,b3``.
+
+    ``groups`` has the group of each token, ``cuts`` the places of the groups' last
+    tokens, and ``last`` the number of tokens up to the end of each document.
+    """
     row = np.zeros(a.size + b.size, np.int64)
-    # An id's text ends with "," or, at the end of its half of a group, with "|" or ";".
-    ends_a, ends_b = np.zeros(a.size, np.int64), np.zeros(b.size, np.int64)
-    ends_a[cut_a], ends_b[cut_b] = 1, 2
-    row[np.arange(a.size) + np.append(-1, cut_b)[group_a] + 1] = 3 * a + ends_a
-    row[np.arange(b.size) + cut_a[group_b] + 1] = 3 * b + ends_b
-    return b"".join(map(numbers.__getitem__, row.tolist()))
+    marks_a, marks_b = np.zeros(a.size, np.int64), np.zeros(b.size, np.int64)
+    marks_a[cuts[0]], marks_b[cuts[1]] = 1, 2
+    marks_b[last[1][last[1] > 0] - 1] = 3
+    row[np.arange(a.size) + np.append(-1, cuts[1])[groups[0]] + 1] = 4 * a + marks_a
+    row[np.arange(b.size) + cuts[0][groups[1]] + 1] = 4 * b + marks_b
+    text = numbers.take(pa.array(row))
+    ends = _ends(text)[np.append(0, last[0] + last[1])]
+    return pa.StringArray.from_buffers(last[0].size, pa.py_buffer(ends.astype(np.int32)), text.buffers()[2])
 
 
 def align(documents: DataFrame, first: BytePairs, second: Tokenizer) -> DataFrame:
@@ -139,8 +157,7 @@ def align(documents: DataFrame, first: BytePairs, second: Tokenizer) -> DataFram
 
     def aligned(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         voc_a, voc_b = _Vocabulary(first.token_bytes()), _Vocabulary(second.token_bytes())
-        ids = range(max(len(voc_a.bytes), len(voc_b.bytes)))
-        numbers = [b"%d%s" % (i, end) for i in ids for end in (b",", b"|", b";")]
+        numbers = _numbers(max(len(voc_a.bytes), len(voc_b.bytes)))
         for batch in batches:
             at = 0
             # Only these texts are Python strings at a time, not the whole batch.
@@ -155,14 +172,16 @@ def align(documents: DataFrame, first: BytePairs, second: Tokenizer) -> DataFram
 
 
 def _aligned_part(
-    texts: list[str], encoded: list[bytes], second: Tokenizer, voc_a: _Vocabulary, voc_b: _Vocabulary, numbers: list[bytes]
+    texts: list[str], encoded: list[bytes], second: Tokenizer, voc_a: _Vocabulary, voc_b: _Vocabulary, numbers: pa.LargeBinaryArray
 ) -> dict[str, pa.Array]:
-    spaced = [" " + text for text in texts]
     rows_a = [np.frombuffer(ids, "<u4").astype(np.int64) for ids in encoded]
     rows_b = [np.frombuffer(ids, "<u4").astype(np.int64) for ids in second.encode(texts)]
     none = np.zeros(0, np.int64)
-    for i, text in enumerate(spaced):
-        if not texts[i] or voc_b.joined(rows_b[i]) != text.encode():  # the first tokenizer never alters a text
+    read = voc_b.bytes.take(pa.array(np.concatenate(rows_b)))
+    ends = _ends(read)[np.cumsum([0, *(row.size for row in rows_b)])].tolist()
+    for i, text in enumerate(texts):
+        same = read.buffers()[2][ends[i] : ends[i + 1]] == (" " + text).encode() if text else False
+        if not same:  # the first tokenizer never alters a text
             rows_a[i] = rows_b[i] = none
     n_a, n_b = (np.array([row.size for row in rows], np.int64) for rows in (rows_a, rows_b))
     a, b = np.concatenate(rows_a), np.concatenate(rows_b)
@@ -174,17 +193,12 @@ def _aligned_part(
     group_a = np.repeat(np.arange(cut_a.size), np.diff(cut_a, prepend=-1))
     group_b = np.repeat(np.arange(cut_b.size), np.diff(cut_b, prepend=-1))
     document, pairs, times = _linked(group_a, a, group_b, b, documents)
-    groups = []
-    for i, row in enumerate(rows_a):
-        mine = slice(group_ends[i - 1] if i else 0, group_ends[i])
-        cuts = cut_a[mine] - (last_a[i] - n_a[i]), cut_b[mine] - (last_b[i] - n_b[i])
-        groups.append(_written(numbers, row, cuts[0], rows_b[i], cuts[1])[:-1].decode() if row.size else "")
     offsets = pa.array(np.searchsorted(document, np.arange(len(texts) + 1)), pa.int32())
     return {
         "n_a": pa.array(n_a),
         "n_b": pa.array(n_b),
         "n_groups": pa.array(np.diff(group_ends, prepend=0)),
-        "groups": pa.array(groups, pa.string()),
+        "groups": _written(numbers, a, b, (group_a, group_b), (cut_a, cut_b), (last_a, last_b)),
         "pairs": pa.ListArray.from_arrays(offsets, pa.array(pairs)),
         "times": pa.ListArray.from_arrays(offsets, pa.array(times)),
     }

@@ -10,6 +10,7 @@ from __future__ import annotations
 import hashlib
 import re
 from collections.abc import Iterable, Iterator
+from itertools import accumulate, chain, pairwise
 from pathlib import Path
 
 import numpy as np
@@ -102,8 +103,9 @@ class Tokenizer:
         if self.is_model:
             found = self._library.encode(texts, num_threads=1)
         else:
-            found = (e.ids for e in self._library.encode_batch_fast(texts, add_special_tokens=False))
-        return [np.array(ids, "<u4").tobytes() for ids in found]
+            found = [e.ids for e in self._library.encode_batch_fast(texts, add_special_tokens=False)]
+        ids = np.fromiter(chain.from_iterable(found), "<u4").tobytes()
+        return [ids[a:b] for a, b in pairwise(accumulate((4 * len(row) for row in found), initial=0))]
 
     def _whole(self, texts: Iterable[str]) -> Iterator[bytes]:
         for part in parts(texts):

@@ -4,6 +4,7 @@ import hashlib
 import json
 import os
 import random
+import uuid
 from collections import Counter
 
 import numpy as np
@@ -131,6 +132,18 @@ def test_token_links_equal_a_plain_count(spark, frequent):
         assert found[i].count_sum == sum(n * counts[pair] for pair, n in linked.items())
 
 
+def test_texts_are_encoded_many_at_a_time(spark, tmp_path):
+    class Counted(BytePairs):
+        def merge(self, pieces):
+            (tmp_path / str(uuid.uuid4())).touch()
+            return super().merge(pieces)
+
+    texts = [" ", "", None, *(f"word{i} " * 200_000 for i in range(3))]
+    aligned = token_alignment.align(documents(spark, texts).coalesce(1), Counted(BYTE_FILE, special_as_text=True), Tokenizer(PIECE_FILE))
+    assert aligned.select("doc_id").distinct().count() == len(texts)
+    assert len(list(tmp_path.iterdir())) == 1
+
+
 def test_common_places():
     draw = np.random.default_rng(3)
     for _ in range(200):
