@@ -118,8 +118,8 @@ def document_repeated_lines(spark: SparkSession, folder: str) -> DataFrame:
 def document_token_links(spark: SparkSession, folder: str) -> DataFrame:
     """How the tokens of two tokenizers meet in every document, and how common their links are in the corpus."""
     # Two tokenizers share each process's memory.
-    first = BytePairs(os.path.join(os.environ["TOKENIZER_DIR"], BYTE_TOKENIZER), special_as_text=True, remembered_chars=1 << 20)
-    second = _tokenizer(PIECE_TOKENIZER, remembered_words=100_000)
+    first = BytePairs(os.path.join(os.environ["TOKENIZER_DIR"], BYTE_TOKENIZER), special_as_text=True, remembered_chars=1 << 21)
+    second = _tokenizer(PIECE_TOKENIZER, remembered_words=200_000)
     aligned = token_alignment.align(read_table(spark, folder, "documents"), first, second)
     digest = F.when(F.col("groups") == "", "").otherwise(F.sha2("groups", 256))
     return token_alignment.link_counts(aligned.withColumn("groups_sha256", digest).drop("groups"))
